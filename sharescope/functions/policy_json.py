@@ -31,11 +31,14 @@ NARROWING_KEYS: dict[str, tuple[str, ...]] = {
     "ArnEquals": ("aws:principalarn", "aws:sourcearn"),
 }
 
-EMPTY_STRINGS = F.array().cast("array<string>")
 BLANK_TEXT = r"^\s*$"
 DIGITS = r"^[0-9]+$"
 
 
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text; NULL when malformed or when an object repeats a key."""
     return F.try_parse_json(text)
@@ -100,7 +103,7 @@ def aws_principals(stmt: Column) -> Column:
     return (
         F.when(aws.isNotNull(), entries)
         .when(F.try_variant_get(stmt, "$.Principal", "string") == F.lit(STAR), F.array(F.lit(STAR)))
-        .otherwise(EMPTY_STRINGS)
+        .otherwise(empty_strings())
     )
 
 
@@ -166,8 +169,8 @@ def combine_grants(p: Column, c: Column) -> Column:
     """
     p_star = F.coalesce(F.array_contains(p, F.lit(STAR)), F.lit(False))
     c_star = F.coalesce(F.array_contains(c, F.lit(STAR)), F.lit(False))
-    from_p_star = F.when(p_star, c).otherwise(EMPTY_STRINGS)
-    from_c_star = F.when(c_star, p).otherwise(EMPTY_STRINGS)
+    from_p_star = F.when(p_star, c).otherwise(empty_strings())
+    from_c_star = F.when(c_star, p).otherwise(empty_strings())
     return F.array_distinct(
         F.concat(from_p_star, from_c_star, F.array_intersect(p, c))
     )

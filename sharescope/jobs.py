@@ -1,9 +1,10 @@
 """Runnable analyses: each takes a session and a snapshot folder and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls. Each reads the nine
-inventory tables (``<table>.parquet`` under the folder) with declared schemas
-and composes the operators; nothing is collected except the one-row report
-header.
+inventory tables (``<table>.parquet`` or ``<table>/`` under the folder) with
+declared schemas and composes the operators; nothing is collected except the
+one-row report header. Jobs that write (the full run, quarantines, streams)
+write below the session's ``spark.checkpoint.dir`` unless given a folder.
 """
 
 from __future__ import annotations
@@ -11,15 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharescope.operators import imports, policies
-from sharescope.plans.exposure import Exposure, report_display as display_rows
-from sharescope.sources.snapshot import open_snapshot
+from sharescope.functions import policy_json as pj
+from sharescope.functions import sql as sql_functions_module
+from sharescope.functions.identifiers import arn_account, arn_region
+from sharescope.functions.labels import list_label, rfc1123, yes_no
+from sharescope.operators import acls, grants, imports, policies
+from sharescope.operators.numbering import number_rows
+from sharescope.operators.scope import scope_filter as keep_in_scope
+from sharescope.plans import analytics, run
+from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all, with_access
+from sharescope.plans.exposure import report_display as display_rows
+from sharescope.runtime import new_run_dir
+from sharescope.sources import quality
+from sharescope.sources.snapshot import load_snapshot, open_snapshot
+from sharescope.streaming import streams
 
 
 def _exposure(spark: SparkSession, path: str) -> Exposure:
     return Exposure.of(open_snapshot(spark, path))
 
 
+def _attrs(spark: SparkSession, path: str) -> DataFrame:
+    return open_snapshot(spark, path).resource_attribute
+
+
 # --- findings ---------------------------------------------------------------
 
 def policy_exposure(spark: SparkSession, path: str) -> DataFrame:
@@ -27,6 +43,11 @@ def policy_exposure(spark: SparkSession, path: str) -> DataFrame:
     return _exposure(spark, path).policy_exposure()
 
 
+def policy_exposure_by_owner(spark: SparkSession, path: str) -> DataFrame:
+    """Policy findings with each resource judged against the account holding it."""
+    return _exposure(spark, path).policy_exposure_by_holder()
+
+
 def ec2_snapshot_exposure(spark: SparkSession, path: str) -> DataFrame:
     """Findings of EC2 snapshots from their volume permission lists."""
     return _exposure(spark, path).acl_exposure_of("snapshot")
@@ -57,30 +78,424 @@ def exposure_report(spark: SparkSession, path: str) -> DataFrame:
     return _exposure(spark, path).exposure_report()
 
 
+def findings_union(spark: SparkSession, path: str) -> DataFrame:
+    """All five finding sources in one table with their source number, unsorted."""
+    return _exposure(spark, path).report_rows().drop("access", "access_rank")
+
+
+def access_level(spark: SparkSession, path: str) -> DataFrame:
+    """Every finding with its access label and rank (0 most severe)."""
+    return _exposure(spark, path).report_rows()
+
+
+def report_sorted(spark: SparkSession, path: str) -> DataFrame:
+    """Findings in report order: access rank, then ARN bytewise, then source."""
+    return exposure_report(spark, path)
+
+
+def report_row_number(spark: SparkSession, path: str) -> DataFrame:
+    """Findings numbered from 1 in report order, without moving them to one task."""
+    rows = _exposure(spark, path).report_rows()
+    return number_rows(rows, [F.col(c) for c in REPORT_ORDER], "row_no").select(
+        "row_no", "arn", "source", "access_rank")
+
+
 def report_display(spark: SparkSession, path: str) -> DataFrame:
-    """The report as people read it."""
+    """The report as people read it: numbered rows, colours and short list labels."""
     return display_rows(_exposure(spark, path).exposure_report())
 
 
+def account_list_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Each finding's account lists and public flag as display labels."""
+    rows = _exposure(spark, path).report_rows()
+    return rows.select(
+        "source", "arn",
+        list_label(F.col("inorg_accounts")).alias("inorg_label"),
+        list_label(F.col("external_accounts")).alias("external_label"),
+        yes_no(F.col("is_public")).alias("public_label"),
+    )
+
+
 def report_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Header of the report: import time, report time, owner, organisation."""
     snap = open_snapshot(spark, path)
     return imports.report_metadata(snap.import_job, snap.provider_account)
 
 
+def metadata_labels(spark: SparkSession, path: str, zone: str = "UTC") -> DataFrame:
+    """The report header as text: RFC 1123 times in ``zone`` and the organisation label."""
+    meta = report_metadata(spark, path)
+    return meta.select(
+        rfc1123(F.col("imported"), zone).alias("imported_text"),
+        rfc1123(F.col("generated"), zone).alias("generated_text"),
+        "account", "organization",
+    )
+
+
+def latest_import(spark: SparkSession, path: str) -> DataFrame:
+    """The latest finished import run, as one row."""
+    snap = open_snapshot(spark, path)
+    return imports.latest_import(snap.import_job, snap.provider_account)
+
+
+def import_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Every finished import run with its organisation and caller account."""
+    snap = open_snapshot(spark, path)
+    return imports.import_accounts(snap.import_job, snap.provider_account)
+
+
+def latest_import_per_provider(spark: SparkSession, path: str) -> DataFrame:
+    """Per provider account: its latest finished import and how many runs never finished."""
+    snap = open_snapshot(spark, path)
+    return imports.latest_import_per_provider(snap.import_job, snap.provider_account)
+
+
 # --- policy path, statement by statement -----------------------------------
 
 def policy_documents(spark: SparkSession, path: str) -> DataFrame:
-    return policies.policy_documents(open_snapshot(spark, path).resource_attribute)
+    return policies.policy_documents(_attrs(spark, path))
+
+
+def policy_normalize(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Normalised policies; rejected rows are also written to a quarantine table."""
+    normalized = policies.normalize_policies(_attrs(spark, path))
+    target = quarantine_path or f"{new_run_dir(spark, 'policy-quarantine')}/quarantine"
+    normalized.where(~F.col("ok")).write.mode("errorifexists").parquet(target)
+    return normalized
 
 
 def policy_statements(spark: SparkSession, path: str) -> DataFrame:
-    return policies.policy_statements(open_snapshot(spark, path).resource_attribute)
+    return policies.policy_statements(_attrs(spark, path))
+
+
+def allow_statements(spark: SparkSession, path: str) -> DataFrame:
+    return policies.allow_statements(_attrs(spark, path))
+
+
+def statement_principals(spark: SparkSession, path: str) -> DataFrame:
+    return policies.statement_principals(_attrs(spark, path))
+
+
+def condition_keys(spark: SparkSession, path: str) -> DataFrame:
+    return policies.condition_keys(_attrs(spark, path))
+
+
+def condition_union(spark: SparkSession, path: str) -> DataFrame:
+    return policies.condition_union(_attrs(spark, path))
+
+
+def identifier_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return policies.identifier_accounts(_attrs(spark, path))
+
+
+def condition_accounts(spark: SparkSession, path: str) -> DataFrame:
+    return policies.condition_accounts(_attrs(spark, path))
 
 
 def effective_grants(spark: SparkSession, path: str) -> DataFrame:
-    return policies.effective_grants(open_snapshot(spark, path).resource_attribute)
+    return policies.effective_grants(_attrs(spark, path))
 
 
 def distinct_grants(spark: SparkSession, path: str) -> DataFrame:
-    return policies.distinct_grants(open_snapshot(spark, path).resource_attribute)
+    return policies.distinct_grants(_attrs(spark, path))
+
+
+def granted_resources(spark: SparkSession, path: str) -> DataFrame:
+    return grants.granted_resources(policies.resource_grants(_attrs(spark, path)))
+
+
+def public_flag(spark: SparkSession, path: str) -> DataFrame:
+    return grants.public_flag(policies.resource_grants(_attrs(spark, path)))
+
+
+def inorg_grants(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return grants.inorg_grants(policies.resource_grants(ex.snapshot.resource_attribute), ex.members, ex.owner)
+
+
+def external_grants(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return grants.external_grants(policies.resource_grants(ex.snapshot.resource_attribute), ex.members, ex.owner)
+
+
+def account_lists(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return grants.account_lists(ex.policy_grant_sets(), F.lit(ex.owner))
+
+
+def resource_attach(spark: SparkSession, path: str) -> DataFrame:
+    """Granted resources attached to the inventory (inner): the policy findings."""
+    return policy_exposure(spark, path)
+
+
+def policy_statement_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Per resource with policies: documents, unreadable ones, statements, effects, principals."""
+    snap = open_snapshot(spark, path)
+    docs = policies.policy_rows(snap.resource_attribute).distinct()
+    doc = pj.parse(F.col("attr_value"))
+    stmts = pj.statement_list(doc)
+    readable = pj.reject_reason(F.col("attr_value"), doc).isNull()
+    per_doc = docs.select(
+        "resource_id",
+        (~readable).cast("int").alias("bad"),
+        F.when(readable, F.size(stmts)).otherwise(0).alias("n"),
+        F.when(readable, F.size(F.filter(stmts, lambda s: pj.effect(s) == F.lit("Allow")))).otherwise(0).alias("allow"),
+        F.when(readable, F.size(F.filter(stmts, lambda s: pj.effect(s) == F.lit("Deny")))).otherwise(0).alias("deny"),
+        F.when(readable, F.array_max(F.transform(stmts, lambda s: F.size(pj.aws_principals(s))))).alias("maxp"),
+    )
+    per_resource = per_doc.groupBy("resource_id").agg(
+        F.count(F.lit(1)).cast("int").alias("policies"),
+        F.sum("bad").cast("int").alias("unreadable"),
+        F.sum("n").cast("int").alias("statements"),
+        F.sum("allow").cast("int").alias("allows"),
+        F.sum("deny").cast("int").alias("denies"),
+        F.coalesce(F.max("maxp"), F.lit(0)).cast("int").alias("max_principals"),
+    )
+    ids = snap.resource.select(F.col("id").alias("_rid")).distinct()
+    return per_resource.join(ids, per_resource.resource_id == ids._rid, "left").select(
+        "resource_id", "policies", "unreadable", "statements", "allows", "denies", "max_principals",
+        F.col("_rid").isNotNull().alias("in_inventory"))
+
+
+def public_statements(spark: SparkSession, path: str) -> DataFrame:
+    """The statements that make a resource public, so owners can fix them."""
+    snap = open_snapshot(spark, path)
+    allowed = policies.only_allow(policies.numbered_statements(snap.resource_attribute))
+    entries = pj.narrowing_entries(F.col("stmt"))
+    granted = allowed.select(
+        *policies.STATEMENT_KEYS,
+        F.try_variant_get(F.col("stmt"), "$.Sid", "string").alias("sid"),
+        (F.size(entries) > 0).alias("restricted"),
+        pj.combine_grants(pj.principal_accounts(F.col("principals")), pj.condition_accounts(entries)).alias("_g"),
+    ).where(F.array_contains("_g", F.lit("*")))
+    res = snap.resource.select(F.col("id").alias("_rid"), F.col("uri").alias("arn"))
+    return granted.join(res, granted.resource_id == res._rid, "inner").select(
+        "resource_id", "arn", "policy_no", "stmt_pos", "sid", "restricted")
+
+
+def ignored_conditions(spark: SparkSession, path: str) -> DataFrame:
+    """Allowing statements open to anyone whose conditions do not narrow the grant."""
+    snap = open_snapshot(spark, path)
+    allowed = policies.only_allow(policies.numbered_statements(snap.resource_attribute))
+    picked = allowed.where(
+        F.array_contains("principals", F.lit("*"))
+        & F.col("has_condition")
+        & (F.size(pj.narrowing_entries(F.col("stmt"))) == 0)
+    ).select(
+        *policies.STATEMENT_KEYS,
+        F.array_sort(F.coalesce(
+            F.map_keys(pj.condition_node(F.col("stmt")).try_cast("map<string,variant>")),
+            pj.empty_strings(),
+        )).alias("operators"),
+    )
+    res = snap.resource.select(F.col("id").alias("_rid"), F.col("uri").alias("arn"))
+    return picked.join(res, picked.resource_id == res._rid, "inner").select(
+        "resource_id", "arn", "policy_no", "stmt_pos", "operators")
+
+
+# --- sharing-list path ------------------------------------------------------
+
+def _entries(snap, names) -> DataFrame:
+    return union_all([acls.acl_entries(snap.table(acls.ACL_SOURCES[n].table), acls.ACL_SOURCES[n]) for n in names])
+
+
+def ec2_acl_grants(spark: SparkSession, path: str) -> DataFrame:
+    """One grant per entry of every EC2 image and snapshot sharing list."""
+    return _entries(open_snapshot(spark, path), acls.EC2_SOURCES)
+
+
+def rds_acl_grants(spark: SparkSession, path: str) -> DataFrame:
+    """One grant per entry of every RDS snapshot and cluster snapshot restore list."""
+    return _entries(open_snapshot(spark, path), acls.RDS_SOURCES)
+
+
+def acl_entry_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """How sharing-list entries resolve to accounts, counted per table."""
+    return acls.entry_counts(_entries(open_snapshot(spark, path), ACL_REPORT_ORDER))
+
+
+def acl_membership(spark: SparkSession, path: str) -> DataFrame:
+    """Each distinct sharing-list grant marked inside or outside the organisation."""
+    ex = _exposure(spark, path)
+    return acls.acl_membership(_entries(ex.snapshot, ACL_REPORT_ORDER), ex.members, ex.owner)
+
+
+def acl_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Sharing-list grants rolled up per item: public flag and both lists."""
+    return acl_exposure(spark, path).drop("access")
+
+
+def acl_rejects(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Sharing-list rows whose list cannot be read; also written to a quarantine table."""
+    snap = open_snapshot(spark, path)
+    rejects = union_all([acls.acl_rejects(snap.table(s.table), s) for s in acls.ACL_SOURCES.values()])
+    target = quarantine_path or f"{new_run_dir(spark, 'acl-quarantine')}/quarantine"
+    rejects.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+# --- inventory ----------------------------------------------------------------
+
+def arn_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Account and region of every resource, read from its ARN."""
+    res = open_snapshot(spark, path).resource
+    return res.select("id", "uri", arn_account(F.col("uri")).alias("account_id"), arn_region(F.col("uri")).alias("region"))
+
+
+def scope_filter(spark: SparkSession, path: str) -> DataFrame:
+    """Resources of the service and type pairs the audit covers."""
+    return keep_in_scope(open_snapshot(spark, path).resource)
+
+
+def snapshot_load(spark: SparkSession, path: str) -> DataFrame:
+    """Load and check the nine tables, register them as views; per-table load summary."""
+    _, summary = load_snapshot(spark, path)
+    return summary
+
+
+def snapshot_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Validation counts for every inventory table."""
+    return quality.snapshot_quality(open_snapshot(spark, path))
+
+
+def inventory_orphans(spark: SparkSession, path: str) -> DataFrame:
+    """Cross-table consistency counts of the snapshot."""
+    return quality.inventory_orphans(open_snapshot(spark, path))
+
+
+# --- report analytics ---------------------------------------------------------
+
+def exposure_summary(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.exposure_summary(exposure_report(spark, path))
+
+
+def external_account_reach(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return analytics.external_account_reach(ex.exposure_report(), ex.owner)
+
+
+def top_external_accounts(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return analytics.top_external_accounts(analytics.external_account_reach(ex.exposure_report(), ex.owner))
+
+
+def inorg_account_reach(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return analytics.inorg_account_reach(ex.exposure_report(), ex.snapshot.organizations)
+
+
+def wide_findings(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.wide_findings(exposure_report(spark, path))
+
+
+def unresolved_grants(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.unresolved_grants(exposure_report(spark, path))
+
+
+def public_resources(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.public_resources(exposure_report(spark, path))
+
+
+def exposure_by_member_account(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.exposure_by_member_account(exposure_report(spark, path))
+
+
+def approx_external_accounts_by_service(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    return analytics.approx_external_accounts_by_service(ex.report_rows(), ex.owner)
+
+
+def approx_list_size_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_list_size_quantiles(_exposure(spark, path).report_rows())
+
+
+def access_edges(spark: SparkSession, path: str) -> DataFrame:
+    ex = _exposure(spark, path)
+    policy = grants.mark_members(policies.distinct_grants(ex.snapshot.resource_attribute), ex.members)
+    acl = acls.acl_membership(_entries(ex.snapshot, ACL_REPORT_ORDER), ex.members, ex.owner)
+    return analytics.access_edges(
+        policy, ex.snapshot.resource, acl.withColumnRenamed("is_inorg", "is_member"), ex.members, ex.owner)
+
+
+def account_trust_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.account_trust_matrix(access_edges(spark, path))
+
+
+# --- runs and outputs -----------------------------------------------------------
+
+def checkup_full_run(spark: SparkSession, path: str) -> DataFrame:
+    """The full run: load, scope, normalise, report, write CSV, metadata and quarantine."""
+    return run.checkup_run(spark, path).report
+
+
+def report_rerun(spark: SparkSession, path: str) -> DataFrame:
+    """A run stopped after its CSV, then rerun into the same folder: one committed report."""
+    output = new_run_dir(spark, "rerun")
+    run.checkup_run(spark, path, output, stop_after="report_csv")
+    return run.rerun(spark, path, output).report
+
+
+def report_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Write the report CSV of a full run and read it back as written."""
+    output = new_run_dir(spark, "csv")
+    run.checkup_run(spark, path, output)
+    return run.read_committed_report(spark, output)
+
+
+def sql_functions(spark: SparkSession, path: str) -> DataFrame:
+    """Register the resolution rules as SQL functions and apply them to the snapshot.
+
+    Returns function, subject (resource id or item uri), value (the JSON fed in)
+    and account_id for every sharing entry of images and RDS snapshots and every
+    policy statement.
+    """
+    snap = open_snapshot(spark, path)
+    sql_functions_module.register(spark)
+    snap.resource_attribute.createOrReplaceTempView("resource_attribute")
+    snap.ec2_image.createOrReplaceTempView("aws_ec2_image")
+    snap.rds_snapshot.createOrReplaceTempView("aws_rds_dbsnapshot")
+    return spark.sql("""
+        SELECT 'snapshot_account_id' AS function, uri AS subject, to_json(e) AS value,
+               snapshot_account_id(to_json(e)) AS account_id
+        FROM aws_ec2_image
+        LATERAL VIEW explode(try_cast(try_parse_json(launchpermissions) AS array<variant>)) x AS e
+        UNION ALL
+        SELECT 'json_all_to_star', uri, to_json(e), json_all_to_star(to_json(e))
+        FROM aws_rds_dbsnapshot
+        LATERAL VIEW explode(try_cast(try_parse_json(restore) AS array<variant>)) x AS e
+        UNION ALL
+        SELECT 'allowed_account_ids', CAST(s.resource_id AS STRING), s.stmt, a.account_id
+        FROM (
+          SELECT resource_id, to_json(st) AS stmt
+          FROM resource_attribute
+          LATERAL VIEW explode(try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement')
+                                        AS array<variant>)) x AS st
+          WHERE type = 'Metadata' AND attr_name = 'Policy'
+        ) s, LATERAL allowed_account_ids(s.stmt) a
+    """)
+
+
+# --- streams ------------------------------------------------------------------
+
+def acl_exposure_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+    """Sharing-list findings kept current as the four item tables arrive as streams."""
+    ex = _exposure(spark, path)
+    state = state_dir or new_run_dir(spark, "acl-stream")
+    streams.run_acl_stream(spark, path, state)
+    return streams.acl_stream_findings(spark, state, ex.members, ex.owner)
+
+
+def policy_exposure_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+    """Policy findings kept current as resource attributes arrive as a stream."""
+    ex = _exposure(spark, path)
+    state = state_dir or new_run_dir(spark, "policy-stream")
+    streams.run_policy_stream(spark, path, state)
+    return streams.policy_stream_findings(spark, state, ex.snapshot, ex.owner)
+
+
+def latest_import_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
+    """The latest finished import, tracked as import runs arrive as a stream."""
+    snap = open_snapshot(spark, path)
+    state = state_dir or new_run_dir(spark, "import-stream")
+    streams.run_import_stream(spark, path, snap.provider_account, state)
+    return streams.latest_import_view(spark, state)

@@ -32,14 +32,15 @@ def mark_members(grants: DataFrame, members: DataFrame) -> DataFrame:
         *[c for c in grants.columns], F.col("member_id").isNotNull().alias("is_member"))
 
 
-def grant_sets(grants: DataFrame, members: DataFrame, key: str = "resource_id") -> DataFrame:
+def grant_sets(grants: DataFrame, members: DataFrame, key: str | list[str] = "resource_id") -> DataFrame:
     """One row per key: its distinct grants with membership, and whether any is ``*``.
 
     ``collect_set`` aggregates partially before the shuffle, so repeated grants
     of a hot key are merged map-side. NULL grants are kept as entries.
     """
-    marked = mark_members(grants.select(key, "account_id"), members)
-    return marked.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else list(key)
+    marked = mark_members(grants.select(*keys, "account_id"), members)
+    return marked.groupBy(*keys).agg(
         F.collect_set(F.struct("account_id", "is_member")).alias("grants"),
         F.bool_or(F.coalesce(F.col("account_id") == F.lit(STAR), F.lit(False))).alias("is_public"),
     )

@@ -94,12 +94,12 @@ def with_access(findings: DataFrame) -> DataFrame:
     return findings.withColumn("access_rank", rank).withColumn("access", access_label(F.col("access_rank")))
 
 
-REPORT_ORDER: list[Column] = [F.col("access_rank"), F.col("arn"), F.col("source")]
+REPORT_ORDER = ("access_rank", "arn", "source")
 
 
 def sorted_report(rows: DataFrame) -> DataFrame:
     """Number findings from 1 by severity, then ARN bytewise, then source."""
-    numbered = number_rows(rows, REPORT_ORDER, "position")
+    numbered = number_rows(rows, [F.col(c) for c in REPORT_ORDER], "position")
     return numbered.select(*REPORT_COLUMNS)
 
 

@@ -1,0 +1,33 @@
+"""Findings compared with independent DuckDB SQL over the same tables."""
+
+import pytest
+
+from sharescope import jobs
+from sharescope.operators.acls import ACL_SOURCES
+from tests.support import assert_same_rows, reference_sql
+
+SCALES = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_policy_exposure_matches_reference(spark, data_root, scale):
+    path = f"{data_root}/{scale}"
+    df = jobs.policy_exposure(spark, path)
+    assert_same_rows(df, path, reference_sql("sharescope.plans", "policy_findings.sql"))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", ["snapshot", "image", "dbsnapshot", "dbclustersnapshot"])
+def test_acl_exposure_matches_reference(spark, data_root, scale, name):
+    path = f"{data_root}/{scale}"
+    src = ACL_SOURCES[name]
+    job = {
+        "snapshot": jobs.ec2_snapshot_exposure,
+        "image": jobs.ec2_image_exposure,
+        "dbsnapshot": jobs.rds_snapshot_exposure,
+        "dbclustersnapshot": jobs.rds_cluster_snapshot_exposure,
+    }[name]
+    sql = reference_sql(
+        "sharescope.plans", "acl_findings.sql", table=src.table, column=src.column,
+        kind=src.kind, service=src.service, provider_type=src.provider_type)
+    assert_same_rows(job(spark, path), path, sql)
