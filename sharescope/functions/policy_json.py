@@ -8,6 +8,9 @@ they had been normalised first:
 * ``Principal: "*"`` is ``{"AWS": ["*"]}``;
 * a single ``Principal.AWS`` value is a one-element array;
 * an ``AWS`` entry of only digits is the root ARN of that account.
+
+Functions taking a ``node`` expect a variant column already extracted by the
+caller, so each path is read once per row even where a rule looks at it twice.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sharescope.functions.identifiers import arn_account, identifier_account, STAR
+from sharescope.functions.identifiers import STAR, arn_account, identifier_account
 
 # Condition operators and keys (compared in lower case) that can narrow a
 # statement to named accounts. Operator names match exactly.
@@ -33,6 +36,7 @@ NARROWING_KEYS: dict[str, tuple[str, ...]] = {
 
 BLANK_TEXT = r"^\s*$"
 DIGITS = r"^[0-9]+$"
+ENTRY_TYPE = "array<struct<operator:string,cond_key:string,values:array<string>>>"
 
 
 def empty_strings() -> Column:
@@ -58,17 +62,18 @@ def is_object(node: Column) -> Column:
     return node.try_cast("map<string,variant>").isNotNull()
 
 
-def statement_list(doc: Column) -> Column:
-    """The statements of a policy as ``array<variant>``; NULL when there are none to read.
+def statement_node(doc: Column) -> Column:
+    return F.try_variant_get(doc, "$.Statement", "variant")
 
-    NULL when the document is not an object, lacks ``Statement``, or holds a
-    ``Statement`` that is neither an object nor an array.
-    """
-    node = F.try_variant_get(doc, "$.Statement", "variant")
-    return F.coalesce(
-        node.try_cast("array<variant>"),
-        F.when(is_object(node), F.array(node)),
-    )
+
+def statement_array(node: Column) -> Column:
+    """``Statement`` as ``array<variant>``: an array as is, an object as one element, else NULL."""
+    return F.coalesce(node.try_cast("array<variant>"), F.when(is_object(node), F.array(node)))
+
+
+def statement_list(doc: Column) -> Column:
+    """The statements of a parsed policy; NULL when it is not an object with readable statements."""
+    return statement_array(statement_node(doc))
 
 
 def reject_reason(text: Column, doc: Column) -> Column:
@@ -86,6 +91,15 @@ def effect(stmt: Column) -> Column:
     return F.try_variant_get(stmt, "$.Effect", "string")
 
 
+def aws_node(stmt: Column) -> Column:
+    return F.try_variant_get(stmt, "$.Principal.AWS", "variant")
+
+
+def principal_is_star(stmt: Column) -> Column:
+    """``Principal`` is the bare string ``*``."""
+    return F.try_variant_get(stmt, "$.Principal", "string") == F.lit(STAR)
+
+
 def normalize_principal_entry(entry: Column) -> Column:
     """An ``AWS`` principal entry as text; bare account ids become root ARNs."""
     return F.when(
@@ -93,29 +107,37 @@ def normalize_principal_entry(entry: Column) -> Column:
     ).otherwise(entry)
 
 
-def aws_principals(stmt: Column) -> Column:
-    """The statement's ``Principal.AWS`` entries after normalisation, in document order.
+def aws_principals_of(aws: Column, stmt: Column) -> Column:
+    """Normalised ``Principal.AWS`` entries, in document order, from an extracted ``AWS`` node.
 
     ``Service``, ``Federated`` and ``CanonicalUser`` principals give nothing.
     """
-    aws = F.try_variant_get(stmt, "$.Principal.AWS", "variant")
-    entries = F.transform(as_list(aws), lambda e: normalize_principal_entry(as_text(e)))
+    entries = F.transform(F.transform(as_list(aws), as_text), normalize_principal_entry)
     return (
         F.when(aws.isNotNull(), entries)
-        .when(F.try_variant_get(stmt, "$.Principal", "string") == F.lit(STAR), F.array(F.lit(STAR)))
+        .when(principal_is_star(stmt), F.array(F.lit(STAR)))
         .otherwise(empty_strings())
     )
 
 
+def aws_principals(stmt: Column) -> Column:
+    """Normalised ``Principal.AWS`` entries of a statement (reads ``AWS`` by path twice)."""
+    return aws_principals_of(aws_node(stmt), stmt)
+
+
 def condition_node(stmt: Column) -> Column:
     return F.try_variant_get(stmt, "$.Condition", "variant")
 
 
-def has_condition(stmt: Column) -> Column:
-    node = condition_node(stmt)
+def present(node: Column) -> Column:
+    """A variant that exists and is not JSON null."""
     return node.isNotNull() & ~F.is_variant_null(node)
 
 
+def has_condition(stmt: Column) -> Column:
+    return present(condition_node(stmt))
+
+
 def condition_values(node: Column) -> Column:
     """A condition value as text: a scalar as one element, arrays elementwise, JSON nulls dropped."""
     return F.array_compact(F.transform(as_list(node), as_text))
@@ -133,27 +155,36 @@ def _entry_struct(operator: str):
     )
 
 
-def narrowing_entries(stmt: Column) -> Column:
-    """``array<struct<operator, cond_key, values>>`` of the account-naming condition entries."""
+def narrowing_entries_of(cond: Column) -> Column:
+    """``array<struct<operator, cond_key, values>>`` of the account-naming entries of a ``Condition`` node."""
     parts = []
     for operator, keys in NARROWING_KEYS.items():
-        block = F.try_variant_get(stmt, f"$.Condition.{operator}", "variant").try_cast(
-            "map<string,variant>"
-        )
-        listed = F.map_filter(block, _key_in(keys))
-        entries = F.transform(F.map_entries(listed), _entry_struct(operator))
-        parts.append(F.coalesce(entries, F.array().cast(
-            "array<struct<operator:string,cond_key:string,values:array<string>>>")))
+        block = F.try_variant_get(cond, f"$.{operator}", "variant").try_cast("map<string,variant>")
+        entries = F.transform(F.map_entries(F.map_filter(block, _key_in(keys))), _entry_struct(operator))
+        parts.append(F.coalesce(entries, F.array().cast(ENTRY_TYPE)))
     return F.concat(*parts)
 
 
-def condition_accounts(entries: Column) -> Column:
-    """Accounts the narrowing entries allow, distinct; ``['*']`` when they narrow nothing."""
+def narrowing_entries(stmt: Column) -> Column:
+    return narrowing_entries_of(condition_node(stmt))
+
+
+def named_accounts(entries: Column) -> Column:
+    """Distinct accounts named by the values of narrowing entries (may be empty)."""
     values = F.flatten(F.transform(entries, lambda e: e["values"]))
-    accounts = F.array_distinct(F.transform(values, identifier_account))
+    return F.array_distinct(F.transform(values, identifier_account))
+
+
+def unless_empty(accounts: Column) -> Column:
+    """``accounts``, or ``['*']`` when it is empty: conditions that name nobody narrow nothing."""
     return F.when(F.size(accounts) > 0, accounts).otherwise(F.array(F.lit(STAR)))
 
 
+def condition_accounts(entries: Column) -> Column:
+    """Accounts the narrowing entries allow, distinct; ``['*']`` when they narrow nothing."""
+    return unless_empty(named_accounts(entries))
+
+
 def principal_accounts(principals: Column) -> Column:
     """Account of each principal entry (``*`` stays, NULL stays NULL)."""
     return F.transform(principals, arn_account)
@@ -171,6 +202,4 @@ def combine_grants(p: Column, c: Column) -> Column:
     c_star = F.coalesce(F.array_contains(c, F.lit(STAR)), F.lit(False))
     from_p_star = F.when(p_star, c).otherwise(empty_strings())
     from_c_star = F.when(c_star, p).otherwise(empty_strings())
-    return F.array_distinct(
-        F.concat(from_p_star, from_c_star, F.array_intersect(p, c))
-    )
+    return F.array_distinct(F.concat(from_p_star, from_c_star, F.array_intersect(p, c)))

@@ -20,7 +20,7 @@ from sharescope.operators import acls, grants, imports, policies
 from sharescope.operators.numbering import number_rows
 from sharescope.operators.scope import scope_filter as keep_in_scope
 from sharescope.plans import analytics, run
-from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all, with_access
+from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all
 from sharescope.plans.exposure import report_display as display_rows
 from sharescope.runtime import new_run_dir
 from sharescope.sources import quality
@@ -261,7 +261,7 @@ def public_statements(spark: SparkSession, path: str) -> DataFrame:
     """The statements that make a resource public, so owners can fix them."""
     snap = open_snapshot(spark, path)
     allowed = policies.only_allow(policies.numbered_statements(snap.resource_attribute))
-    entries = pj.narrowing_entries(F.col("stmt"))
+    entries = pj.narrowing_entries_of(F.col("_cond"))
     granted = allowed.select(
         *policies.STATEMENT_KEYS,
         F.try_variant_get(F.col("stmt"), "$.Sid", "string").alias("sid"),
@@ -280,11 +280,11 @@ def ignored_conditions(spark: SparkSession, path: str) -> DataFrame:
     picked = allowed.where(
         F.array_contains("principals", F.lit("*"))
         & F.col("has_condition")
-        & (F.size(pj.narrowing_entries(F.col("stmt"))) == 0)
+        & (F.size(pj.narrowing_entries_of(F.col("_cond"))) == 0)
     ).select(
         *policies.STATEMENT_KEYS,
         F.array_sort(F.coalesce(
-            F.map_keys(pj.condition_node(F.col("stmt")).try_cast("map<string,variant>")),
+            F.map_keys(F.col("_cond").try_cast("map<string,variant>")),
             pj.empty_strings(),
         )).alias("operators"),
     )

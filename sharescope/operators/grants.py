@@ -11,19 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharescope.functions.identifiers import STAR, arn_account
-from sharescope.runtime import small_side
 
 GRANT_ENTRY = "struct<account_id:string,is_member:boolean>"
 
 
 def member_ids(organizations: DataFrame) -> DataFrame:
-    """Distinct member account ids (``member_id``), marked for broadcast when small.
+    """Distinct member account ids (``member_id``).
 
     Repeated organisation rows collapse here, so they never multiply a join.
     """
-    members = organizations.select(F.col("id").alias("member_id")).where(
+    return organizations.select(F.col("id").alias("member_id")).where(
         F.col("member_id").isNotNull()).distinct()
-    return small_side(members)
 
 
 def mark_members(grants: DataFrame, members: DataFrame) -> DataFrame:

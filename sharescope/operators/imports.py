@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sharescope.functions.identifiers import arn_account
 from sharescope.functions.labels import organization_label
 from sharescope.functions.policy_json import parse
-from sharescope.runtime import small_side
 
 
 class NoFinishedImport(RuntimeError):
@@ -28,8 +27,7 @@ def import_accounts(import_job: DataFrame, provider_account: DataFrame) -> DataF
     Columns: job_id, end_date, organization, caller_arn, account. Runs with no
     end date or an unknown provider account are dropped.
     """
-    providers = small_side(provider_account.select(
-        F.col("id").alias("_pid"), F.col("name").alias("organization")))
+    providers = provider_account.select(F.col("id").alias("_pid"), F.col("name").alias("organization"))
     jobs = import_job.where(F.col("end_date").isNotNull())
     arn = caller_arn(F.col("configuration"))
     return (
@@ -123,8 +121,7 @@ def latest_import_per_provider(import_job: DataFrame, provider_account: DataFram
             F.count(F.when(~finished, F.lit(1))).alias("unfinished"),
         )
     )
-    providers = small_side(provider_account.select(
-        F.col("id").alias("_pid"), F.col("name").alias("organization")))
+    providers = provider_account.select(F.col("id").alias("_pid"), F.col("name").alias("organization"))
     return per.join(providers, per.provider_account_id == providers._pid, "inner").select(
         "provider_account_id",
         "organization",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sharescope.functions import policy_json as pj
 from sharescope.functions.identifiers import arn_account, identifier_account
+from sharescope.runtime import spread
 
 POLICY_TYPE = "Metadata"
 POLICY_NAME = "Policy"
@@ -102,22 +103,27 @@ def statement_rows(docs: DataFrame, text_col: str, keys: list[str]) -> DataFrame
     """One row per statement of every readable document.
 
     ``keys`` are carried through (e.g. ``resource_id``, ``policy_no``). Adds
-    stmt_pos (0-based), stmt (variant), effect, principals, has_condition.
+    stmt_pos (0-based), stmt (variant), effect, principals, has_condition and
+    the extracted ``_cond`` node. Unreadable documents have no statement array
+    and so give no rows. Each document is parsed once, and each path read once:
+    the steps are separate projections over already-extracted nodes.
     """
-    doc = pj.parse(F.col(text_col))
-    readable = docs.select(*keys, doc.alias("_doc")).where(
-        pj.reject_reason(F.lit("{}"), F.col("_doc")).isNull()
-    )
-    exploded = readable.select(
-        *keys, F.posexplode(pj.statement_list(F.col("_doc"))).alias("stmt_pos", "stmt")
-    )
-    return exploded.select(
+    nodes = docs.select(*keys, pj.statement_node(pj.parse(F.col(text_col))).alias("_st"))
+    exploded = nodes.select(
+        *keys, F.posexplode(pj.statement_array(F.col("_st"))).alias("stmt_pos", "stmt"))
+    parts = exploded.select(
         *keys,
         F.col("stmt_pos").cast("int").alias("stmt_pos"),
         "stmt",
         pj.effect(F.col("stmt")).alias("effect"),
-        pj.aws_principals(F.col("stmt")).alias("principals"),
-        pj.has_condition(F.col("stmt")).alias("has_condition"),
+        pj.aws_node(F.col("stmt")).alias("_aws"),
+        pj.condition_node(F.col("stmt")).alias("_cond"),
+    )
+    return parts.select(
+        *keys, "stmt_pos", "stmt", "effect",
+        pj.aws_principals_of(F.col("_aws"), F.col("stmt")).alias("principals"),
+        pj.present(F.col("_cond")).alias("has_condition"),
+        "_cond",
     )
 
 
@@ -156,7 +162,7 @@ def condition_keys(resource_attribute: DataFrame) -> DataFrame:
     """Account-naming condition entries of allowing statements."""
     allowed = only_allow(numbered_statements(resource_attribute))
     return allowed.select(
-        *STATEMENT_KEYS, F.explode(pj.narrowing_entries(F.col("stmt"))).alias("e")
+        *STATEMENT_KEYS, F.explode(pj.narrowing_entries_of(F.col("_cond"))).alias("e")
     ).select(*STATEMENT_KEYS, "e.operator", "e.cond_key", "e.values")
 
 
@@ -176,11 +182,11 @@ def identifier_accounts(resource_attribute: DataFrame) -> DataFrame:
 
 
 def _with_grant_arrays(statements: DataFrame) -> DataFrame:
-    return statements.withColumn(
-        "_c", pj.condition_accounts(pj.narrowing_entries(F.col("stmt")))
-    ).withColumn(
-        "_p", pj.principal_accounts(F.col("principals"))
-    )
+    """Add ``_p`` (principal accounts) and ``_c`` (condition accounts) to statements."""
+    named = statements.withColumn(
+        "_named", pj.named_accounts(pj.narrowing_entries_of(F.col("_cond")))
+    ).withColumn("_p", pj.principal_accounts(F.col("principals")))
+    return named.withColumn("_c", pj.unless_empty(F.col("_named")))
 
 
 def condition_accounts(resource_attribute: DataFrame) -> DataFrame:
@@ -204,7 +210,7 @@ def resource_grants(resource_attribute: DataFrame) -> DataFrame:
     statements, combine principals with conditions, unnest grants. Consumers
     aggregate, which removes repeats map-side before any shuffle.
     """
-    stmts = statement_rows(policy_rows(resource_attribute), "attr_value", ["resource_id"])
+    stmts = statement_rows(spread(policy_rows(resource_attribute)), "attr_value", ["resource_id"])
     allowed = _with_grant_arrays(only_allow(stmts))
     return allowed.select(
         "resource_id", F.explode(pj.combine_grants(F.col("_p"), F.col("_c"))).alias("account_id")

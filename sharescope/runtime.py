@@ -1,15 +1,17 @@
-"""Session-level helpers: the shared working folder and size-checked broadcasts."""
+"""Session-level helpers: the shared working folder and input spreading.
+
+Joins against the small dimension tables (member accounts, provider accounts)
+carry no broadcast hint: Spark broadcasts a side only while its size estimate
+is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution
+re-checks that against the measured size at run time, falling back to a
+shuffle join beyond it.
+"""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a small dimension table (member accounts, provider
-# accounts) may have before joins against it fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,11 +37,18 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/sharescope/{kind}/{uuid.uuid4().hex}"
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's cores).
 
-    Beyond the bound the frame is returned unmarked and the optimizer plans a
-    shuffle join instead, so a broadcast never grows with the data unchecked.
+    A large table arrives in many file splits and is left as it is. A table
+    that arrives in fewer splits than there are cores (one file with one row
+    group, say) would otherwise run every expensive per-row step in a handful
+    of tasks; it is redistributed round-robin first. Streaming frames are
+    returned unchanged.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -31,7 +31,6 @@ from sharescope.operators.imports import ReportHeader, caller_arn, report_header
 from sharescope.functions.identifiers import arn_account
 from sharescope.operators.policies import normalize_policies, resource_grants
 from sharescope.plans.exposure import ACL_REPORT_ORDER, union_all, with_access
-from sharescope.runtime import small_side
 from sharescope.schemas import INVENTORY_SCHEMAS
 from sharescope.sources.snapshot import Snapshot
 
@@ -130,7 +129,7 @@ def run_import_stream(
 ) -> None:
     """Track the latest finished import over the import runs that have arrived."""
     jobs = stream_table(spark, stream_path, "import_job", max_files_per_trigger)
-    providers = small_side(provider_account.select(F.col("id").alias("_pid"), F.col("name").alias("organization")))
+    providers = provider_account.select(F.col("id").alias("_pid"), F.col("name").alias("organization"))
     finished = jobs.where(F.col("end_date").isNotNull()).join(
         providers, jobs.provider_account_id == providers._pid, "inner"
     ).select("end_date", "organization", caller_arn(F.col("configuration")).alias("caller_arn"))
