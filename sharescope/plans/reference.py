@@ -1,0 +1,188 @@
+"""DuckDB SQL stating what the main analyses return, used to check them.
+
+The SQL reads the nine inventory tables registered as views under their own
+names and is written independently of the Spark code: JSON is read with
+DuckDB's JSON functions, grouping and ordering with plain SQL. Lists are
+returned sorted and empty (never NULL) so results compare row for row.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+from sharescope.operators.acls import ACL_SOURCES
+
+ACL_REPORT_ORDER = ("snapshot", "image", "dbsnapshot", "dbclustersnapshot")
+
+ACCESS_LABEL_SQL = """CASE WHEN is_public THEN 'Public'
+            WHEN len(external_accounts) > 0 THEN 'External Accounts'
+            WHEN len(inorg_accounts) > 0 THEN 'In-Org Accounts'
+            ELSE 'Private' END"""
+
+ACCESS_RANK_SQL = """CASE WHEN is_public THEN 0
+            WHEN len(external_accounts) > 0 THEN 1
+            WHEN len(inorg_accounts) > 0 THEN 2
+            ELSE 3 END"""
+
+# Owner account of the latest finished import, as a one-row subquery.
+OWNER_ACCOUNT_SQL = """SELECT split_part(caller_arn, ':', 5) AS account FROM (
+    SELECT j.end_date, p.name AS organization,
+           json_extract_string(try_cast(j.configuration AS JSON), '$.principal.provider_uri') AS caller_arn
+    FROM import_job j JOIN provider_account p ON j.provider_account_id = p.id
+    WHERE j.end_date IS NOT NULL
+    ORDER BY end_date DESC, organization ASC NULLS LAST, caller_arn ASC NULLS LAST
+    LIMIT 1)"""
+
+# Queries over the finished report (a CTE named report).
+EXPOSURE_SUMMARY_SQL = """
+SELECT f.service, f.provider_type, f.access, f.findings, coalesce(a.accounts, 0) AS accounts
+FROM (SELECT service, provider_type, access, count(*) AS findings FROM report GROUP BY ALL) f
+LEFT JOIN (
+  SELECT service, provider_type, access, count(DISTINCT acct) AS accounts
+  FROM (SELECT service, provider_type, access, unnest(list_concat(inorg_accounts, external_accounts)) AS acct
+        FROM report)
+  WHERE acct NOT IN ('*', '') GROUP BY ALL
+) a USING (service, provider_type, access)"""
+
+EXTERNAL_ACCOUNT_REACH_SQL = """
+SELECT account_id, count(*) AS findings,
+       count(*) FILTER (WHERE source = 0) AS policy_findings,
+       count(*) FILTER (WHERE source <> 0) AS acl_findings,
+       list_sort(list_distinct(list(service))) AS services
+FROM (SELECT source, service, unnest(external_accounts) AS account_id FROM report)
+WHERE account_id NOT IN ('*', '') AND account_id <> (SELECT account FROM owner)
+GROUP BY account_id"""
+
+TOP_EXTERNAL_ACCOUNTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY findings DESC, account_id ASC) AS INTEGER) AS rank, account_id, findings
+FROM (""" + EXTERNAL_ACCOUNT_REACH_SQL + """)
+ORDER BY findings DESC, account_id ASC LIMIT 20"""
+
+INORG_ACCOUNT_REACH_SQL = """
+SELECT l.account_id, o.name AS account_name, o.status, l.findings
+FROM (SELECT account_id, count(*) AS findings
+      FROM (SELECT unnest(inorg_accounts) AS account_id FROM report) GROUP BY account_id) l
+LEFT JOIN (SELECT DISTINCT id, name, status FROM aws_organizations_account) o ON o.id = l.account_id"""
+
+WIDE_FINDINGS_SQL = """
+SELECT position, source, arn, access, CAST(len(inorg_accounts) AS INTEGER) AS inorg_count,
+       CAST(len(external_accounts) AS INTEGER) AS external_count
+FROM report WHERE len(inorg_accounts) > 8 OR len(external_accounts) > 8"""
+
+UNRESOLVED_GRANTS_SQL = """
+SELECT arn, source, access, external_accounts FROM report WHERE list_contains(external_accounts, '')"""
+
+PUBLIC_RESOURCES_SQL = """
+SELECT source, arn, service, provider_type, external_accounts FROM report WHERE access = 'Public'"""
+
+EXPOSURE_BY_MEMBER_ACCOUNT_SQL = """
+SELECT split_part(arn, ':', 5) AS account_id, access, count(*) AS findings FROM report GROUP BY ALL"""
+
+REPORT_QUERIES = {
+    "exposure_summary": EXPOSURE_SUMMARY_SQL,
+    "external_account_reach": EXTERNAL_ACCOUNT_REACH_SQL,
+    "top_external_accounts": TOP_EXTERNAL_ACCOUNTS_SQL,
+    "inorg_account_reach": INORG_ACCOUNT_REACH_SQL,
+    "wide_findings": WIDE_FINDINGS_SQL,
+    "unresolved_grants": UNRESOLVED_GRANTS_SQL,
+    "public_resources": PUBLIC_RESOURCES_SQL,
+    "exposure_by_member_account": EXPOSURE_BY_MEMBER_ACCOUNT_SQL,
+}
+
+
+def load(package: str, name: str, **params: str) -> str:
+    """A SQL file of the library, with ``{placeholders}`` filled in."""
+    text = resources.files(package).joinpath(name).read_text()
+    return text.format(**params) if params else text
+
+
+def policy_findings_sql() -> str:
+    return load("sharescope.plans", "policy_findings.sql")
+
+
+def acl_findings_sql(name: str) -> str:
+    s = ACL_SOURCES[name]
+    return load("sharescope.plans", "acl_findings.sql", table=s.table, column=s.column, kind=s.kind,
+                service=s.service, provider_type=s.provider_type)
+
+
+def acl_exposure_sql() -> str:
+    parts = [f"SELECT * FROM ({acl_findings_sql(n)})" for n in ACL_REPORT_ORDER]
+    return f"SELECT *, {ACCESS_LABEL_SQL} AS access FROM ({' UNION ALL '.join(parts)})"
+
+
+def report_rows_sql() -> str:
+    parts = [f"SELECT arn, service, provider_type, inorg_accounts, external_accounts, is_public, 0 AS source "
+             f"FROM ({policy_findings_sql()})"]
+    for n in ACL_REPORT_ORDER:
+        parts.append(f"SELECT *, {ACL_SOURCES[n].report_source} AS source FROM ({acl_findings_sql(n)})")
+    union = " UNION ALL ".join(parts)
+    return (f"SELECT *, {ACCESS_LABEL_SQL} AS access, CAST({ACCESS_RANK_SQL} AS INTEGER) AS access_rank "
+            f"FROM ({union})")
+
+
+def exposure_report_sql() -> str:
+    return (
+        "SELECT row_number() OVER (ORDER BY access_rank, arn, source) AS position, arn, service, provider_type, "
+        "inorg_accounts, external_accounts, is_public, access, access_rank, CAST(source AS INTEGER) AS source "
+        f"FROM ({report_rows_sql()})"
+    )
+
+
+def over_report(query: str) -> str:
+    """A query over the finished report (``report``) and the owner (``owner``)."""
+    return f"WITH owner AS ({OWNER_ACCOUNT_SQL}), report AS ({exposure_report_sql()}) {query}"
+
+
+def operator_sql(name: str) -> str:
+    return load("sharescope.operators", f"{name}.sql")
+
+
+def acl_entries_sql() -> str:
+    return operator_sql("acl_entries")
+
+
+def acl_grants_sql(sources: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{s}'" for s in sources)
+    return f"SELECT * FROM ({acl_entries_sql()}) WHERE source IN ({names})"
+
+
+def acl_entry_accounts_sql() -> str:
+    return f"SELECT source, account_id, count(*) AS entries FROM ({acl_entries_sql()}) GROUP BY ALL"
+
+
+def acl_membership_sql() -> str:
+    return (
+        f"WITH owner AS ({OWNER_ACCOUNT_SQL}), "
+        "members AS (SELECT DISTINCT id FROM aws_organizations_account WHERE id IS NOT NULL) "
+        "SELECT DISTINCT e.source, e.uri, e.account_id, "
+        "(m.id IS NOT NULL AND e.account_id <> (SELECT account FROM owner)) AS is_inorg "
+        f"FROM ({acl_entries_sql()}) e LEFT JOIN members m ON m.id = e.account_id"
+    )
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Reference SQL keyed by analysis name."""
+    out = {
+        "policy_exposure": policy_findings_sql(),
+        "ec2_snapshot_exposure": acl_findings_sql("snapshot"),
+        "ec2_image_exposure": acl_findings_sql("image"),
+        "rds_snapshot_exposure": acl_findings_sql("dbsnapshot"),
+        "rds_cluster_snapshot_exposure": acl_findings_sql("dbclustersnapshot"),
+        "acl_exposure": acl_exposure_sql(),
+        "exposure_report": exposure_report_sql(),
+        "ec2_acl_grants": acl_grants_sql(("image", "snapshot")),
+        "rds_acl_grants": acl_grants_sql(("dbsnapshot", "dbclustersnapshot")),
+        "acl_entry_accounts": acl_entry_accounts_sql(),
+        "acl_membership": acl_membership_sql(),
+        "acl_rejects": operator_sql("acl_rejects"),
+        "arn_fields": operator_sql("arn_fields"),
+        "scope_filter": operator_sql("scope_filter"),
+        "import_accounts": operator_sql("import_accounts"),
+        "latest_import_per_provider": operator_sql("latest_import_per_provider"),
+        "policy_documents": operator_sql("policy_documents"),
+        "inventory_orphans": load("sharescope.sources", "inventory_orphans.sql"),
+    }
+    for name, query in REPORT_QUERIES.items():
+        out[name] = over_report(query)
+    return out

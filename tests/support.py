@@ -4,18 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from importlib import resources
-
 import duckdb
 
 from sharescope.schemas import TABLE_NAMES
 
 
-def reference_sql(package: str, name: str, **params) -> str:
-    text = resources.files(package).joinpath(name).read_text()
-    return text.format(**params) if params else text
-
-
 def duck_rows(snapshot_dir: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -1,0 +1,16 @@
+"""Every analysis that has reference SQL, compared with it row for row."""
+
+import pytest
+
+from sharescope import jobs
+from sharescope.plans.reference import all_reference_sql
+from tests.support import assert_same_rows
+
+REFERENCE = all_reference_sql()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_matches_reference(spark, data_root, scale, name):
+    path = f"{data_root}/{scale}"
+    assert_same_rows(getattr(jobs, name)(spark, path), path, REFERENCE[name])
