@@ -231,18 +231,31 @@ def resource_attach(spark: SparkSession, path: str) -> DataFrame:
 def policy_statement_profile(spark: SparkSession, path: str) -> DataFrame:
     """Per resource with policies: documents, unreadable ones, statements, effects, principals."""
     snap = open_snapshot(spark, path)
-    docs = policies.policy_rows(snap.resource_attribute).distinct()
-    doc = pj.parse(F.col("attr_value"))
-    stmts = pj.statement_list(doc)
-    readable = pj.reject_reason(F.col("attr_value"), doc).isNull()
-    per_doc = docs.select(
+    # Distinct texts are told apart by a SHA-256 digest, so the shuffle carries
+    # 32 bytes per document instead of the document; the statistics of a text
+    # are computed where it is read and travel with its digest.
+    parsed = policies.policy_rows(snap.resource_attribute).select(
         "resource_id",
+        F.coalesce(F.sha2(F.col("attr_value"), 256), F.lit("")).alias("_digest"),
+        F.col("attr_value").isNull().alias("_null"),
+        F.col("attr_value"),
+        pj.parse(F.col("attr_value")).alias("_doc"),
+    )
+    rows = parsed.select(
+        "resource_id", "_digest", "_null",
+        pj.reject_reason(F.col("attr_value"), F.col("_doc")).isNull().alias("_readable"),
+        pj.statement_list(F.col("_doc")).alias("_stmts"),
+    )
+    readable, stmts = F.col("_readable"), F.col("_stmts")
+    per_row = rows.select(
+        "resource_id", "_digest", "_null",
         (~readable).cast("int").alias("bad"),
         F.when(readable, F.size(stmts)).otherwise(0).alias("n"),
         F.when(readable, F.size(F.filter(stmts, lambda s: pj.effect(s) == F.lit("Allow")))).otherwise(0).alias("allow"),
         F.when(readable, F.size(F.filter(stmts, lambda s: pj.effect(s) == F.lit("Deny")))).otherwise(0).alias("deny"),
         F.when(readable, F.array_max(F.transform(stmts, lambda s: F.size(pj.aws_principals(s))))).alias("maxp"),
     )
+    per_doc = per_row.dropDuplicates(["resource_id", "_digest", "_null"])
     per_resource = per_doc.groupBy("resource_id").agg(
         F.count(F.lit(1)).cast("int").alias("policies"),
         F.sum("bad").cast("int").alias("unreadable"),

@@ -39,3 +39,20 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     local = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
     number = F.element_at(F.create_map(*offsets), part) + local + F.lit(1)
     return tagged.withColumn(name, number.cast("long")).drop("_mid")
+
+
+def number_within(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+    """Number rows from 1 within each group of ``keys``, in ``order``.
+
+    A window partitioned by the keys would put each group in one task, so one
+    group holding a large share of the rows would be numbered by a single
+    task. Instead rows are numbered globally by (keys, order), which range
+    partitioning spreads over many tasks even inside one group, and each row's
+    number within its group is its global number minus the group's first one.
+    The first numbers come from a partial-then-final ``min`` per group.
+    """
+    numbered = number_rows(df, [F.col(k) for k in keys] + order, "_global")
+    firsts = numbered.groupBy(*keys).agg(F.min("_global").alias("_first"))
+    return numbered.join(firsts, keys, "inner").withColumn(
+        name, F.col("_global") - F.col("_first") + F.lit(1)
+    ).drop("_global", "_first")

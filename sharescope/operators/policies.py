@@ -14,11 +14,12 @@ Two forms share the same column expressions:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharescope.functions import policy_json as pj
 from sharescope.functions.identifiers import arn_account, identifier_account
+from sharescope.operators.numbering import number_within
 from sharescope.runtime import spread
 
 POLICY_TYPE = "Metadata"
@@ -35,16 +36,14 @@ def policy_rows(resource_attribute: DataFrame) -> DataFrame:
 def policy_documents(resource_attribute: DataFrame) -> DataFrame:
     """Distinct policy texts per resource, numbered from 1 in bytewise order (NULL last).
 
-    The de-duplication aggregates map-side first, so a resource holding many
-    repeated rows contributes one row per distinct text to the numbering.
+    The de-duplication aggregates map-side first, so repeated rows of a hot
+    resource collapse before the shuffle; the numbering spreads even one
+    resource's texts over many tasks (see :func:`number_within`).
     """
     docs = policy_rows(resource_attribute).distinct()
-    order = Window.partitionBy("resource_id").orderBy(F.col("attr_value").asc_nulls_last())
-    return docs.select(
-        "resource_id",
-        F.row_number().over(order).cast("int").alias("policy_no"),
-        F.col("attr_value").alias("policy"),
-    )
+    numbered = number_within(docs, ["resource_id"], [F.col("attr_value").asc_nulls_last()], "policy_no")
+    return numbered.select(
+        "resource_id", F.col("policy_no").cast("int").alias("policy_no"), F.col("attr_value").alias("policy"))
 
 
 def _normalized_statement(stmt):
@@ -81,19 +80,24 @@ def normalize_policies(resource_attribute: DataFrame) -> DataFrame:
     ``policy`` is the normalised document (compare it as parsed JSON: key order
     is not kept); for rejected rows it is the text as found.
     """
-    doc = pj.parse(F.col("attr_value"))
-    reason = pj.reject_reason(F.col("attr_value"), doc)
-    stmts = pj.statement_list(doc)
-    new_stmts = F.transform(stmts, _normalized_statement)
+    parsed = policy_rows(resource_attribute).select(
+        "resource_id", "attr_value", pj.parse(F.col("attr_value")).alias("_doc"))
+    doc = F.col("_doc")
+    checked = parsed.select(
+        "resource_id", "attr_value", "_doc",
+        pj.reject_reason(F.col("attr_value"), doc).alias("reason"),
+        pj.statement_list(doc).alias("_stmts"),
+    )
+    stmts = F.col("_stmts")
     normalized = F.to_json(F.to_variant_object(F.map_concat(
         F.map_filter(doc.try_cast("map<string,variant>"), lambda k, v: k != F.lit("Statement")),
-        F.create_map(F.lit("Statement"), F.to_variant_object(new_stmts)),
+        F.create_map(F.lit("Statement"), F.to_variant_object(F.transform(stmts, _normalized_statement))),
     )))
-    ok = reason.isNull()
-    return policy_rows(resource_attribute).select(
+    ok = F.col("reason").isNull()
+    return checked.select(
         "resource_id",
         ok.alias("ok"),
-        reason.alias("reason"),
+        "reason",
         F.when(ok, F.size(stmts)).cast("int").alias("statements"),
         F.when(ok, normalized).otherwise(F.col("attr_value")).alias("policy"),
     )

@@ -105,21 +105,25 @@ def inventory_orphans(snapshot: Snapshot) -> DataFrame:
     resource_without_item: image and snapshot resources with no sharing row.
     """
     resource = snapshot.resource
-    ids = resource.select(F.col("id").alias("_id"))
-    attrs = snapshot.resource_attribute.select("resource_id")
+    # Rows are counted per key before each anti join, so a key repeated in a
+    # large share of the rows is one row per map task by the time it is joined.
+    ids = resource.select(F.col("id").alias("_id")).distinct()
+    attrs = snapshot.resource_attribute.groupBy("resource_id").agg(F.count(F.lit(1)).alias("_n"))
     attribute_orphans = attrs.join(ids, attrs.resource_id == ids._id, "left_anti").agg(
-        F.count(F.lit(1)).alias("rows"))
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"))
     items = None
     for src in ACL_SOURCES.values():
         part = snapshot.table(src.table).select(F.lit(src.name).alias("source"), "uri")
         items = part if items is None else items.unionByName(part)
+    item_counts = items.groupBy("source", "uri").agg(F.count(F.lit(1)).alias("_n"))
     uris = resource.select(F.col("uri").alias("_uri")).distinct()
-    item_orphans = items.join(uris, items.uri == uris._uri, "left_anti").agg(F.count(F.lit(1)).alias("rows"))
+    item_orphans = item_counts.join(uris, item_counts.uri == uris._uri, "left_anti").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"))
     kind = F.lit(None).cast("string")
     for (svc, typ), name in ITEM_TYPES.items():
         kind = F.when((F.col("service") == F.lit(svc)) & (F.col("provider_type") == F.lit(typ)), F.lit(name)).otherwise(kind)
     typed = resource.select(kind.alias("source"), "uri").where(F.col("source").isNotNull())
-    item_keys = items.select(F.col("source").alias("_s"), F.col("uri").alias("_u")).distinct()
+    item_keys = item_counts.select(F.col("source").alias("_s"), F.col("uri").alias("_u"))
     resource_orphans = typed.join(
         item_keys, (typed.source == item_keys._s) & (typed.uri == item_keys._u), "left_anti"
     ).agg(F.count(F.lit(1)).alias("rows"))
