@@ -161,6 +161,106 @@ def acl_membership_sql() -> str:
     )
 
 
+# Final selects over the statement-level common table expressions.
+STATEMENT_QUERIES = {
+    "policy_statements": """
+SELECT st.resource_id, st.policy_no, st.stmt_pos, st.effect, p.principals, st.has_condition
+FROM stmts st JOIN principals p USING (resource_id, policy_no, stmt_pos)""",
+    "allow_statements": """
+SELECT st.resource_id, st.policy_no, st.stmt_pos, p.principals, st.has_condition
+FROM allowed st JOIN principals p USING (resource_id, policy_no, stmt_pos)""",
+    "statement_principals": """
+SELECT resource_id, policy_no, stmt_pos, principal, account_id FROM principal_accounts""",
+    "condition_keys": """
+SELECT resource_id, policy_no, stmt_pos, operator, cond_key, "values" FROM cond_keys""",
+    "condition_union": """
+SELECT resource_id, policy_no, stmt_pos, cond_key, value FROM cond_union""",
+    "identifier_accounts": """
+SELECT DISTINCT value,
+       CASE WHEN value = '*' THEN '*' WHEN value LIKE 'arn:%' THEN split_part(value, ':', 5) ELSE value END AS account_id
+FROM cond_union""",
+    "condition_accounts": """
+SELECT resource_id, policy_no, stmt_pos, account_id FROM cond_accounts""",
+    "effective_grants": """
+SELECT resource_id, policy_no, stmt_pos, account_id FROM grants""",
+    "distinct_grants": """
+SELECT DISTINCT resource_id, account_id FROM grants""",
+    "granted_resources": """
+SELECT DISTINCT resource_id FROM grants""",
+    "public_flag": """
+SELECT resource_id, coalesce(bool_or(account_id = '*'), false) AS is_public FROM grants GROUP BY resource_id""",
+    "inorg_grants": """
+SELECT DISTINCT g.resource_id, g.account_id FROM grants g JOIN members m ON m.id = g.account_id
+WHERE g.account_id <> (SELECT account FROM owner) AND g.account_id <> '*'""",
+    "external_grants": """
+SELECT DISTINCT g.resource_id, g.account_id FROM grants g
+WHERE g.account_id IS NOT NULL AND g.account_id <> (SELECT account FROM owner) AND g.account_id <> '*'
+  AND NOT EXISTS (SELECT 1 FROM members m WHERE m.id = g.account_id)""",
+    "account_lists": """
+SELECT g.resource_id,
+       coalesce(list_sort(list_distinct(list(g.account_id) FILTER (
+         WHERE m.id IS NOT NULL AND g.account_id <> o.account AND g.account_id <> '*'))), []::VARCHAR[]) AS inorg_accounts,
+       coalesce(list_sort(list_distinct(list(g.account_id) FILTER (
+         WHERE m.id IS NULL AND g.account_id IS NOT NULL AND g.account_id <> o.account AND g.account_id <> '*'))),
+                []::VARCHAR[]) AS external_accounts
+FROM grants g LEFT JOIN members m ON m.id = g.account_id CROSS JOIN owner o
+GROUP BY g.resource_id""",
+    "policy_exposure_by_owner": """
+SELECT r.id AS resource_id, r.uri AS arn, r.service, r.provider_type,
+       coalesce(list_sort(list_distinct(list(g.account_id) FILTER (
+         WHERE m.id IS NOT NULL AND g.account_id <> h.holder AND g.account_id <> '*'))), []::VARCHAR[]) AS inorg_accounts,
+       coalesce(list_sort(list_distinct(list(g.account_id) FILTER (
+         WHERE m.id IS NULL AND g.account_id IS NOT NULL AND g.account_id <> h.holder AND g.account_id <> '*'))),
+                []::VARCHAR[]) AS external_accounts,
+       coalesce(bool_or(g.account_id = '*'), false) AS is_public
+FROM grants g JOIN resource r ON r.id = g.resource_id
+JOIN (SELECT r2.id, CASE WHEN a.acct = '' THEN (SELECT account FROM owner) ELSE a.acct END AS holder
+      FROM resource r2, LATERAL (SELECT CASE WHEN r2.uri = '*' THEN '*' ELSE split_part(r2.uri, ':', 5) END AS acct) a
+     ) h ON h.id = r.id
+LEFT JOIN members m ON m.id = g.account_id
+GROUP BY r.id, r.uri, r.service, r.provider_type""",
+    "public_statements": """
+SELECT g.resource_id, r.uri AS arn, g.policy_no, g.stmt_pos, json_extract_string(st.stmt, '$.Sid') AS sid,
+       EXISTS (SELECT 1 FROM cond_keys c WHERE c.resource_id = g.resource_id AND c.policy_no = g.policy_no
+               AND c.stmt_pos = g.stmt_pos) AS restricted
+FROM grants g JOIN resource r ON r.id = g.resource_id
+JOIN stmts st ON st.resource_id = g.resource_id AND st.policy_no = g.policy_no AND st.stmt_pos = g.stmt_pos
+WHERE g.account_id = '*'""",
+    "ignored_conditions": """
+SELECT a.resource_id, r.uri AS arn, a.policy_no, a.stmt_pos,
+       CASE WHEN json_type(a.stmt, '$.Condition') = 'OBJECT'
+            THEN list_sort(json_keys(json_extract(a.stmt, '$.Condition'))) ELSE []::VARCHAR[] END AS operators
+FROM allowed a JOIN principals p USING (resource_id, policy_no, stmt_pos)
+JOIN resource r ON r.id = a.resource_id
+WHERE list_contains(p.principals, '*') AND a.has_condition
+  AND NOT EXISTS (SELECT 1 FROM cond_keys c WHERE c.resource_id = a.resource_id AND c.policy_no = a.policy_no
+                  AND c.stmt_pos = a.stmt_pos)""",
+    "policy_statement_profile": """
+SELECT d.resource_id, CAST(count(*) AS INTEGER) AS policies,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM readable rd WHERE rd.resource_id = d.resource_id
+                                               AND rd.policy_no = d.policy_no)) AS INTEGER) AS unreadable,
+       CAST(coalesce(sum(s.n), 0) AS INTEGER) AS statements,
+       CAST(coalesce(sum(s.allows), 0) AS INTEGER) AS allows,
+       CAST(coalesce(sum(s.denies), 0) AS INTEGER) AS denies,
+       CAST(coalesce(max(s.maxp), 0) AS INTEGER) AS max_principals,
+       EXISTS (SELECT 1 FROM resource r WHERE r.id = d.resource_id) AS in_inventory
+FROM docs d LEFT JOIN (
+  SELECT st.resource_id, st.policy_no, count(*) AS n,
+         count(*) FILTER (WHERE st.effect = 'Allow') AS allows,
+         count(*) FILTER (WHERE st.effect = 'Deny') AS denies,
+         max(len(p.principals)) AS maxp
+  FROM stmts st JOIN principals p USING (resource_id, policy_no, stmt_pos)
+  GROUP BY st.resource_id, st.policy_no
+) s ON s.resource_id = d.resource_id AND s.policy_no = d.policy_no
+GROUP BY d.resource_id""",
+}
+
+
+def statement_sql(name: str) -> str:
+    """A statement-level query: the shared common table expressions and its final select."""
+    return operator_sql("policy_statements") + STATEMENT_QUERIES[name]
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL keyed by analysis name."""
     out = {
@@ -185,4 +285,6 @@ def all_reference_sql() -> dict[str, str]:
     }
     for name, query in REPORT_QUERIES.items():
         out[name] = over_report(query)
+    for name in STATEMENT_QUERIES:
+        out[name] = statement_sql(name)
     return out
