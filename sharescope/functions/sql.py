@@ -10,7 +10,8 @@
 * ``condition_allowed_accounts(condition_json)``: table function; the accounts a
   statement's ``Condition`` narrows it to, or ``*``.
 * ``allowed_account_ids(statement_json)``: table function; the account of each
-  ``Principal.AWS`` entry of an allowing statement.
+  ``Principal.AWS`` entry of an allowing statement, read as the findings read
+  it (``Principal: "*"``, a single value, a bare account id).
 
 All return NULL (or no rows) for NULL input. Table functions are called through
 ``LATERAL`` in a ``FROM`` clause.
@@ -76,12 +77,17 @@ _TABLE = {
     "allowed_account_ids": """
         CREATE OR REPLACE TEMPORARY FUNCTION allowed_account_ids(stmt STRING)
         RETURNS TABLE (account_id STRING)
-        RETURN SELECT arn_account_id(try_variant_get(p, '$', 'string'))
-               FROM (SELECT explode(coalesce(
-                        try_cast(try_variant_get(try_parse_json(stmt), '$.Principal.AWS') AS array<variant>),
-                        array(try_variant_get(try_parse_json(stmt), '$.Principal.AWS')))) AS p)
-               WHERE try_variant_get(try_parse_json(stmt), '$.Effect', 'string') = 'Allow'
-                 AND try_variant_get(try_parse_json(stmt), '$.Principal.AWS') IS NOT NULL""",
+        RETURN SELECT arn_account_id(CASE WHEN p RLIKE '^[0-9]+$' THEN 'arn:aws:iam::' || p || ':root' ELSE p END)
+               FROM (SELECT try_variant_get(e, '$', 'string') AS p
+                     FROM (SELECT explode(CASE
+                             WHEN try_variant_get(try_parse_json(stmt), '$.Principal.AWS') IS NOT NULL
+                             THEN coalesce(
+                                    try_cast(try_variant_get(try_parse_json(stmt), '$.Principal.AWS') AS array<variant>),
+                                    array(try_variant_get(try_parse_json(stmt), '$.Principal.AWS')))
+                             WHEN try_variant_get(try_parse_json(stmt), '$.Principal', 'string') = '*'
+                             THEN array(parse_json('"*"'))
+                           END) AS e))
+               WHERE try_variant_get(try_parse_json(stmt), '$.Effect', 'string') = 'Allow'""",
 }
 
 FUNCTION_NAMES = tuple(_SCALAR) + tuple(_TABLE)

@@ -481,8 +481,11 @@ def sql_functions(spark: SparkSession, path: str) -> DataFrame:
         FROM (
           SELECT resource_id, to_json(st) AS stmt
           FROM resource_attribute
-          LATERAL VIEW explode(try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement')
-                                        AS array<variant>)) x AS st
+          LATERAL VIEW explode(coalesce(
+              try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement') AS array<variant>),
+              CASE WHEN try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement')
+                                 AS map<string, variant>) IS NOT NULL
+                   THEN array(try_variant_get(try_parse_json(attr_value), '$.Statement')) END)) x AS st
           WHERE type = 'Metadata' AND attr_name = 'Policy'
         ) s, LATERAL allowed_account_ids(s.stmt) a
     """)

@@ -111,9 +111,10 @@ def acl_exposure_sql() -> str:
     return f"SELECT *, {ACCESS_LABEL_SQL} AS access FROM ({' UNION ALL '.join(parts)})"
 
 
-def report_rows_sql() -> str:
+def report_rows_sql(policy_sql: str | None = None) -> str:
+    policy = policy_findings_sql() if policy_sql is None else policy_sql
     parts = [f"SELECT arn, service, provider_type, inorg_accounts, external_accounts, is_public, 0 AS source "
-             f"FROM ({policy_findings_sql()})"]
+             f"FROM ({policy})"]
     for n in ACL_REPORT_ORDER:
         parts.append(f"SELECT *, {ACL_SOURCES[n].report_source} AS source FROM ({acl_findings_sql(n)})")
     union = " UNION ALL ".join(parts)
@@ -121,14 +122,40 @@ def report_rows_sql() -> str:
             f"FROM ({union})")
 
 
-def exposure_report_sql() -> str:
+def exposure_report_sql(policy_sql: str | None = None) -> str:
+    rows = report_rows_sql() if policy_sql is None else report_rows_sql(policy_sql)
     return (
         "SELECT row_number() OVER (ORDER BY access_rank, arn, source) AS position, arn, service, provider_type, "
         "inorg_accounts, external_accounts, is_public, access, access_rank, CAST(source AS INTEGER) AS source "
-        f"FROM ({report_rows_sql()})"
+        f"FROM ({rows})"
     )
 
 
+def in_scope_policy_findings_sql() -> str:
+    """Policy findings of resources kept by the audit scope only."""
+    scope = operator_sql("scope_filter")
+    return f"SELECT * FROM ({policy_findings_sql()}) f WHERE f.resource_id IN (SELECT id FROM ({scope}))"
+
+
+REPORT_DISPLAY_SQL = """
+SELECT position AS row_no, arn, service, provider_type, access,
+       ['red', 'orange', 'yellow', 'green'][access_rank + 1] AS color,
+       CASE WHEN len(inorg_accounts) = 0 THEN '<NONE>'
+            WHEN len(inorg_accounts) <= 8 THEN array_to_string(inorg_accounts, ', ') || ' (' || len(inorg_accounts) || ')'
+            ELSE array_to_string(inorg_accounts[1:8], ', ') || '...(+' || (len(inorg_accounts) - 8) || ')' END AS inorg_label,
+       CASE WHEN len(external_accounts) = 0 THEN '<NONE>'
+            WHEN len(external_accounts) <= 8 THEN array_to_string(external_accounts, ', ') || ' (' || len(external_accounts) || ')'
+            ELSE array_to_string(external_accounts[1:8], ', ') || '...(+' || (len(external_accounts) - 8) || ')' END
+         AS external_label,
+       CASE WHEN is_public THEN 'yes' ELSE 'no' END AS public_label
+FROM report"""
+
+LATEST_IMPORT_SQL = """
+SELECT end_date AS imported, split_part(caller_arn, ':', 5) AS account,
+       CASE WHEN organization LIKE 'OrgDummy%' THEN '<NONE>' ELSE organization END AS organization
+FROM (""" + load("sharescope.plans", "report_owner.sql") + ")"
+
+
 def over_report(query: str) -> str:
     """A query over the finished report (``report``) and the owner (``owner``)."""
     return f"WITH owner AS ({OWNER_ACCOUNT_SQL}), report AS ({exposure_report_sql()}) {query}"
@@ -261,6 +288,60 @@ def statement_sql(name: str) -> str:
     return operator_sql("policy_statements") + STATEMENT_QUERIES[name]
 
 
+EDGE_CLASS_SQL = """CASE WHEN e.account_id = '*' THEN 'public'
+            WHEN e.account_id = '' THEN 'unresolved'
+            WHEN e.account_id = (SELECT account FROM owner) THEN 'owner'
+            WHEN EXISTS (SELECT 1 FROM members m WHERE m.id = e.account_id) THEN 'inorg'
+            ELSE 'external' END"""
+
+
+def access_edges_sql() -> str:
+    sources = " ".join(
+        f"WHEN '{name}' THEN {src.report_source}" for name, src in ACL_SOURCES.items())
+    return operator_sql("policy_statements") + f""",
+acl AS ({acl_entries_sql()}),
+edges AS (
+  SELECT DISTINCT 0 AS source, r.uri AS arn, g.account_id
+  FROM grants g JOIN resource r ON r.id = g.resource_id WHERE g.account_id IS NOT NULL
+  UNION
+  SELECT DISTINCT CASE source {sources} END, uri, account_id FROM acl
+)
+SELECT CAST(e.source AS INTEGER) AS source, e.arn, e.account_id, {EDGE_CLASS_SQL} AS class FROM edges e"""
+
+
+def account_trust_matrix_sql() -> str:
+    return (f"SELECT split_part(arn, ':', 5) AS holder, account_id, class, count(*) AS resources "
+            f"FROM ({access_edges_sql()}) GROUP BY ALL")
+
+
+def _repeated_key_rows(table: str, column: str) -> str:
+    return (f"(SELECT count(*) FROM (SELECT row_number() OVER () AS rid, try_cast({column} AS JSON) AS j "
+            f"FROM {table}) x WHERE j IS NOT NULL AND EXISTS (SELECT 1 FROM json_tree(x.j) t "
+            f"WHERE json_type(t.value) = 'OBJECT' "
+            f"AND len(json_keys(t.value)) <> len(list_distinct(json_keys(t.value)))))")
+
+
+def snapshot_quality_sql() -> str:
+    from sharescope.schemas import INVENTORY_SCHEMAS, JSON_COLUMNS
+
+    parts = []
+    for table, schema in INVENTORY_SCHEMAS.items():
+        first = schema.fields[0].name
+        rows = f"(SELECT count(*) FROM {table})"
+        parts.append(f"SELECT '{table}' AS table_name, 'rows' AS \"check\", {rows} AS count")
+        parts.append(f"SELECT '{table}', 'repeated_rows', {rows} - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))")
+        parts.append(f"SELECT '{table}', 'repeated_keys', {rows} - (SELECT count(DISTINCT {first}) FROM {table})")
+        cols = JSON_COLUMNS.get(table, ())
+        if cols:
+            nulls = " + ".join(f"(SELECT count(*) FROM {table} WHERE {c} IS NULL)" for c in cols)
+            bad = " + ".join(
+                f"(SELECT count(*) FROM {table} WHERE {c} IS NOT NULL AND try_cast({c} AS JSON) IS NULL)"
+                f" + {_repeated_key_rows(table, c)}" for c in cols)
+            parts.append(f"SELECT '{table}', 'null_json', {nulls}")
+            parts.append(f"SELECT '{table}', 'bad_json', {bad}")
+    return " UNION ALL ".join(parts)
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL keyed by analysis name."""
     out = {
@@ -285,6 +366,15 @@ def all_reference_sql() -> dict[str, str]:
     }
     for name, query in REPORT_QUERIES.items():
         out[name] = over_report(query)
+    out["report_display"] = over_report(REPORT_DISPLAY_SQL)
+    out["checkup_full_run"] = exposure_report_sql(in_scope_policy_findings_sql())
+    out["report_rerun"] = out["checkup_full_run"]
+    out["policy_exposure_stream"] = out["policy_exposure"]
+    out["acl_exposure_stream"] = out["acl_exposure"]
+    out["latest_import_stream"] = LATEST_IMPORT_SQL
+    out["access_edges"] = access_edges_sql()
+    out["account_trust_matrix"] = account_trust_matrix_sql()
+    out["snapshot_quality"] = snapshot_quality_sql()
     for name in STATEMENT_QUERIES:
         out[name] = statement_sql(name)
     return out
