@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharescope.functions import policy_json as pj
-from sharescope.functions.identifiers import STAR, ec2_entry_account, rds_entry_account
+from sharescope.functions.identifiers import ec2_entry_account, rds_entry_account
 from sharescope.operators.grants import acl_lists, grant_sets
 
 
@@ -92,8 +92,3 @@ def entry_counts(entries: DataFrame) -> DataFrame:
     """How many entries resolve to each account, per source."""
     return entries.groupBy("source", "account_id").agg(F.count(F.lit(1)).alias("entries"))
 
-
-__all__ = [
-    "ACL_SOURCES", "AclSource", "EC2_SOURCES", "RDS_SOURCES", "STAR",
-    "acl_entries", "acl_findings", "acl_membership", "acl_rejects", "entry_counts",
-]

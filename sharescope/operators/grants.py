@@ -82,16 +82,13 @@ def account_lists(sets: DataFrame, owner: Column) -> DataFrame:
     return sets.select("resource_id", inorg.alias("inorg_accounts"), external.alias("external_accounts"))
 
 
-def resource_findings(sets: DataFrame, resource: DataFrame, owner: Column | None = None) -> DataFrame:
-    """Attach granted resources to ``resource`` (inner) and split their lists.
-
-    ``owner`` None judges each resource against the account in its own ARN,
-    falling back to ``fallback_owner`` when the ARN has none (set by the caller
-    through :func:`policy_findings_by_holder`).
-    """
+def _attach(sets: DataFrame, resource: DataFrame) -> DataFrame:
     res = resource.select(
         F.col("id").alias("_rid"), F.col("uri").alias("arn"), "service", "provider_type")
-    joined = sets.join(res, sets.resource_id == res._rid, "inner")
+    return sets.join(res, sets.resource_id == res._rid, "inner")
+
+
+def _finding_columns(joined: DataFrame, owner: Column) -> DataFrame:
     inorg, external = policy_lists(F.col("grants"), owner)
     return joined.select(
         "resource_id", "arn", "service", "provider_type",
@@ -99,6 +96,15 @@ def resource_findings(sets: DataFrame, resource: DataFrame, owner: Column | None
     )
 
 
+def resource_findings(sets: DataFrame, resource: DataFrame, owner: Column) -> DataFrame:
+    """Attach granted resources to ``resource`` (inner match on id) and split their lists.
+
+    Grants of ids absent from ``resource`` drop out, as do resources with no
+    grant. ``owner`` is excluded from both lists.
+    """
+    return _finding_columns(_attach(sets, resource), owner)
+
+
 def holder_owner(arn: Column, fallback_owner: str) -> Column:
     """The account holding a resource: its ARN's account, or the report owner when it has none."""
     acct = arn_account(arn)
@@ -106,16 +112,13 @@ def holder_owner(arn: Column, fallback_owner: str) -> Column:
 
 
 def policy_findings_by_holder(sets: DataFrame, resource: DataFrame, fallback_owner: str) -> DataFrame:
-    """As :func:`resource_findings`, each resource judged against the account holding it."""
-    res = resource.select(
-        F.col("id").alias("_rid"), F.col("uri").alias("arn"), "service", "provider_type")
-    joined = sets.join(res, sets.resource_id == res._rid, "inner").withColumn(
-        "_owner", holder_owner(F.col("arn"), fallback_owner))
-    inorg, external = policy_lists(F.col("grants"), F.col("_owner"))
-    return joined.select(
-        "resource_id", "arn", "service", "provider_type",
-        inorg.alias("inorg_accounts"), external.alias("external_accounts"), "is_public",
-    )
+    """As :func:`resource_findings`, each resource judged against the account holding it.
+
+    For a many-account inventory: the owner excluded from a resource's lists is
+    the account in its ARN, or ``fallback_owner`` when the ARN has none (S3).
+    """
+    joined = _attach(sets, resource).withColumn("_owner", holder_owner(F.col("arn"), fallback_owner))
+    return _finding_columns(joined, F.col("_owner"))
 
 
 def granted_resources(grants: DataFrame) -> DataFrame:

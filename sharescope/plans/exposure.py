@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharescope.functions.labels import access_color, access_label, access_rank, list_label, yes_no
@@ -19,7 +19,7 @@ from sharescope.operators.grants import (
 from sharescope.operators.imports import ReportHeader, report_header
 from sharescope.operators.numbering import number_rows
 from sharescope.operators.policies import resource_grants
-from sharescope.schemas import FINDING_COLUMNS, REPORT_COLUMNS
+from sharescope.schemas import REPORT_COLUMNS
 from sharescope.sources.snapshot import Snapshot
 
 POLICY_SOURCE = 0
@@ -114,8 +114,3 @@ def report_display(report: DataFrame) -> DataFrame:
         yes_no(F.col("is_public")).alias("public_label"),
     )
 
-
-__all__ = [
-    "ACL_REPORT_ORDER", "Exposure", "FINDING_COLUMNS", "POLICY_SOURCE", "REPORT_ORDER",
-    "report_display", "sorted_report", "union_all", "with_access",
-]

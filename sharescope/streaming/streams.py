@@ -24,11 +24,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharescope.functions.identifiers import arn_account
 from sharescope.functions.labels import organization_label
 from sharescope.operators.acls import ACL_SOURCES, acl_entries
-from sharescope.operators.grants import acl_lists, grant_sets, mark_members, member_ids, resource_findings
-from sharescope.operators.imports import ReportHeader, caller_arn, report_header
-from sharescope.functions.identifiers import arn_account
+from sharescope.operators.grants import acl_lists, grant_sets, member_ids, resource_findings
+from sharescope.operators.imports import caller_arn
 from sharescope.operators.policies import normalize_policies, resource_grants
 from sharescope.plans.exposure import ACL_REPORT_ORDER, union_all, with_access
 from sharescope.schemas import INVENTORY_SCHEMAS
@@ -166,8 +166,3 @@ def latest_import_view(spark: SparkSession, state_dir: str) -> DataFrame:
         organization_label(F.col("best.organization")).alias("organization"),
     )
 
-
-__all__ = [
-    "ReportHeader", "acl_stream_findings", "latest_import_view", "mark_members", "policy_stream_findings",
-    "report_header", "run_acl_stream", "run_import_stream", "run_policy_stream", "stream_table",
-]
