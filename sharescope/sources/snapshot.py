@@ -93,6 +93,36 @@ def open_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> Snaps
     return Snapshot(spark, path.rstrip("/"), fmt)
 
 
+def conform(name: str, df: DataFrame) -> DataFrame:
+    """``df`` with exactly the declared columns of table ``name``, by name, in declared types.
+
+    Missing columns become NULL; values that do not fit become NULL
+    (``try_cast``); extra columns are dropped.
+    """
+    present = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for f in INVENTORY_SCHEMAS[name].fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif present[f.name] == f.dataType:
+            cols.append(F.col(f"`{f.name}`"))
+        else:
+            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def snapshot_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Snapshot:
+    """A snapshot over DataFrames read elsewhere (JDBC, a table catalog, a stream's output).
+
+    Every one of the nine tables must be given; each is conformed to its
+    declared schema.
+    """
+    missing = [n for n in TABLE_NAMES if n not in frames]
+    if missing:
+        raise ValueError(f"missing tables: {', '.join(missing)}")
+    return Snapshot(spark, "frames", "parquet", {n: conform(n, frames[n]) for n in TABLE_NAMES})
+
+
 def _export_columns(spark: SparkSession, path: str, name: str, fmt: str) -> set[str]:
     """Column names present in an export.
 

@@ -78,3 +78,18 @@ def test_load_fails_on_missing_table(spark, scratch):
     spark.range(1).write.parquet(f"{scratch}/resource.parquet")
     with pytest.raises(FileNotFoundError):
         load_snapshot(spark, scratch)
+
+
+def test_snapshot_from_other_sources(spark, sf001):
+    from sharescope.plans.exposure import Exposure
+    from sharescope.sources.snapshot import snapshot_from_frames
+
+    frames = {name: spark.read.parquet(f"{sf001}/{name}.parquet") for name in TABLE_NAMES}
+    # Made up for the test: a source that returns ids as text and an extra column.
+    frames["resource"] = frames["resource"].withColumn("id", F.col("id").cast("string")).withColumn("x", F.lit(1))
+    snap = snapshot_from_frames(spark, frames)
+    assert snap.resource.columns == ["id", "uri", "service", "provider_type", "region", "provider_account_id"]
+    got = Exposure.of(snap).policy_exposure().count()
+    assert got == jobs.policy_exposure(spark, sf001).count()
+    with pytest.raises(ValueError):
+        snapshot_from_frames(spark, {"resource": frames["resource"]})
