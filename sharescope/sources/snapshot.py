@@ -18,6 +18,10 @@ from sharescope.schemas import INVENTORY_SCHEMAS, TABLE_NAMES
 
 FORMATS = ("parquet", "json")
 
+# Curated copies of the attribute table are partitioned by attribute name, so
+# the policy filter (attr_name = 'Policy') prunes every other folder unread.
+CURATED_PARTITIONING = {"resource_attribute": ("attr_name",)}
+
 
 def _candidates(path: str, name: str, fmt: str) -> list[str]:
     ext = "parquet" if fmt == "parquet" else "json"
@@ -202,7 +206,10 @@ def load_snapshot(
     snapshot = Snapshot(spark, path, fmt, curated)
     if curated_path:
         for name, df in curated.items():
-            df.write.mode("errorifexists").parquet(f"{curated_path.rstrip('/')}/{name}.parquet")
+            writer = df.write.mode("errorifexists")
+            if name in CURATED_PARTITIONING:
+                writer = writer.partitionBy(*CURATED_PARTITIONING[name])
+            writer.parquet(f"{curated_path.rstrip('/')}/{name}.parquet")
         snapshot = open_snapshot(spark, curated_path, "parquet")
     if register:
         for name in TABLE_NAMES:

@@ -93,3 +93,17 @@ def test_snapshot_from_other_sources(spark, sf001):
     assert got == jobs.policy_exposure(spark, sf001).count()
     with pytest.raises(ValueError):
         snapshot_from_frames(spark, {"resource": frames["resource"]})
+
+
+def test_curated_copy_prunes_attribute_partitions(spark, sf001, scratch):
+    import contextlib
+    import io
+
+    snapshot, _ = load_snapshot(spark, sf001, curated_path=f"{scratch}/curated", register=False)
+    df = jobs.policy_exposure(spark, f"{scratch}/curated")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    assert "PartitionFilters: [isnotnull(attr_name" in out.getvalue()
+    assert df.count() == jobs.policy_exposure(spark, sf001).count()
+    assert snapshot.resource_attribute.count() == spark.read.parquet(f"{sf001}/resource_attribute.parquet").count()
