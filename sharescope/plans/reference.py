@@ -342,6 +342,20 @@ def snapshot_quality_sql() -> str:
     return " UNION ALL ".join(parts)
 
 
+def _label_sql(col: str) -> str:
+    return (f"CASE WHEN len({col}) = 0 THEN '<NONE>' "
+            f"WHEN len({col}) <= 8 THEN array_to_string({col}, ', ') || ' (' || len({col}) || ')' "
+            f"ELSE array_to_string({col}[1:8], ', ') || '...(+' || (len({col}) - 8) || ')' END")
+
+
+def snapshot_load_sql() -> str:
+    from sharescope.schemas import TABLE_NAMES
+
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows, []::VARCHAR[] AS missing_columns, "
+        f"CAST(0 AS BIGINT) AS bad_values FROM {t}" for t in TABLE_NAMES)
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL keyed by analysis name."""
     out = {
@@ -372,6 +386,23 @@ def all_reference_sql() -> dict[str, str]:
     out["policy_exposure_stream"] = out["policy_exposure"]
     out["acl_exposure_stream"] = out["acl_exposure"]
     out["latest_import_stream"] = LATEST_IMPORT_SQL
+    rows = report_rows_sql()
+    out["access_level"] = f"SELECT arn, service, provider_type, inorg_accounts, external_accounts, is_public, " \
+        f"CAST(source AS INTEGER) AS source, access_rank, access FROM ({rows})"
+    out["findings_union"] = f"SELECT arn, service, provider_type, inorg_accounts, external_accounts, is_public, " \
+        f"CAST(source AS INTEGER) AS source FROM ({rows})"
+    out["report_sorted"] = out["exposure_report"]
+    out["report_row_number"] = f"SELECT position AS row_no, arn, source, access_rank FROM ({exposure_report_sql()})"
+    out["account_list_labels"] = (
+        f"SELECT CAST(source AS INTEGER) AS source, arn, {_label_sql('inorg_accounts')} AS inorg_label, "
+        f"{_label_sql('external_accounts')} AS external_label, "
+        f"CASE WHEN is_public THEN 'yes' ELSE 'no' END AS public_label FROM ({rows})")
+    out["resource_attach"] = out["policy_exposure"]
+    out["acl_rollup"] = acl_exposure_sql().replace(f"SELECT *, {ACCESS_LABEL_SQL} AS access FROM", "SELECT * FROM", 1)
+    out["latest_import"] = (
+        f"SELECT * FROM ({operator_sql('import_accounts')}) "
+        "ORDER BY end_date DESC, organization ASC NULLS LAST, caller_arn ASC NULLS LAST LIMIT 1")
+    out["snapshot_load"] = snapshot_load_sql()
     out["access_edges"] = access_edges_sql()
     out["account_trust_matrix"] = account_trust_matrix_sql()
     out["snapshot_quality"] = snapshot_quality_sql()
