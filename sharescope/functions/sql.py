@@ -13,8 +13,12 @@
   ``Principal.AWS`` entry of an allowing statement, read as the findings read
   it (``Principal: "*"``, a single value, a bare account id).
 
+* ``allowed_account_list(statement_json)``: the same accounts as an array, for
+  ``explode`` over large tables.
+
 All return NULL (or no rows) for NULL input. Table functions are called through
-``LATERAL`` in a ``FROM`` clause.
+``LATERAL`` in a ``FROM`` clause; on large tables prefer the array form, which
+Spark inlines where the rows are instead of joining on the argument.
 """
 
 from __future__ import annotations
@@ -90,11 +94,34 @@ _TABLE = {
                WHERE try_variant_get(try_parse_json(stmt), '$.Effect', 'string') = 'Allow'""",
 }
 
-FUNCTION_NAMES = tuple(_SCALAR) + tuple(_TABLE)
+# Array-returning forms of the table functions. A scalar SQL function is
+# inlined into the calling query, so ``explode(f(col))`` runs where the rows
+# are; a table function called through LATERAL is planned as a join against the
+# distinct argument values, which shuffles every distinct argument.
+_LIST = {
+    "allowed_account_list": """
+        CREATE OR REPLACE TEMPORARY FUNCTION allowed_account_list(stmt STRING) RETURNS ARRAY<STRING>
+        RETURN CASE WHEN try_variant_get(try_parse_json(stmt), '$.Effect', 'string') = 'Allow' THEN
+          transform(
+            CASE WHEN try_variant_get(try_parse_json(stmt), '$.Principal.AWS') IS NOT NULL
+                 THEN transform(
+                        coalesce(
+                          try_cast(try_variant_get(try_parse_json(stmt), '$.Principal.AWS') AS array<variant>),
+                          array(try_variant_get(try_parse_json(stmt), '$.Principal.AWS'))),
+                        e -> try_variant_get(e, '$', 'string'))
+                 WHEN try_variant_get(try_parse_json(stmt), '$.Principal', 'string') = '*' THEN array('*')
+                 ELSE CAST(array() AS array<string>) END,
+            p -> CASE WHEN p = '*' THEN '*'
+                      WHEN p RLIKE '^[0-9]+$' THEN p
+                      ELSE split_part(p, ':', 5) END)
+        ELSE CAST(array() AS array<string>) END""",
+}
+
+FUNCTION_NAMES = tuple(_SCALAR) + tuple(_TABLE) + tuple(_LIST)
 
 
 def register(spark: SparkSession) -> tuple[str, ...]:
     """Create the temporary SQL functions in ``spark``; returns their names."""
-    for ddl in list(_SCALAR.values()) + list(_TABLE.values()):
+    for ddl in list(_SCALAR.values()) + list(_TABLE.values()) + list(_LIST.values()):
         spark.sql(ddl)
     return FUNCTION_NAMES

@@ -477,17 +477,21 @@ def sql_functions(spark: SparkSession, path: str) -> DataFrame:
         FROM aws_rds_dbsnapshot
         LATERAL VIEW explode(try_cast(try_parse_json(restore) AS array<variant>)) x AS e
         UNION ALL
-        SELECT 'allowed_account_ids', CAST(s.resource_id AS STRING), s.stmt, a.account_id
+        SELECT 'allowed_account_list', CAST(resource_id AS STRING), stmt, account_id
         FROM (
-          SELECT resource_id, to_json(st) AS stmt
-          FROM resource_attribute
+          SELECT resource_id, stmt, allowed_account_list(stmt) AS accounts
+          FROM (
+            SELECT resource_id, to_json(st) AS stmt
+            FROM resource_attribute
           LATERAL VIEW explode(coalesce(
               try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement') AS array<variant>),
               CASE WHEN try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement')
                                  AS map<string, variant>) IS NOT NULL
                    THEN array(try_variant_get(try_parse_json(attr_value), '$.Statement')) END)) x AS st
-          WHERE type = 'Metadata' AND attr_name = 'Policy'
-        ) s, LATERAL allowed_account_ids(s.stmt) a
+            WHERE type = 'Metadata' AND attr_name = 'Policy'
+          )
+        ) s
+        LATERAL VIEW explode(accounts) y AS account_id
     """)
 
 

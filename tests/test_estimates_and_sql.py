@@ -51,7 +51,7 @@ def test_list_size_quantiles_within_one_percent_of_rank(spark, data_root, scale)
 
 def test_sql_functions_agree_with_column_rules(spark, sf001):
     out = jobs.sql_functions(spark, sf001)
-    principals = out.where("function = 'allowed_account_ids'").groupBy("subject").agg(
+    principals = out.where("function = 'allowed_account_list'").groupBy("subject").agg(
         F.sort_array(F.collect_set("account_id")).alias("a"))
     snap = jobs.open_snapshot(spark, sf001)
     stmts = policies.statement_rows(policies.policy_rows(snap.resource_attribute), "attr_value", ["resource_id"])
@@ -67,6 +67,10 @@ def test_sql_functions_agree_with_column_rules(spark, sf001):
                snapshot_account_id('{"Group": "all", "UserId": "5"}') d, snapshot_account_id('{"UserId": "5"}') e
     """).first()
     assert tuple(row) == ("12", "*", "*", "*", "5")
+    stmt = '{"Effect": "Allow", "Principal": {"AWS": ["arn:aws:iam::7:root", "123", "*"]}}'
+    table = sorted(r.account_id for r in spark.sql(f"SELECT * FROM allowed_account_ids('{stmt}')").collect())
+    listed = sorted(spark.sql(f"SELECT allowed_account_list('{stmt}') a").first().a)
+    assert table == listed == ["*", "123", "7"]
     accounts = [r.account_id for r in spark.sql(
         """SELECT * FROM condition_allowed_accounts('{"StringEquals": {"aws:SourceArn": "arn:aws:s3:::b"}}')""").collect()]
     assert accounts == [""]
