@@ -37,18 +37,28 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/sharescope/{kind}/{uuid.uuid4().hex}"
 
 
+# Inputs read in fewer splits than this are candidates for spreading; larger
+# ones already run in parallel, and spreading them would shuffle real volume.
+SPREAD_BELOW_SPLITS = 64
+# Spreading never asks for more tasks than this.
+SPREAD_MAX_TASKS = 256
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's cores).
+    """Spread a frame that arrives in very few splits over the cluster's cores.
 
-    A large table arrives in many file splits and is left as it is. A table
-    that arrives in fewer splits than there are cores (one file with one row
+    A large table arrives in many file splits and is returned as it is. A
+    small table that arrives in a handful of splits (one file with one row
     group, say) would otherwise run every expensive per-row step in a handful
-    of tasks; it is redistributed round-robin first. Streaming frames are
+    of tasks; it is redistributed round-robin first. The shuffle this adds is
+    bounded by ``SPREAD_BELOW_SPLITS`` splits of input. Streaming frames are
     returned unchanged.
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = min(min_partitions or cores, SPREAD_MAX_TASKS)
+    splits = df.rdd.getNumPartitions()
+    if splits < min(target, SPREAD_BELOW_SPLITS):
         return df.repartition(target)
     return df
