@@ -153,6 +153,7 @@ def latest_import_per_provider(spark: SparkSession, path: str) -> DataFrame:
 # --- policy path, statement by statement -----------------------------------
 
 def policy_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct policy texts per resource, numbered from 1 in bytewise order."""
     return policies.policy_documents(_attrs(spark, path))
 
 
@@ -165,60 +166,74 @@ def policy_normalize(spark: SparkSession, path: str, quarantine_path: str | None
 
 
 def policy_statements(spark: SparkSession, path: str) -> DataFrame:
+    """One row per statement of every readable policy, principals normalised."""
     return policies.policy_statements(_attrs(spark, path))
 
 
 def allow_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Statements whose effect is exactly Allow, the only ones that grant anything."""
     return policies.allow_statements(_attrs(spark, path))
 
 
 def statement_principals(spark: SparkSession, path: str) -> DataFrame:
+    """The account each AWS principal of an allowing statement stands for."""
     return policies.statement_principals(_attrs(spark, path))
 
 
 def condition_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Condition entries of allowing statements that can narrow access to named accounts."""
     return policies.condition_keys(_attrs(spark, path))
 
 
 def condition_union(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct account-naming condition values per statement, across both operators."""
     return policies.condition_union(_attrs(spark, path))
 
 
 def identifier_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Every distinct account-naming condition value with the account it names."""
     return policies.identifier_accounts(_attrs(spark, path))
 
 
 def condition_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts each allowing statement's conditions narrow it to, or '*'."""
     return policies.condition_accounts(_attrs(spark, path))
 
 
 def effective_grants(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts each allowing statement grants once principals and conditions combine."""
     return policies.effective_grants(_attrs(spark, path))
 
 
 def distinct_grants(spark: SparkSession, path: str) -> DataFrame:
+    """Each resource's distinct granted accounts over all its policies."""
     return policies.distinct_grants(_attrs(spark, path))
 
 
 def granted_resources(spark: SparkSession, path: str) -> DataFrame:
+    """Resource ids that grant access to at least one account."""
     return grants.granted_resources(policies.resource_grants(_attrs(spark, path)))
 
 
 def public_flag(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each granted resource is open to anyone."""
     return grants.public_flag(policies.resource_grants(_attrs(spark, path)))
 
 
 def inorg_grants(spark: SparkSession, path: str) -> DataFrame:
+    """Grants to member accounts other than the owner."""
     ex = _exposure(spark, path)
     return grants.inorg_grants(policies.resource_grants(ex.snapshot.resource_attribute), ex.members, ex.owner)
 
 
 def external_grants(spark: SparkSession, path: str) -> DataFrame:
+    """Grants to accounts outside the organisation, unresolved ones included."""
     ex = _exposure(spark, path)
     return grants.external_grants(policies.resource_grants(ex.snapshot.resource_attribute), ex.members, ex.owner)
 
 
 def account_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Each granted resource with its sorted in-org and external lists."""
     ex = _exposure(spark, path)
     return grants.account_lists(ex.policy_grant_sets(), F.lit(ex.owner))
 
@@ -379,50 +394,61 @@ def inventory_orphans(spark: SparkSession, path: str) -> DataFrame:
 # --- report analytics ---------------------------------------------------------
 
 def exposure_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Findings and distinct named accounts per service, type and access level."""
     return analytics.exposure_summary(exposure_report(spark, path))
 
 
 def external_account_reach(spark: SparkSession, path: str) -> DataFrame:
+    """Per outside account: how many findings list it, by path, and which services."""
     ex = _exposure(spark, path)
     return analytics.external_account_reach(ex.exposure_report(), ex.owner)
 
 
 def top_external_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """The twenty outside accounts listed by the most findings."""
     ex = _exposure(spark, path)
     return analytics.top_external_accounts(analytics.external_account_reach(ex.exposure_report(), ex.owner))
 
 
 def inorg_account_reach(spark: SparkSession, path: str) -> DataFrame:
+    """Per member account: how many findings list it, with its name and status."""
     ex = _exposure(spark, path)
     return analytics.inorg_account_reach(ex.exposure_report(), ex.snapshot.organizations)
 
 
 def wide_findings(spark: SparkSession, path: str) -> DataFrame:
+    """Findings listing more than eight accounts, whose display is cut short."""
     return analytics.wide_findings(exposure_report(spark, path))
 
 
 def unresolved_grants(spark: SparkSession, path: str) -> DataFrame:
+    """Findings naming an account that could not be resolved."""
     return analytics.unresolved_grants(exposure_report(spark, path))
 
 
 def public_resources(spark: SparkSession, path: str) -> DataFrame:
+    """Findings open to anyone, with what else they are shared with."""
     return analytics.public_resources(exposure_report(spark, path))
 
 
 def exposure_by_member_account(spark: SparkSession, path: str) -> DataFrame:
+    """Findings per holding account (from the ARN) and access level."""
     return analytics.exposure_by_member_account(exposure_report(spark, path))
 
 
 def approx_external_accounts_by_service(spark: SparkSession, path: str) -> DataFrame:
+    """Per service: findings, and an estimate of distinct outside accounts."""
     ex = _exposure(spark, path)
     return analytics.approx_external_accounts_by_service(ex.report_rows(), ex.owner)
 
 
 def approx_list_size_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Per access level: approximate quantiles of accounts per finding."""
     return analytics.approx_list_size_quantiles(_exposure(spark, path).report_rows())
 
 
 def access_edges(spark: SparkSession, path: str) -> DataFrame:
+    """Every resource-to-account access edge of the report, classified."""
     ex = _exposure(spark, path)
     policy = grants.mark_members(policies.distinct_grants(ex.snapshot.resource_attribute), ex.members)
     acl = acls.acl_membership(_entries(ex.snapshot, ACL_REPORT_ORDER), ex.members, ex.owner)
@@ -431,6 +457,7 @@ def access_edges(spark: SparkSession, path: str) -> DataFrame:
 
 
 def account_trust_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Resources per holding account, granted account and edge class."""
     return analytics.account_trust_matrix(access_edges(spark, path))
 
 
