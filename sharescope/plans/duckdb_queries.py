@@ -356,8 +356,8 @@ def snapshot_load_sql() -> str:
         f"CAST(0 AS BIGINT) AS bad_values FROM {t}" for t in TABLE_NAMES)
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Reference SQL keyed by analysis name."""
+def all_duckdb_queries() -> dict[str, str]:
+    """DuckDB SQL keyed by analysis name."""
     out = {
         "policy_exposure": policy_findings_sql(),
         "ec2_snapshot_exposure": acl_findings_sql("snapshot"),
