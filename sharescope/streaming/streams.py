@@ -10,8 +10,9 @@ view over that folder:
 * policies: grants are de-duplicated and appended to ``grants/``; unreadable
   policies are appended to ``quarantine/`` as they arrive;
 * imports: a stateful aggregation keeps the latest finished import; each
-  trigger writes the current row under ``latest/batch=<id>``, replacing a
-  replayed batch rather than adding to it.
+  trigger writes the current row under ``latest/batch=<id>/attempt=<uuid>``;
+  a batch replayed after a restart writes the same row again in a new attempt
+  folder, and the view reads the newest batch.
 
 Restarting with the same ``state_dir`` resumes from the checkpoints without
 loss or double counting. Runs use ``availableNow`` triggers: they process what
@@ -20,6 +21,8 @@ has arrived, in as many micro-batches as ``max_files_per_trigger`` asks, then st
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,7 +147,10 @@ def run_import_stream(
     )).alias("best"))
 
     def write_current(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/latest/batch={batch_id}")
+        # Write-once: a batch replayed after a restart lands in a new attempt
+        # folder with the same content; nothing earlier is replaced.
+        batch.write.mode("errorifexists").parquet(
+            f"{state_dir}/latest/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     query = (
         best.writeStream.outputMode("complete")
@@ -159,7 +165,8 @@ def run_import_stream(
 def latest_import_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """imported, account, organization of the latest finished import seen so far."""
     latest = spark.read.parquet(f"{state_dir}/latest")
-    top = latest.where(F.col("best").isNotNull()).orderBy(F.col("batch").desc()).limit(1)
+    top = latest.where(F.col("best").isNotNull()).orderBy(
+        F.col("batch").desc(), F.col("attempt").desc()).limit(1)
     return top.select(
         F.col("best.end_date").alias("imported"),
         arn_account(F.col("best.caller_arn")).alias("account"),
