@@ -165,10 +165,6 @@ def narrowing_entries_of(cond: Column) -> Column:
     return F.concat(*parts)
 
 
-def narrowing_entries(stmt: Column) -> Column:
-    return narrowing_entries_of(condition_node(stmt))
-
-
 def named_accounts(entries: Column) -> Column:
     """Distinct accounts named by the values of narrowing entries (may be empty)."""
     values = F.flatten(F.transform(entries, lambda e: e["values"]))
