@@ -107,3 +107,47 @@ def test_curated_copy_prunes_attribute_partitions(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(attr_name" in out.getvalue()
     assert df.count() == jobs.policy_exposure(spark, sf001).count()
     assert snapshot.resource_attribute.count() == spark.read.parquet(f"{sf001}/resource_attribute.parquet").count()
+
+
+def test_csv_round_trip_with_awkward_text(spark, scratch):
+    from sharescope.plans.exposure import Exposure
+    from tests.builders import allow, build_snapshot, policy, policy_rows, resources, root
+
+    # Made up for the test: an ARN holding a comma, a quote and leading and trailing spaces.
+    arn = ' arn:aws:sqs:us-east-1:100:odd,"name" '
+    snap = build_snapshot(
+        spark,
+        resource=resources((1, arn, "sqs", "Queue")),
+        resource_attribute=policy_rows((1, policy(allow({"AWS": [root("900"), root("901")]})))),
+    )
+    report = Exposure.of(snap).exposure_report()
+    run.write_report_csv(report, f"{scratch}/csv")
+    back = spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/csv").collect()
+    assert [(r.ARN, r["External Accounts"], r["Is Public"], r["Access Allows"]) for r in back] == [
+        (arn, "900, 901", "false", "External Accounts")]
+
+
+def test_json_lines_with_nested_policy_objects(spark, sf001, scratch):
+    from sharescope.plans.exposure import Exposure
+
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "resource_attribute":
+            # Policies exported as nested JSON objects rather than as strings.
+            df = df.withColumn("attr_value", F.when(
+                F.try_parse_json("attr_value").isNotNull(), F.parse_json("attr_value")
+            ).otherwise(F.lit(None).cast("variant")))
+        df.write.json(f"{scratch}/{name}")
+    snapshot, _ = load_snapshot(spark, scratch, fmt="json")
+    got = Exposure.of(snapshot).policy_exposure().select("resource_id", "inorg_accounts", "external_accounts")
+    want = jobs.policy_exposure(spark, sf001).select("resource_id", "inorg_accounts", "external_accounts")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_metadata_labels_in_a_zone(spark, sf001):
+    meta = jobs.report_metadata(spark, sf001).first()
+    labels = jobs.metadata_labels(spark, sf001, zone="America/Los_Angeles").first()
+    assert (labels.account, labels.organization) == (meta.account, meta.organization)
+    assert labels.imported_text[-3:] in ("PDT", "PST")
+    assert labels.imported_text[:3] in ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
