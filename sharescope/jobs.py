@@ -20,7 +20,7 @@ from sharescope.operators import acls, grants, imports, policies
 from sharescope.operators.numbering import number_rows
 from sharescope.operators.scope import scope_filter as keep_in_scope
 from sharescope.plans import analytics, run
-from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all
+from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all, with_access
 from sharescope.plans.exposure import report_display as display_rows
 from sharescope.runtime import new_run_dir
 from sharescope.sources import quality
@@ -461,6 +461,39 @@ def account_trust_matrix(spark: SparkSession, path: str) -> DataFrame:
     return analytics.account_trust_matrix(access_edges(spark, path))
 
 
+def exposure_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Findings per region of the ARN and access level."""
+    return analytics.exposure_by_region(exposure_report(spark, path))
+
+
+def _acl_findings_with_source(ex: Exposure) -> DataFrame:
+    parts = [ex.acl_exposure_of(n).withColumn("source", F.lit(n)) for n in ACL_REPORT_ORDER]
+    return union_all(parts).select("source", "arn", "is_public", "inorg_accounts", "external_accounts")
+
+
+def _item_details(ex: Exposure) -> DataFrame:
+    return analytics.item_details({n: ex.snapshot.table(acls.ACL_SOURCES[n].table) for n in ACL_REPORT_ORDER})
+
+
+def _acl_with_access(ex: Exposure) -> DataFrame:
+    return with_access(_acl_findings_with_source(ex))
+
+
+def public_item_age(spark: SparkSession, path: str) -> DataFrame:
+    """Publicly shared images and snapshots, with their age in days when the import ended."""
+    ex = _exposure(spark, path)
+    latest = imports.latest_import(ex.snapshot.import_job, ex.snapshot.provider_account)
+    end_micros = latest.select(F.unix_micros("end_date").alias("t")).first().t
+    imported = F.timestamp_micros(F.lit(end_micros))
+    return analytics.public_item_age(_acl_with_access(ex), _item_details(ex), imported)
+
+
+def exposed_storage(spark: SparkSession, path: str) -> DataFrame:
+    """Per access level: how many snapshot items are shared and how many GiB they hold."""
+    ex = _exposure(spark, path)
+    return analytics.exposed_storage(_acl_with_access(ex), _item_details(ex))
+
+
 # --- runs and outputs -----------------------------------------------------------
 
 def checkup_full_run(spark: SparkSession, path: str) -> DataFrame:

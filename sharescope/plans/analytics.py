@@ -165,3 +165,58 @@ def account_trust_matrix(edges: DataFrame) -> DataFrame:
     return edges.groupBy(
         F.split_part(F.col("arn"), F.lit(":"), F.lit(5)).alias("holder"), "account_id", "class"
     ).agg(F.count(F.lit(1)).alias("resources"))
+
+
+def exposure_by_region(report: DataFrame) -> DataFrame:
+    """Findings per region (the ARN's fourth field, ``''`` for global services) and access level."""
+    return report.groupBy(
+        F.split_part(F.col("arn"), F.lit(":"), F.lit(4)).alias("region"), "access"
+    ).agg(F.count(F.lit(1)).alias("findings"))
+
+
+def item_details(snapshot_tables: dict[str, DataFrame]) -> DataFrame:
+    """source, uri, created, size_gib of every sharing-list item (one row per uri and source).
+
+    Items listed on several rows take their earliest creation time and largest
+    size. Images carry no size.
+    """
+    columns = {
+        "image": ("creationdate", None),
+        "snapshot": ("starttime", "volumesize"),
+        "dbsnapshot": ("snapshotcreatetime", "allocatedstorage"),
+        "dbclustersnapshot": ("snapshotcreatetime", "allocatedstorage"),
+    }
+    parts = []
+    for name, (created, size) in columns.items():
+        df = snapshot_tables[name]
+        parts.append(df.select(
+            F.lit(name).alias("source"), "uri", F.col(created).alias("created"),
+            (F.col(size) if size else F.lit(None)).cast("long").alias("size_gib"),
+        ))
+    items = parts[0]
+    for p in parts[1:]:
+        items = items.unionByName(p)
+    return items.groupBy("source", "uri").agg(
+        F.min("created").alias("created"), F.max("size_gib").alias("size_gib"))
+
+
+def public_item_age(acl_findings: DataFrame, items: DataFrame, imported) -> DataFrame:
+    """Publicly shared images and snapshots with their creation time and age in days at import."""
+    public = acl_findings.where(F.col("access") == F.lit("Public")).select("source", "arn")
+    joined = public.join(items, (public.source == items.source) & (public.arn == items.uri), "left")
+    return joined.select(
+        public.source, "arn", "created",
+        F.floor((F.unix_seconds(imported) - F.unix_seconds(F.col("created"))) / F.lit(86400)).cast("long")
+        .alias("age_days"),
+    )
+
+
+def exposed_storage(acl_findings: DataFrame, items: DataFrame) -> DataFrame:
+    """Per access level: shared snapshot items, and their total and largest size in GiB."""
+    joined = acl_findings.join(items, (acl_findings.source == items.source) & (acl_findings.arn == items.uri), "left")
+    sized = joined.where(acl_findings.source != F.lit("image"))
+    return sized.groupBy("access").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.coalesce(F.sum("size_gib"), F.lit(0)).cast("long").alias("total_gib"),
+        F.max("size_gib").cast("long").alias("largest_gib"),
+    )

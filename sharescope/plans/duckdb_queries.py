@@ -78,6 +78,17 @@ SELECT source, arn, service, provider_type, external_accounts FROM report WHERE
 EXPOSURE_BY_MEMBER_ACCOUNT_SQL = """
 SELECT split_part(arn, ':', 5) AS account_id, access, count(*) AS findings FROM report GROUP BY ALL"""
 
+EXPOSURE_BY_REGION_SQL = """
+SELECT split_part(arn, ':', 4) AS region, access, count(*) AS findings FROM report GROUP BY ALL"""
+
+ITEMS_SQL = """
+SELECT source, uri, min(created) AS created, max(size_gib) AS size_gib FROM (
+  SELECT 'image' AS source, uri, creationdate AS created, CAST(NULL AS BIGINT) AS size_gib FROM aws_ec2_image
+  UNION ALL SELECT 'snapshot', uri, starttime, volumesize FROM aws_ec2_snapshot
+  UNION ALL SELECT 'dbsnapshot', uri, snapshotcreatetime, allocatedstorage FROM aws_rds_dbsnapshot
+  UNION ALL SELECT 'dbclustersnapshot', uri, snapshotcreatetime, allocatedstorage FROM aws_rds_dbclustersnapshot
+) GROUP BY source, uri"""
+
 REPORT_QUERIES = {
     "exposure_summary": EXPOSURE_SUMMARY_SQL,
     "external_account_reach": EXTERNAL_ACCOUNT_REACH_SQL,
@@ -356,6 +367,32 @@ def snapshot_load_sql() -> str:
         f"CAST(0 AS BIGINT) AS bad_values FROM {t}" for t in TABLE_NAMES)
 
 
+def acl_findings_by_source_sql() -> str:
+    parts = [f"SELECT '{n}' AS source, * FROM ({acl_findings_sql(n)})" for n in ACL_REPORT_ORDER]
+    return f"SELECT *, {ACCESS_LABEL_SQL} AS access FROM ({' UNION ALL '.join(parts)})"
+
+
+def public_item_age_sql() -> str:
+    return (
+        f"WITH latest AS ({load('sharescope.plans', 'report_owner.sql')}), items AS ({ITEMS_SQL}), "
+        f"acl AS ({acl_findings_by_source_sql()}) "
+        "SELECT a.source, a.arn, i.created, "
+        "CAST(floor((epoch(l.end_date) - epoch(i.created)) / 86400) AS BIGINT) AS age_days "
+        "FROM acl a LEFT JOIN items i ON i.source = a.source AND i.uri = a.arn CROSS JOIN latest l "
+        "WHERE a.access = 'Public'"
+    )
+
+
+def exposed_storage_sql() -> str:
+    return (
+        f"WITH items AS ({ITEMS_SQL}), acl AS ({acl_findings_by_source_sql()}) "
+        "SELECT a.access, count(*) AS items, CAST(coalesce(sum(i.size_gib), 0) AS BIGINT) AS total_gib, "
+        "CAST(max(i.size_gib) AS BIGINT) AS largest_gib "
+        "FROM acl a LEFT JOIN items i ON i.source = a.source AND i.uri = a.arn "
+        "WHERE a.source <> 'image' GROUP BY a.access"
+    )
+
+
 def all_duckdb_queries() -> dict[str, str]:
     """DuckDB SQL keyed by analysis name."""
     out = {
@@ -403,6 +440,9 @@ def all_duckdb_queries() -> dict[str, str]:
         f"SELECT * FROM ({operator_sql('import_accounts')}) "
         "ORDER BY end_date DESC, organization ASC NULLS LAST, caller_arn ASC NULLS LAST LIMIT 1")
     out["snapshot_load"] = snapshot_load_sql()
+    out["exposure_by_region"] = over_report(EXPOSURE_BY_REGION_SQL)
+    out["public_item_age"] = public_item_age_sql()
+    out["exposed_storage"] = exposed_storage_sql()
     out["access_edges"] = access_edges_sql()
     out["account_trust_matrix"] = account_trust_matrix_sql()
     out["snapshot_quality"] = snapshot_quality_sql()
