@@ -53,18 +53,20 @@ def _normalized_statement(stmt):
     principal = F.try_variant_get(stmt, "$.Principal", "variant")
     principal_fields = principal.try_cast("map<string,variant>")
     aws_entries = F.to_variant_object(pj.aws_principals(stmt))
+    # The AWS branch comes first: only a principal without AWS entries is read
+    # as text to test for the bare "*".
     new_principal = (
         F.when(
-            F.try_variant_get(stmt, "$.Principal", "string") == F.lit("*"),
-            F.parse_json(F.lit('{"AWS":["*"]}')),
-        )
-        .when(
             aws.isNotNull(),
             F.to_variant_object(F.map_concat(
                 F.map_filter(principal_fields, lambda k, v: k != F.lit("AWS")),
                 F.create_map(F.lit("AWS"), aws_entries),
             )),
         )
+        .when(
+            F.try_variant_get(stmt, "$.Principal", "string") == F.lit("*"),
+            F.parse_json(F.lit('{"AWS":["*"]}')),
+        )
     )
     rewritten = F.to_variant_object(F.map_concat(
         F.map_filter(fields, lambda k, v: k != F.lit("Principal")),
