@@ -395,25 +395,25 @@ def inventory_orphans(spark: SparkSession, path: str) -> DataFrame:
 
 def exposure_summary(spark: SparkSession, path: str) -> DataFrame:
     """Findings and distinct named accounts per service, type and access level."""
-    return analytics.exposure_summary(exposure_report(spark, path))
+    return analytics.exposure_summary(_exposure(spark, path).report_rows())
 
 
 def external_account_reach(spark: SparkSession, path: str) -> DataFrame:
     """Per outside account: how many findings list it, by path, and which services."""
     ex = _exposure(spark, path)
-    return analytics.external_account_reach(ex.exposure_report(), ex.owner)
+    return analytics.external_account_reach(ex.report_rows(), ex.owner)
 
 
 def top_external_accounts(spark: SparkSession, path: str) -> DataFrame:
     """The twenty outside accounts listed by the most findings."""
     ex = _exposure(spark, path)
-    return analytics.top_external_accounts(analytics.external_account_reach(ex.exposure_report(), ex.owner))
+    return analytics.top_external_accounts(analytics.external_account_reach(ex.report_rows(), ex.owner))
 
 
 def inorg_account_reach(spark: SparkSession, path: str) -> DataFrame:
     """Per member account: how many findings list it, with its name and status."""
     ex = _exposure(spark, path)
-    return analytics.inorg_account_reach(ex.exposure_report(), ex.snapshot.organizations)
+    return analytics.inorg_account_reach(ex.report_rows(), ex.snapshot.organizations)
 
 
 def wide_findings(spark: SparkSession, path: str) -> DataFrame:
@@ -423,17 +423,17 @@ def wide_findings(spark: SparkSession, path: str) -> DataFrame:
 
 def unresolved_grants(spark: SparkSession, path: str) -> DataFrame:
     """Findings naming an account that could not be resolved."""
-    return analytics.unresolved_grants(exposure_report(spark, path))
+    return analytics.unresolved_grants(_exposure(spark, path).report_rows())
 
 
 def public_resources(spark: SparkSession, path: str) -> DataFrame:
     """Findings open to anyone, with what else they are shared with."""
-    return analytics.public_resources(exposure_report(spark, path))
+    return analytics.public_resources(_exposure(spark, path).report_rows())
 
 
 def exposure_by_member_account(spark: SparkSession, path: str) -> DataFrame:
     """Findings per holding account (from the ARN) and access level."""
-    return analytics.exposure_by_member_account(exposure_report(spark, path))
+    return analytics.exposure_by_member_account(_exposure(spark, path).report_rows())
 
 
 def approx_external_accounts_by_service(spark: SparkSession, path: str) -> DataFrame:
@@ -463,7 +463,7 @@ def account_trust_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 def exposure_by_region(spark: SparkSession, path: str) -> DataFrame:
     """Findings per region of the ARN and access level."""
-    return analytics.exposure_by_region(exposure_report(spark, path))
+    return analytics.exposure_by_region(_exposure(spark, path).report_rows())
 
 
 def _acl_findings_with_source(ex: Exposure) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Analyses over the finished report: who can reach what, how widely, and where.
+"""Analyses over the findings: who can reach what, how widely, and where.
 
-Each takes the report (or its parts) and aggregates with Spark's partial
-aggregation; lists are unnested before grouping so no group's accounts are ever
-gathered into one array.
+Each takes the findings with their access labels (numbered only where the
+output carries the report position) and aggregates with Spark's partial
+aggregation; lists are unnested before grouping so no group's accounts are
+ever gathered into one array.
 """
 
 from __future__ import annotations
