@@ -15,21 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide working folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide working folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
     Lineage cuts (``DataFrame.checkpoint``), streaming state and run outputs
     without an explicit destination live below it. The setting is read from the
-    session; it is an error to run such steps without it.
+    session (``spark.checkpoint.dir``, or ``SparkContext.setCheckpointDir``
+    when that was used instead); it is an error to run such steps without one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; name a folder that every executor can reach"
+    )
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
