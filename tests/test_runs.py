@@ -151,3 +151,12 @@ def test_metadata_labels_in_a_zone(spark, sf001):
     assert (labels.account, labels.organization) == (meta.account, meta.organization)
     assert labels.imported_text[-3:] in ("PDT", "PST")
     assert labels.imported_text[:3] in ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+
+
+def test_command_line_full_run(spark, sf001, scratch, capsys):
+    from sharescope.__main__ import main
+
+    main([sf001, f"{scratch}/out"])
+    assert "committed run" in capsys.readouterr().out
+    committed = run.read_committed_report(spark, f"{scratch}/out")
+    assert committed.count() == jobs.checkup_full_run(spark, sf001).count()
