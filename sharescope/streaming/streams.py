@@ -15,8 +15,10 @@ view over that folder:
   folder, and the view reads the newest batch.
 
 Restarting with the same ``state_dir`` resumes from the checkpoints without
-loss or double counting. Runs use ``availableNow`` triggers: they process what
-has arrived, in as many micro-batches as ``max_files_per_trigger`` asks, then stop.
+loss or double counting. By default runs use ``availableNow`` triggers: they
+process what has arrived, in as many micro-batches as
+``max_files_per_trigger`` asks, then stop. With ``processing_time`` they keep
+running on that interval and the running queries are returned.
 """
 
 from __future__ import annotations
@@ -56,35 +58,49 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(_stream_path(spark, path.rstrip("/"), name))
 
 
-def _append(df: DataFrame, state_dir: str, name: str):
-    return (
+def _trigger(writer, processing_time: str | None):
+    """``availableNow`` (process what has arrived, then stop) unless an interval is given."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    return writer.trigger(availableNow=True)
+
+
+def _append(df: DataFrame, state_dir: str, name: str, processing_time: str | None = None):
+    writer = (
         df.writeStream.format("parquet")
         .option("checkpointLocation", f"{state_dir}/checkpoints/{name}")
         .option("path", f"{state_dir}/{name}")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
+    return _trigger(writer, processing_time).start()
 
 
-def _await(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
+def _finish(queries: list, processing_time: str | None) -> list:
+    """Wait for ``availableNow`` runs to end; continuous runs are returned running."""
+    if not processing_time:
+        for q in queries:
+            q.awaitTermination()
+    return queries
 
 
 # --- sharing lists -----------------------------------------------------------
 
 def run_acl_stream(
     spark: SparkSession, stream_path: str, state_dir: str, max_files_per_trigger: int | None = None,
-) -> None:
-    """Process the four item tables that have arrived under ``stream_path``."""
+    processing_time: str | None = None,
+) -> list:
+    """Process the four item tables arriving under ``stream_path``.
+
+    With ``processing_time`` (e.g. ``"1 minute"``) the query keeps running and
+    is returned; otherwise it processes what has arrived and stops.
+    """
     parts = []
     for name in ACL_REPORT_ORDER:
         src = ACL_SOURCES[name]
         items = stream_table(spark, stream_path, src.table, max_files_per_trigger)
         parts.append(acl_entries(items, src))
     grants = union_all(parts).dropDuplicates(["source", "uri", "account_id"])
-    _await([_append(grants, state_dir, "grants")])
+    return _finish([_append(grants, state_dir, "grants", processing_time)], processing_time)
 
 
 def acl_stream_findings(spark: SparkSession, state_dir: str, members: DataFrame, owner: str) -> DataFrame:
@@ -109,12 +125,17 @@ def acl_stream_findings(spark: SparkSession, state_dir: str, members: DataFrame,
 
 def run_policy_stream(
     spark: SparkSession, stream_path: str, state_dir: str, max_files_per_trigger: int | None = None,
-) -> None:
-    """Process the resource attributes that have arrived under ``stream_path``."""
+    processing_time: str | None = None,
+) -> list:
+    """Process the resource attributes arriving under ``stream_path`` (see :func:`run_acl_stream`)."""
     attrs = stream_table(spark, stream_path, "resource_attribute", max_files_per_trigger)
     grants = resource_grants(attrs).dropDuplicates(["resource_id", "account_id"])
     rejects = normalize_policies(attrs).where(~F.col("ok"))
-    _await([_append(grants, state_dir, "grants"), _append(rejects, state_dir, "quarantine")])
+    queries = [
+        _append(grants, state_dir, "grants", processing_time),
+        _append(rejects, state_dir, "quarantine", processing_time),
+    ]
+    return _finish(queries, processing_time)
 
 
 def policy_stream_findings(spark: SparkSession, state_dir: str, snapshot: Snapshot, owner: str) -> DataFrame:
@@ -128,8 +149,8 @@ def policy_stream_findings(spark: SparkSession, state_dir: str, snapshot: Snapsh
 
 def run_import_stream(
     spark: SparkSession, stream_path: str, provider_account: DataFrame, state_dir: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
+    max_files_per_trigger: int | None = None, processing_time: str | None = None,
+) -> list:
     """Track the latest finished import over the import runs that have arrived."""
     jobs = stream_table(spark, stream_path, "import_job", max_files_per_trigger)
     providers = provider_account.select(F.col("id").alias("_pid"), F.col("name").alias("organization"))
@@ -152,14 +173,12 @@ def run_import_stream(
         batch.write.mode("errorifexists").parquet(
             f"{state_dir}/latest/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
-    query = (
+    writer = (
         best.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{state_dir}/checkpoints/latest")
         .foreachBatch(write_current)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return _finish([_trigger(writer, processing_time).start()], processing_time)
 
 
 def latest_import_view(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -73,3 +73,27 @@ def test_import_stream_tracks_latest_import(spark, sf01, scratch):
     got = streams.latest_import_view(spark, state).first()
     want = jobs.report_metadata(spark, sf01).first()
     assert (got.imported, got.account, got.organization) == (want.imported, want.account, want.organization)
+
+
+def test_continuous_acl_stream_picks_up_new_files(spark, sf01, scratch):
+    import time
+
+    src = ACL_SOURCES["dbsnapshot"]
+    first, second, target = _split_into(spark, sf01, src.table, f"{scratch}/in", 31)
+    for other in ACL_SOURCES.values():
+        rows = first if other is src else spark.read.parquet(f"{sf01}/{other.table}.parquet")
+        rows.repartition(1).write.parquet(f"{scratch}/in/{other.table}")
+    state = f"{scratch}/state"
+    queries = streams.run_acl_stream(spark, f"{scratch}/in", state, processing_time="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        second.repartition(1).write.mode("append").parquet(target)
+        time.sleep(2)
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    ex = Exposure.of(open_snapshot(spark, sf01))
+    _same(streams.acl_stream_findings(spark, state, ex.members, ex.owner), jobs.acl_exposure(spark, sf01))
