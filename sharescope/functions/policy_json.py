@@ -87,8 +87,9 @@ def reject_reason(text: Column, doc: Column) -> Column:
 
 
 def effect(stmt: Column) -> Column:
-    """The ``Effect`` text as written."""
-    return F.try_variant_get(stmt, "$.Effect", "string")
+    """The ``Effect`` text as written; NULL when absent or not a JSON string."""
+    node = F.try_variant_get(stmt, "$.Effect", "variant")
+    return F.when(F.schema_of_variant(node) == F.lit("STRING"), as_text(node))
 
 
 def aws_node(stmt: Column) -> Column:

@@ -52,3 +52,9 @@ def test_normalised_text_grants_what_the_raw_text_grants(spark, odd):
     raw = {tuple(r) for r in policies.distinct_grants(attrs).collect()}
     again = {tuple(r) for r in policies.distinct_grants(normalized).collect()}
     assert raw == again
+
+
+def test_effect_is_text_only(spark):
+    texts = ['{"Statement": [{"Effect": 1, "Principal": "*"}, {"Effect": "Deny"}, {"Principal": "*"}]}']
+    rows = policies.policy_statements(_attrs(spark, texts)).orderBy("stmt_pos").collect()
+    assert [r.effect for r in rows] == [None, "Deny", None]
