@@ -5,10 +5,10 @@ Each function takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, host_rules, mixing, site_lines, tokens
+from . import fingerprints, host_rules, mixing, pages, quality, site_lines, tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,20 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that many sources share."""
     return site_lines.without_widespread_lines(_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def fold(parts: int, id_col: str = "doc_id") -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``parts``; null ids are in fold 0."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts, F.lit(0))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from the labels outside fold 1 of 3."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scores = quality.score_quality(_documents(spark, folder), labels, fold(3) != 1)
+    return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
