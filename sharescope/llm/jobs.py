@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, host_rules, mixing, pages, quality, site_lines, tokens
+from . import fingerprints, host_rules, mixing, pages, quality, shingle_join, site_lines, tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +55,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scores = quality.score_quality(_documents(spark, folder), labels, fold(3) != 1)
     return scores.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of texts that share nine tenths of their word triples."""
+    return shingle_join.similar_documents(_documents(spark, folder))
