@@ -5,8 +5,9 @@ by n-grams with its transpose. It is computed only where the sizes of two sets
 allow a link. The n-grams are dealt into blocks of columns by their hash. Sets of
 given sizes can link only if they differ in at most d n-grams, so out of d + 2
 blocks they agree wholly on two. Documents that agree on a block form families,
-and every link lies inside a family. A family's rows are multiplied in parts of
-bounded size, and each part reports only enough links to connect what is linked:
+and every link lies inside a family. Common passages can chain unlike documents
+into a large family; there the documents' rarest n-grams decide who stays
+together. A family's rows are multiplied in parts of bounded size, and each part reports only enough links to connect what is linked:
 a family of n near copies gives about n links, not n squared.
 """
 
@@ -160,6 +161,29 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def _in_parts(families: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``families`` (node, component) with the number of parts that each is multiplied in."""
+    parts = F.greatest(F.ceil(F.count("*") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
+    counts = sizes.join(families, "node").groupBy("component").agg(parts.alias("parts"))
+    return settled(families.join(counts, "component"), "family-parts")
+
+
+def _rare_edges(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect all linked sets, by the n-grams that the fewest sets hold.
+
+    Sets that link share one of the first n - ceil(n * percent / 100) + 1 n-grams of
+    each, in any order common to all. By rising count, those that no other set has
+    come first; they take up places without making an edge.
+    """
+    cells = sets.select("node", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    counts = cells.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
+    shared = cells.join(counts, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("shared"))
+    places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    first = shared.select("node", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), places).cast("int"))).alias("s"))
+    first = first.select(F.col("s.gram").alias("block"), "node")
+    return first.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_hubs, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
     """One row per row of ``docs``: the size of its set of n-grams and its component.
 
@@ -179,9 +203,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edges = blocks.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_hubs, "a long, b long")
     families = settled(components(edges), "families")
 
-    sized = firsts.select(F.col("id").alias("node"), "n_shingles").join(families, "node")
-    parts = F.greatest(F.ceil(F.count("*") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
-    members = settled(families.join(sized.groupBy("component").agg(parts.alias("parts")), "component"), "family-parts")
+    sizes = firsts.select(F.col("id").alias("node"), "n_shingles")
+    members = _in_parts(families, sizes)
 
     def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,6 +212,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     texts = rows.join(members, F.col("id") == F.col("node")).select("text", "node", "component", "parts")
     matrix = texts.mapInArrow(incidence, "node long, component long, parts long, grams array<long>")
+    matrix = settled(matrix, "incidence")
+    large = matrix.where("parts > 1").select("node", "grams")
+    if not large.isEmpty():
+        nearer = _in_parts(components(_rare_edges(large, percent)), sizes)
+        matrix = matrix.where("parts = 1").unionByName(large.join(nearer, "node"))
     own = F.pmod(F.xxhash64("node"), "parts")
     matrix = matrix.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     matrix = matrix.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
