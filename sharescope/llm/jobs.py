@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, host_rules, mixing, pages, quality, shingle_join, site_lines, tokens
+from . import fingerprints, host_rules, language_model, mixing, pages, quality, secrets, shingle_join, site_lines, tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's component of texts that share nine tenths of their word triples."""
     return shingle_join.similar_documents(_documents(spark, folder))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, learnt from the documents outside fold 2 of 7."""
+    return language_model.score_texts(_documents(spark, folder), fold(7) == 2)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where credentials stand in every document."""
+    return secrets.secret_report(_documents(spark, folder))
