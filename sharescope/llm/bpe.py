@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import regex
@@ -28,9 +27,11 @@ _WHITE = r"\t-\r \x85\xa0  -     　"
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
-# Distinct words whose encodings a process keeps, and the longest such word; beyond that they are encoded anew.
-KEPT_WORDS = 400_000
+# Distinct words whose encodings a process keeps, and the longest such word; others are encoded at each occurrence.
+KEPT_WORDS = 500_000
 KEPT_CHARS = 40
+# Answers that the table of arcs keeps.
+KEPT_PAIRS = 2_000_000
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -49,10 +50,8 @@ class TokenAutomaton:
         symbols, vocab = _byte_of_symbol(), spec["model"]["vocab"]
         spell = lambda token: bytes(symbols[c] for c in token)
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.label = {i: spell(t) for t, i in vocab.items() if t not in added}
-        self.label |= {i: t.encode() for t, i in added.items()}
-        self.arc = {b: i for i, b in self.label.items() if i not in added.values()}
-        self.longest = max(map(len, self.arc))
+        labels = {i: spell(t) for t, i in vocab.items() if t not in added} | {i: t.encode() for t, i in added.items()}
+        self.label = [labels.get(i, b"") for i in range(max(labels) + 1)]
         self.gadget: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for k, merge in enumerate(spec["model"]["merges"]):
@@ -60,9 +59,12 @@ class TokenAutomaton:
             whole = vocab[u + v]
             self.gadget[vocab[u], vocab[v]] = k
             self.parts.setdefault(whole, (k, vocab[u], vocab[v]))
+        # Bytes are arcs from the start, and every merge adds one.
+        self.arc = {b: i for i, b in labels.items() if i not in added.values() and (len(b) == 1 or i in self.parts)}
+        self.longest = max(map(len, self.arc))
         self.added = added
         self.specials = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.kept: dict[str, tuple[int, ...]] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -74,62 +76,61 @@ class TokenAutomaton:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the state after ``left`` has an arc ``right``: no gadget closed it."""
-        known = self.follows.get((left, right))
-        if known is None:
-            known = True
-            starts = self._edge(right, 1)
-            for u, u_ends in self._edge(left, 2):
-                for v, v_ends in starts:
-                    k = self.gadget.get((u, v))
-                    # Of equal merges the one further left comes first: it wins over v's own and yields to u's own.
-                    if k is not None and k < u_ends and k <= v_ends:
-                        known = False
-            if len(self.follows) < 4_000_000:
-                self.follows[left, right] = known
+        known, starts = True, self._edge(right, 1)
+        for u, u_ends in self._edge(left, 2):
+            for v, v_ends in starts:
+                k = self.gadget.get((u, v))
+                # Of equal merges the one further left comes first: it wins over v's own and yields to u's own.
+                if k is not None and k < u_ends and k <= v_ends:
+                    known = False
+        if len(self.follows) < KEPT_PAIRS:
+            self.follows[left << 32 | right] = known
         return known
 
     def word(self, data: bytes) -> tuple[int, ...]:
         """The token ids of one pre-split word."""
-        if (whole := self.arc.get(data)) is not None and len(data) == 1:
+        arc, follows, n = self.arc, self.follows, len(data)
+        if (whole := arc.get(data)) is not None:
             return (whole,)
-        arcs, n = [-1] * (len(data) + 1), len(data)
+        arcs = [0] * (n + 1)
         for end in range(1, n + 1):
             for start in range(max(0, end - self.longest), end):
-                token = self.arc.get(data[start:end])
-                if token is not None and (start == 0 or arcs[start] >= 0 and self.may_follow(arcs[start], token)):
-                    if self.reachable(token):
-                        arcs[end] = token
-                        break
+                token = arc.get(data[start:end])
+                if token is None:
+                    continue
+                if start:
+                    left = arcs[start]
+                    known = follows.get(left << 32 | token)
+                    if not (self.may_follow(left, token) if known is None else known):
+                        continue
+                arcs[end] = token
+                break
         out, end = [], n
         while end:
             out.append(arcs[end])
             end -= len(self.label[arcs[end]])
         return tuple(reversed(out))
 
-    def reachable(self, token: int) -> bool:
-        """Whether a merge path makes the token: bytes always, others if their own parts may not stand side by side."""
-        return token in self.parts or len(self.label[token]) == 1
-
-    def encode(self, text: str) -> Iterator[tuple[int, ...]]:
+    def encode(self, text: str) -> list[tuple[int, ...]]:
         """The ids of a text, as one tuple for each word or special token."""
-        start = 0
+        out, start = [], 0
         for m in self.specials.finditer(text) if self.specials else ():
-            yield from self._words(text[start : m.start()])
-            yield (self.added[m[0]],)
+            out += self._words(text[start : m.start()])
+            out.append((self.added[m[0]],))
             start = m.end()
-        yield from self._words(text[start:] if start else text)
-
-    def _words(self, text: str) -> Iterator[tuple[int, ...]]:
-        kept = self.kept
-        for w in WORDS.findall(text):
-            ids = kept.get(w)
-            if ids is None:
-                ids = self.word(w.encode())
-                if len(w) <= KEPT_CHARS:
-                    if len(kept) >= KEPT_WORDS:
-                        kept.clear()
-                    kept[w] = ids
-            yield ids
+        return out + self._words(text[start:]) if start else self._words(text)
+
+    def _words(self, text: str) -> list[tuple[int, ...]]:
+        kept, words = self.kept, WORDS.findall(text)
+        out = list(map(kept.get, words))
+        if None in out:
+            for i, ids in enumerate(out):
+                if ids is None:
+                    w = words[i]
+                    out[i] = ids = kept.get(w) or self.word(w.encode())
+                    if len(kept) < KEPT_WORDS and len(w) <= KEPT_CHARS:
+                        kept[w] = ids
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text whose bytes the arcs carry; bytes that aren't UTF-8 become U+FFFD."""
