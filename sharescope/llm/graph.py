@@ -27,7 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
         step = settled(step, "joined-nodes")
         steps.append(step)
         moved = edges.join(step.toDF("a", "a2"), "a").join(step.toDF("b", "b2"), "b")
-        edges = settled(moved.select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a != b").distinct(), "edges")
+        edges = settled(moved.select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a != b").distinct(), "edges", edges)
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps[0]

@@ -274,7 +274,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     left = 0.0
     totals = _totals(state)
     for turn in range(BURN_IN + SAMPLES):
-        state = settled(state.mapInPandas(_sweep(totals, turn), _STATE), "seating")
+        state = settled(state.mapInPandas(_sweep(totals, turn), _STATE), "seating", state)
         totals = _totals(state)
         if turn >= BURN_IN:
             left += (PARENT_STRENGTH + PARENT_DISCOUNT * totals["own"]) / SAMPLES

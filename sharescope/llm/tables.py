@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from sharescope.runtime import new_run_dir
 
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
-def settled(df: DataFrame, kind: str) -> DataFrame:
+def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None) -> DataFrame:
     """``df`` written once as Parquet below the shared working folder and read back.
 
     Cuts the lineage, so that a lost executor costs a read and not a
     recomputation, and gives later joins a measured size: Spark broadcasts the
     table only while its files are under ``spark.sql.autoBroadcastJoinThreshold``.
+    ``instead_of`` is a table from an earlier call that nothing reads any more; its
+    files are removed once the new ones are complete.
     """
-    path = new_run_dir(df.sparkSession, kind)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, kind)
+    df.write.option("compression", "zstd").parquet(path)
+    if instead_of is not None and (old := _made.pop(instead_of, None)):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    out = spark.read.schema(df.schema).parquet(path)
+    _made[out] = path
+    return out
