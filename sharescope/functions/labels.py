@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ACCESS_LEVELS = ("Public", "External Accounts", "In-Org Accounts", "Private")
@@ -65,24 +63,12 @@ def organization_label(name: Column) -> Column:
     return F.when(name.startswith(PLACEHOLDER_ORG_PREFIX), F.lit(NONE_LABEL)).otherwise(name)
 
 
-def zone_abbreviations(zone: str) -> dict[int, str]:
-    """Short names a time zone uses, keyed by UTC offset in seconds (e.g. -25200: PDT)."""
-    tz = ZoneInfo(zone)
-    names: dict[int, str] = {}
-    start = datetime(1970, 1, 1, 12, tzinfo=timezone.utc)
-    for day in range(0, 131 * 366):
-        local = (start + timedelta(days=day)).astimezone(tz)
-        offset = int(local.utcoffset().total_seconds())
-        names.setdefault(offset, local.tzname() or "")
-    return names
-
-
-def rfc1123(ts: Column, zone: str = "UTC") -> Column:
-    """A timestamp as RFC 1123 text in ``zone``, e.g. ``Mon, 03 Aug 2026 07:05:09 PDT``."""
-    session_zone = F.current_timezone()
-    local = F.convert_timezone(session_zone, F.lit(zone), ts)
-    utc = F.convert_timezone(session_zone, F.lit("UTC"), ts)
-    offset = F.timestamp_diff("SECOND", utc, local)
-    names = zone_abbreviations(zone)
-    abbrev = F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
-    return F.concat(F.date_format(local, "EEE, dd MMM yyyy HH:mm:ss "), F.element_at(abbrev, offset))
+def rfc1123(spark: SparkSession, micros: int | None, zone: str = "UTC") -> str | None:
+    """An instant (microseconds since 1970) as RFC 1123 text in ``zone``, e.g. ``Mon, 03 Aug 2026 07:05:09 PDT``.
+
+    Spark names zones by the session's own, so a session set to ``zone`` writes the text.
+    """
+    there = spark.newSession()
+    there.conf.set("spark.sql.session.timeZone", zone)
+    instant = F.timestamp_micros(F.lit(micros).cast("long"))
+    return there.range(1).select(F.date_format(instant, "EEE, dd MMM yyyy HH:mm:ss zzz")).first()[0]

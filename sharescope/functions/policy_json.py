@@ -108,6 +108,14 @@ def normalize_principal_entry(entry: Column) -> Column:
     ).otherwise(entry)
 
 
+def rewritten_principals(aws: Column) -> Column:
+    """The ``AWS`` node with its texts in normal form, as a list; anything but text is kept as it is."""
+    text = lambda node: F.schema_of_variant(node) == F.lit("STRING")
+    entry = lambda e: F.when(text(e), F.to_variant_object(F.array(normalize_principal_entry(as_text(e))))).otherwise(F.to_variant_object(F.array(e)))
+    entries = F.transform(aws.try_cast("array<variant>"), lambda e: F.try_variant_get(entry(e), "$[0]", "variant"))
+    return F.when(text(aws), entry(aws)).when(entries.isNotNull(), F.to_variant_object(entries)).otherwise(aws)
+
+
 def aws_principals_of(aws: Column, stmt: Column) -> Column:
     """Normalised ``Principal.AWS`` entries, in document order, from an extracted ``AWS`` node.
 

@@ -39,7 +39,7 @@ _SCALAR = {
         CREATE OR REPLACE TEMPORARY FUNCTION snapshot_account_id(perm STRING) RETURNS STRING
         RETURN all_to_star(coalesce(
             try_variant_get(try_parse_json(perm), '$.Group', 'string'),
-            try_variant_get(try_parse_json(perm), '$.UserId', 'string')))""",
+            try_variant_get(try_parse_json(perm), '$.UserId', 'string'), ''))""",
 }
 
 _TABLE = {

@@ -9,7 +9,7 @@ write below the session's ``spark.checkpoint.dir`` unless given a folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharescope.functions import policy_json as pj
@@ -73,9 +73,14 @@ def acl_exposure(spark: SparkSession, path: str) -> DataFrame:
     return _exposure(spark, path).acl_exposure()
 
 
-def exposure_report(spark: SparkSession, path: str) -> DataFrame:
-    """The whole report, labelled and numbered by severity."""
-    return _exposure(spark, path).exposure_report()
+def exposure_report(spark: SparkSession, path: str, output: str | None = None, generated_at: Column | None = None) -> DataFrame:
+    """The whole report, labelled and numbered by severity.
+
+    Its CSV, its header row with the report time and the unreadable policies are
+    written to ``output``, by default a new folder below the working folder.
+    """
+    ex = _exposure(spark, path)
+    return run.write_run(ex, ex.exposure_report(), output or new_run_dir(spark, "report"), generated_at).report
 
 
 def findings_union(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +95,7 @@ def access_level(spark: SparkSession, path: str) -> DataFrame:
 
 def report_sorted(spark: SparkSession, path: str) -> DataFrame:
     """Findings in report order: access rank, then ARN bytewise, then source."""
-    return exposure_report(spark, path)
+    return _exposure(spark, path).exposure_report()
 
 
 def report_row_number(spark: SparkSession, path: str) -> DataFrame:
@@ -116,18 +121,19 @@ def account_list_labels(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def report_metadata(spark: SparkSession, path: str) -> DataFrame:
-    """Header of the report: import time, report time, owner, organisation."""
+def report_metadata(spark: SparkSession, path: str, generated_at: Column | None = None) -> DataFrame:
+    """Header of the report: import time, report time (by default now), owner, organisation."""
     snap = open_snapshot(spark, path)
-    return imports.report_metadata(snap.import_job, snap.provider_account)
+    return imports.report_metadata(snap.import_job, snap.provider_account, generated_at)
 
 
-def metadata_labels(spark: SparkSession, path: str, zone: str = "UTC") -> DataFrame:
+def metadata_labels(spark: SparkSession, path: str, zone: str = "UTC", generated_at: Column | None = None) -> DataFrame:
     """The report header as text: RFC 1123 times in ``zone`` and the organisation label."""
-    meta = report_metadata(spark, path)
+    meta = report_metadata(spark, path, generated_at)
+    times = meta.select(F.unix_micros("imported").alias("imported"), F.unix_micros("generated").alias("generated")).first()
     return meta.select(
-        rfc1123(F.col("imported"), zone).alias("imported_text"),
-        rfc1123(F.col("generated"), zone).alias("generated_text"),
+        F.lit(rfc1123(spark, times.imported, zone)).alias("imported_text"),
+        F.lit(rfc1123(spark, times.generated, zone)).alias("generated_text"),
         "account", "organization",
     )
 
@@ -502,9 +508,9 @@ def checkup_full_run(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_rerun(spark: SparkSession, path: str) -> DataFrame:
-    """A run stopped after its CSV, then rerun into the same folder: one committed report."""
+    """A report run again into the folder of an earlier one: readers see one committed report."""
     output = new_run_dir(spark, "rerun")
-    run.checkup_run(spark, path, output, stop_after="report_csv")
+    run.checkup_run(spark, path, output)
     return run.rerun(spark, path, output).report
 
 

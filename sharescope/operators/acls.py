@@ -48,12 +48,18 @@ def _list_array(text: Column) -> Column:
 
 
 def acl_entries(items: DataFrame, source: AclSource) -> DataFrame:
-    """source, uri, account_id: one row per list entry, repeats kept."""
+    """source, uri, account_id: one row per list entry, repeats kept.
+
+    Only text names an account in an RDS list; other entries there grant nothing.
+    """
     resolve = ec2_entry_account if source.kind == "ec2" else rds_entry_account
+    entries = _list_array(F.col(source.column))
+    if source.kind == "rds":
+        entries = F.filter(entries, lambda e: F.schema_of_variant(e) == F.lit("STRING"))
     return items.select(
         F.lit(source.name).alias("source"),
         "uri",
-        F.explode(_list_array(F.col(source.column))).alias("_e"),
+        F.explode(entries).alias("_e"),
     ).select("source", "uri", resolve(F.col("_e")).alias("account_id"))
 
 

@@ -29,15 +29,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
     counts = sorted(
         (r.p, r.n) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    offsets: list[Column] = []
-    running = 0
-    for p, n in counts:
-        offsets += [F.lit(p), F.lit(running)]
-        running += n
+    # One offset per partition, empty ones included, so that a row finds its own by place.
+    rows, offsets, running = dict(counts), [], 0
+    for p in range(max(rows, default=-1) + 1):
+        offsets.append(running)
+        running += rows.get(p, 0)
     if not offsets:
         return tagged.drop("_mid").withColumn(name, F.lit(None).cast("long"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    number = F.element_at(F.create_map(*offsets), part) + local + F.lit(1)
+    number = F.get(F.lit(offsets).cast("array<long>"), part) + local + F.lit(1)
     return tagged.withColumn(name, number.cast("long")).drop("_mid")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sharescope.functions import policy_json as pj
 from sharescope.functions.identifiers import arn_account, identifier_account
 from sharescope.operators.numbering import number_within
-from sharescope.runtime import spread
+from sharescope.runtime import written
 
 POLICY_TYPE = "Metadata"
 POLICY_NAME = "Policy"
@@ -36,13 +36,19 @@ def policy_rows(resource_attribute: DataFrame) -> DataFrame:
 def policy_documents(resource_attribute: DataFrame) -> DataFrame:
     """Distinct policy texts per resource, numbered from 1 in bytewise order (NULL last).
 
-    The de-duplication aggregates map-side first, so repeated rows of a hot
-    resource collapse before the shuffle; the numbering spreads even one
-    resource's texts over many tasks (see :func:`number_within`).
+    Nearly all resources have one policy row, whose number is 1; they are neither
+    shuffled nor sorted. Only the texts of resources with several rows are made
+    distinct and numbered, over many tasks even within one resource (see
+    :func:`number_within`).
     """
-    docs = policy_rows(resource_attribute).distinct()
-    numbered = number_within(docs, ["resource_id"], [F.col("attr_value").asc_nulls_last()], "policy_no")
-    return numbered.select(
+    docs = policy_rows(resource_attribute)
+    several = docs.groupBy("resource_id").count().where("count > 1").select(F.col("resource_id").alias("_several"))
+    several = written(several, "several-policies")
+    same = F.col("resource_id").eqNullSafe(F.col("_several"))
+    single = docs.join(several, same, "left_anti").withColumn("policy_no", F.lit(1))
+    numbered = number_within(
+        docs.join(several, same, "left_semi").distinct(), ["resource_id"], [F.col("attr_value").asc_nulls_last()], "policy_no")
+    return single.unionByName(numbered).select(
         "resource_id", F.col("policy_no").cast("int").alias("policy_no"), F.col("attr_value").alias("policy"))
 
 
@@ -52,7 +58,7 @@ def _normalized_statement(stmt):
     aws = F.try_variant_get(stmt, "$.Principal.AWS", "variant")
     principal = F.try_variant_get(stmt, "$.Principal", "variant")
     principal_fields = principal.try_cast("map<string,variant>")
-    aws_entries = F.to_variant_object(pj.aws_principals(stmt))
+    aws_entries = pj.rewritten_principals(aws)
     # The AWS branch comes first: only a principal without AWS entries is read
     # as text to test for the bare "*".
     new_principal = (
@@ -183,7 +189,9 @@ def condition_union(resource_attribute: DataFrame) -> DataFrame:
 
 def identifier_accounts(resource_attribute: DataFrame) -> DataFrame:
     """Every distinct condition value with the account it names."""
-    values = condition_union(resource_attribute).select("value").distinct()
+    allowed = only_allow(statement_rows(policy_rows(resource_attribute), "attr_value", ["resource_id"]))
+    entries = allowed.select(F.explode(pj.narrowing_entries_of(F.col("_cond"))).alias("e"))
+    values = entries.select(F.explode("e.values").alias("value")).distinct()
     return values.withColumn("account_id", identifier_account(F.col("value")))
 
 
@@ -216,7 +224,7 @@ def resource_grants(resource_attribute: DataFrame) -> DataFrame:
     statements, combine principals with conditions, unnest grants. Consumers
     aggregate, which removes repeats map-side before any shuffle.
     """
-    stmts = statement_rows(spread(policy_rows(resource_attribute)), "attr_value", ["resource_id"])
+    stmts = statement_rows(policy_rows(resource_attribute), "attr_value", ["resource_id"])
     allowed = _with_grant_arrays(only_allow(stmts))
     return allowed.select(
         "resource_id", F.explode(pj.combine_grants(F.col("_p"), F.col("_c"))).alias("account_id")

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared working folder and input spreading.
+"""Session-level helpers: the shared working folder.
 
 Joins against the small dimension tables (member accounts, provider accounts)
 carry no broadcast hint: Spark broadcasts a side only while its size estimate
@@ -18,22 +18,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
     Lineage cuts (``DataFrame.checkpoint``), streaming state and run outputs
-    without an explicit destination live below it. The setting is read from the
-    session (``spark.checkpoint.dir``, or ``SparkContext.setCheckpointDir``
-    when that was used instead); it is an error to run such steps without one.
+    without an explicit destination live below it. Where neither is set, it is a
+    folder in ``spark.sql.warehouse.dir``, which a cluster's executors share too.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.getCheckpointDir() is None:
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/working"
     if path:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
         return path.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-    )
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
@@ -41,28 +37,8 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/sharescope/{kind}/{uuid.uuid4().hex}"
 
 
-# Inputs read in fewer splits than this are candidates for spreading; larger
-# ones already run in parallel, and spreading them would shuffle real volume.
-SPREAD_BELOW_SPLITS = 64
-# Spreading never asks for more tasks than this.
-SPREAD_MAX_TASKS = 256
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a frame that arrives in very few splits over the cluster's cores.
-
-    A large table arrives in many file splits and is returned as it is. A
-    small table that arrives in a handful of splits (one file with one row
-    group, say) would otherwise run every expensive per-row step in a handful
-    of tasks; it is redistributed round-robin first. The shuffle this adds is
-    bounded by ``SPREAD_BELOW_SPLITS`` splits of input. Streaming frames are
-    returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = min(min_partitions or cores, SPREAD_MAX_TASKS)
-    splits = df.rdd.getNumPartitions()
-    if splits < min(target, SPREAD_BELOW_SPLITS):
-        return df.repartition(target)
-    return df
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once below the working folder and read back, so that its size is known to later joins."""
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,17 +21,20 @@ def _table_checks(name: str, df: DataFrame) -> DataFrame:
     first = INVENTORY_SCHEMAS[name].fields[0].name
     cols = df.columns
     json_cols = JSON_COLUMNS.get(name, ())
-    # Group identical rows first: repeats collapse map-side and each distinct
-    # JSON text is parsed once; counts are weighted back by ``_n``.
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # JSON is checked where its row is read; only keys, digests and flags are shuffled.
+    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256).alias("_digest")
+    flags = [F.col(c).isNull().alias(f"_no_{c}") for c in json_cols]
+    flags += [(F.col(c).isNotNull() & parse(F.col(c)).isNull()).alias(f"_unread_{c}") for c in json_cols]
+    cells = df.select(F.col(first).alias("_key"), digest, *flags)
+    grouped = cells.groupBy(*cells.columns).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        F.count_distinct(F.col(first)).alias("_keys"),
+        F.count_distinct(F.col("_key")).alias("_keys"),
     ]
     for c in json_cols:
-        aggs.append(F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)).alias(f"_null_{c}"))
-        aggs.append(F.sum(F.when(F.col(c).isNotNull() & parse(F.col(c)).isNull(), F.col("_n")).otherwise(0)).alias(f"_bad_{c}"))
+        aggs.append(F.sum(F.when(F.col(f"_no_{c}"), F.col("_n")).otherwise(0)).alias(f"_null_{c}"))
+        aggs.append(F.sum(F.when(F.col(f"_unread_{c}"), F.col("_n")).otherwise(0)).alias(f"_bad_{c}"))
     both = grouped.agg(*aggs)
     checks = [
         ("rows", F.col("rows")),

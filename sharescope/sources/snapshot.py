@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,24 +128,55 @@ def snapshot_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> S
     return Snapshot(spark, "frames", "parquet", {n: conform(n, frames[n]) for n in TABLE_NAMES})
 
 
-def _export_columns(spark: SparkSession, path: str, name: str, fmt: str) -> set[str]:
-    """Column names present in an export.
+def _parquet_parts(spark: SparkSession, path: str, name: str) -> list[DataFrame]:
+    """A table's files with the columns and types that each of them has.
 
-    Parquet: from the file footers. JSON lines: the distinct top-level keys of
-    every record, found by a distributed pass (no sampling, so a key present in
-    one record counts).
+    Normally one frame with the columns of all files. Files that give a column
+    different types are read apart, one frame for each form.
+    """
+    first = _read_raw(spark, path, name, "parquet", None)
+    folder = next(c for c in (f"{path}/{name}.parquet", f"{path}/{name}") if f"/{c.rpartition('/')[2]}" in first.inputFiles()[0]) if first.inputFiles() else None
+    if folder is None:
+        return [first]
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(folder)]
+    except Py4JJavaError as conflict:
+        if "CANNOT_MERGE_SCHEMAS" not in str(conflict.java_exception):
+            raise
+        forms: dict[str, list[str]] = {}
+        for f in first.inputFiles():
+            forms.setdefault(spark.read.parquet(f).schema.simpleString(), []).append(f)
+        return [spark.read.option("basePath", folder).parquet(*files) for files in forms.values()]
+
+
+def _export_columns(spark: SparkSession, path: str, name: str) -> set[str]:
+    """Declared columns present in a JSON lines export.
+
+    These are the distinct top-level keys of every record, found by a distributed
+    pass (no sampling, so a key present in one record counts).
     """
-    if fmt == "parquet":
-        return set(_read_raw(spark, path, name, fmt, None).columns)
     lines = _read_raw_text(spark, path, name)
     keys = (
         lines.select(F.explode(F.json_object_keys("value")).alias("k"))
+        .where(F.col("k").isin([f.name for f in INVENTORY_SCHEMAS[name].fields]))
         .distinct()
         .collect()
     )
     return {r.k for r in keys}
 
 
+def _typed(raw: DataFrame, declared: T.StructType) -> DataFrame:
+    """``raw`` in the declared columns and types, with the number of values per row that don't fit: ``_bad``."""
+    found, typed, bad = {f.name: f.dataType for f in raw.schema.fields}, [], F.lit(0)
+    for f in declared.fields:
+        source = F.col(f"`{f.name}`") if f.name in found else F.lit(None)
+        cast = source if found.get(f.name) == f.dataType else source.try_cast(f.dataType)
+        typed.append(cast.alias(f.name))
+        if f.name in found and found[f.name] != f.dataType:
+            bad = bad + (source.isNotNull() & cast.isNull()).cast("int")
+    return raw.select(*typed, bad.alias("_bad"))
+
+
 def load_snapshot(
     spark: SparkSession,
     path: str,
@@ -166,31 +198,17 @@ def load_snapshot(
     summaries: list[DataFrame] = []
     for name in TABLE_NAMES:
         declared = INVENTORY_SCHEMAS[name]
-        present = _export_columns(spark, path, name, fmt)
-        missing = sorted(f.name for f in declared.fields if f.name not in present)
         if fmt == "parquet":
-            raw = _read_raw(spark, path, name, fmt, None)
-            source_cols = {f.name: f.dataType for f in raw.schema.fields}
+            parts = _parquet_parts(spark, path, name)
+            present = {c for part in parts for c in part.columns}
         else:
-            raw = _read_raw(spark, path, name, fmt, T.StructType(
-                [T.StructField(f.name, T.StringType()) for f in declared.fields if f.name in present]))
-            source_cols = {f.name: T.StringType() for f in declared.fields if f.name in present}
-        typed, bad_flags = [], []
-        for f in declared.fields:
-            if f.name not in present:
-                typed.append(F.lit(None).cast(f.dataType).alias(f.name))
-                continue
-            src = F.col(f"`{f.name}`")
-            if source_cols[f.name] == f.dataType:
-                typed.append(src.alias(f.name))
-                continue
-            cast = src.try_cast(f.dataType)
-            typed.append(cast.alias(f.name))
-            bad_flags.append(src.isNotNull() & cast.isNull())
-        bad = F.lit(0)
-        for flag in bad_flags:
-            bad = bad + flag.cast("int")
-        table = raw.select(*typed, bad.alias("_bad"))
+            present = _export_columns(spark, path, name)
+            as_text = [T.StructField(f.name, T.StringType()) for f in declared.fields if f.name in present]
+            parts = [_read_raw(spark, path, name, fmt, T.StructType(as_text))]
+        missing = sorted(f.name for f in declared.fields if f.name not in present)
+        table = _typed(parts[0], declared)
+        for part in parts[1:]:
+            table = table.unionByName(_typed(part, declared))
         curated[name] = table.drop("_bad")
         summaries.append(
             table.agg(

@@ -35,6 +35,8 @@ RDS_CASES = [
     ('["200"', None, [], []),
 ]
 
+from sharescope.operators import acls
+
 
 def _uri(kind: str, i: int) -> str:
     return f"arn:aws:ec2:us-east-1:100:{kind}/x-{i}"
@@ -84,3 +86,10 @@ def test_rows_sharing_a_uri_merge(spark):
     snap = build_snapshot(spark, aws_rds_dbsnapshot=[(uri, '["200"]', "a", T, 1), (uri, '["900"]', "b", T, 1)])
     rows = with_access(Exposure.of(snap).acl_exposure_of("dbsnapshot")).collect()
     assert [(r.inorg_accounts, r.external_accounts) for r in rows] == [(["200"], ["900"])]
+
+
+def test_restore_entries_other_than_text_grant_nothing(spark):
+    source = acls.ACL_SOURCES["dbsnapshot"]
+    items = spark.createDataFrame([("a", '[null]'), ("b", '[5, {"x": 1}]'), ("c", '["ALL", "42"]')], f"uri string, {source.column} string")
+    got = sorted((r.uri, r.account_id) for r in acls.acl_entries(items, source).collect())
+    assert got == [("c", "*"), ("c", "42")]

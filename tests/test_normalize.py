@@ -58,3 +58,11 @@ def test_effect_is_text_only(spark):
     texts = ['{"Statement": [{"Effect": 1, "Principal": "*"}, {"Effect": "Deny"}, {"Principal": "*"}]}']
     rows = policies.policy_statements(_attrs(spark, texts)).orderBy("stmt_pos").collect()
     assert [r.effect for r in rows] == [None, "Deny", None]
+
+
+def test_principals_other_than_text_are_kept(spark):
+    values = [None, True, {"a": 1}, ["123456789012", None, 5], [], "*"]
+    texts = [json.dumps({"Statement": [{"Principal": {"AWS": v}}]}) for v in values]
+    rows = policies.normalize_policies(_attrs(spark, texts)).orderBy("resource_id").collect()
+    got = [json.loads(r.policy)["Statement"][0]["Principal"]["AWS"] for r in rows]
+    assert got == [None, True, {"a": 1}, ["arn:aws:iam::123456789012:root", None, 5], [], ["*"]]

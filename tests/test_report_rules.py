@@ -74,11 +74,13 @@ def test_list_labels(spark, n, label):
 
 
 def test_rfc1123_in_a_chosen_zone(spark):
-    df = spark.createDataFrame([(dt.datetime(2026, 8, 3, 14, 5, 9),)], "t timestamp")
-    got = df.select(rfc1123(F.col("t"), "America/Los_Angeles"), rfc1123(F.col("t"), "UTC")).first()
-    assert tuple(got) == ("Mon, 03 Aug 2026 07:05:09 PDT", "Mon, 03 Aug 2026 14:05:09 UTC")
-    winter = spark.createDataFrame([(dt.datetime(2021, 3, 2, 22, 20, 10),)], "t timestamp")
-    assert winter.select(rfc1123(F.col("t"), "America/Los_Angeles")).first()[0] == "Tue, 02 Mar 2021 14:20:10 PST"
+    summer, winter = 1_785_740_709_000_000, 1_768_460_709_000_000  # 2026-08-03 and 2026-01-15, 07:05:09 UTC
+    names = {zone: [rfc1123(spark, t, zone).rpartition(" ")[2] for t in (summer, winter)]
+             for zone in ("Europe/Lisbon", "Asia/Dubai", "America/Los_Angeles")}
+    assert names == {"Europe/Lisbon": ["WEST", "WET"], "Asia/Dubai": ["GST", "GST"], "America/Los_Angeles": ["PDT", "PST"]}
+    assert rfc1123(spark, summer) == "Mon, 03 Aug 2026 07:05:09 UTC"
+    assert rfc1123(spark, None) is None
+
 
 
 def test_report_order_numbering_and_display(spark):

@@ -1,6 +1,7 @@
 """The full run, its outputs, reruns, and loading snapshots from exported files."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,13 +43,20 @@ def test_scope_filter_limits_policy_findings_only(spark, sf001):
     assert full.where("source > 0").count() == jobs.acl_exposure(spark, sf001).count()
 
 
-@pytest.mark.parametrize("stop_after", ["report_csv", "metadata"])
-def test_rerun_after_a_stopped_run_leaves_one_report(spark, sf001, scratch, stop_after):
-    stopped = run.checkup_run(spark, sf001, scratch, stop_after=stop_after)
+@pytest.mark.parametrize("failing", ["report_metadata", "normalize_policies", "_commit"])
+def test_rerun_after_a_stopped_run_leaves_one_report(spark, sf001, scratch, monkeypatch, failing):
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(run, failing, stop)
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            run.checkup_run(spark, sf001, scratch)
     assert run.latest_run_dir(spark, scratch) is None
+    assert os.listdir(f"{scratch}/runs") == []
     clean = run.rerun(spark, sf001, scratch)
     again = run.rerun(spark, sf001, scratch)
-    assert run.latest_run_dir(spark, scratch) == again.run_dir != stopped.run_dir
+    assert run.latest_run_dir(spark, scratch) == again.run_dir
     cols = [c for c in clean.report.columns]
     assert sorted(spark_rows(clean.report, cols), key=repr) == sorted(spark_rows(again.report, cols), key=repr)
     committed = run.read_committed_report(spark, scratch)
@@ -160,3 +168,22 @@ def test_command_line_full_run(spark, sf001, scratch, capsys):
     assert "committed run" in capsys.readouterr().out
     committed = run.read_committed_report(spark, f"{scratch}/out")
     assert committed.count() == jobs.checkup_full_run(spark, sf001).count()
+
+
+def test_parquet_files_that_differ_in_columns_and_types_keep_their_values(spark, sf001, scratch):
+    for name in TABLE_NAMES:
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name != "resource":
+            df.write.parquet(f"{scratch}/{name}.parquet")
+            continue
+        odd = F.col("id") % 2 == 1
+        df.where(~odd).drop("uri").write.parquet(f"{scratch}/{name}.parquet")
+        # Made up for the test: ids as text, one of which is no number.
+        text = F.when(F.col("id") == 1, F.lit("x")).otherwise(F.col("id").cast("string"))
+        df.where(odd).withColumn("id", text).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+    snapshot, summary = load_snapshot(spark, scratch)
+    loaded = {r.table_name: r for r in summary.collect()}["resource"]
+    before = spark.read.parquet(f"{sf001}/resource.parquet")
+    assert (loaded.rows, loaded.missing_columns) == (before.count(), [])
+    assert loaded.bad_values == before.where("id = 1").count()
+    assert snapshot.resource.where("uri is not null").count() == before.where("id % 2 = 1").count()
