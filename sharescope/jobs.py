@@ -121,6 +121,12 @@ def account_list_labels(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def policy_statement_findings(spark: SparkSession, path: str) -> DataFrame:
+    """Per allowing statement, the accounts it grants and those that it alone grants."""
+    snap = open_snapshot(spark, path)
+    return policies.statement_findings(snap.resource_attribute, snap.resource)
+
+
 def report_metadata(spark: SparkSession, path: str, generated_at: Column | None = None) -> DataFrame:
     """Header of the report: import time, report time (by default now), owner, organisation."""
     snap = open_snapshot(spark, path)

@@ -234,3 +234,26 @@ def resource_grants(resource_attribute: DataFrame) -> DataFrame:
 def distinct_grants(resource_attribute: DataFrame) -> DataFrame:
     """Each resource's distinct granted accounts, NULL included."""
     return resource_grants(resource_attribute).distinct()
+
+
+def statement_findings(resource_attribute: DataFrame, resource: DataFrame) -> DataFrame:
+    """Per allowing statement, the accounts it grants and those that it alone grants.
+
+    ``sole_accounts`` are what removing the statement would take from the resource:
+    no other allowing statement of any of its policies grants them. Statements of
+    resources that the inventory lacks are left out; those that grant nothing stay,
+    with empty lists.
+    """
+    allowed = _with_grant_arrays(only_allow(numbered_statements(resource_attribute)))
+    granted = written(allowed.select(
+        *STATEMENT_KEYS,
+        F.try_variant_get(F.col("stmt"), "$.Sid", "string").alias("sid"),
+        F.sort_array(F.array_compact(pj.combine_grants(F.col("_p"), F.col("_c")))).alias("accounts"),
+    ), "statement-grants")
+    each = granted.select(*STATEMENT_KEYS, F.explode("accounts").alias("account_id"))
+    sole = each.groupBy("resource_id", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("policy_no").alias("policy_no"), F.min("stmt_pos").alias("stmt_pos")).where("n = 1")
+    sole = sole.groupBy(*STATEMENT_KEYS).agg(F.sort_array(F.collect_list("account_id")).alias("sole_accounts"))
+    named = resource.select(F.col("id").alias("resource_id"), F.col("uri").alias("arn"))
+    return granted.join(named, "resource_id").join(sole, STATEMENT_KEYS, "left").select(
+        *STATEMENT_KEYS, "arn", "sid", "accounts", F.coalesce("sole_accounts", F.array().cast("array<string>")).alias("sole_accounts"))

@@ -29,7 +29,7 @@ AUDIT_SCOPE: dict[str, tuple[str, ...]] = {
 }
 
 # Plural type names in the scope that also match the singular resource type.
-SINGULAR_ALIASES = {"Images": "Image", "Snapshots": "Snapshot"}
+SINGULAR_ALIASES = {"Images": "Image", "Snapshots": "Snapshot", "ResourcePolicies": "ResourcePolicy"}
 
 
 def in_scope(service: Column, provider_type: Column, scope: dict[str, tuple[str, ...]] = AUDIT_SCOPE) -> Column:

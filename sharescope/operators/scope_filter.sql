@@ -9,7 +9,7 @@ WHERE (service = 'acm-pca' AND lower(provider_type) IN ('certificateauthority'))
    OR (service = 'iam' AND lower(provider_type) IN ('role'))
    OR (service = 'kms' AND lower(provider_type) IN ('key'))
    OR (service = 'lambda' AND lower(provider_type) IN ('alias', 'function', 'layerversion'))
-   OR (service = 'logs' AND lower(provider_type) IN ('loggroup', 'resourcepolicies'))
+   OR (service = 'logs' AND lower(provider_type) IN ('loggroup', 'resourcepolicies', 'resourcepolicy'))
    OR (service = 's3' AND lower(provider_type) IN ('bucket'))
    OR (service = 'secretsmanager' AND lower(provider_type) IN ('secret'))
    OR (service = 'ses' AND lower(provider_type) IN ('identity'))

@@ -3,6 +3,7 @@
 import pytest
 
 from sharescope.plans.exposure import Exposure, with_access
+from sharescope.operators import policies
 from tests.builders import allow, build_snapshot, policy, policy_rows, resources, root
 
 STAR = "*"
@@ -126,3 +127,17 @@ def test_policy_findings_by_holder(spark):
     rows = {r.resource_id: r for r in Exposure.of(snap).policy_exposure_by_holder().collect()}
     assert rows[1].inorg_accounts == ["100"]
     assert rows[2].inorg_accounts == ["200"]
+
+
+def test_what_each_statement_alone_grants(spark):
+    # Made-up policies: 200 is granted twice, 900 once in each of two texts, 901 and everyone once.
+    first = policy(allow({"AWS": [root("200"), root("900")]}, Sid="a"), allow({"AWS": [root("200"), root("901")]}), allow("*", effect="Deny"))
+    second = policy(allow({"AWS": root("900")}), allow({"Service": "x"}), allow("*"))
+    snap = build_snapshot(spark, resource=resources((1, "arn:aws:s3:::b", "s3", "Bucket")),
+                          resource_attribute=policy_rows((1, first), (1, first), (1, second), (2, second)))
+    rows = policies.statement_findings(snap.resource_attribute, snap.resource).collect()
+    got = {(r.resource_id, tuple(r.accounts), tuple(r.sole_accounts), r.sid) for r in rows}
+    assert len(rows) == 5 and got == {
+        (1, ("200", "900"), (), "a"), (1, ("200", "901"), ("901",), None),
+        (1, ("900",), (), None), (1, (), (), None), (1, ("*",), ("*",), None),
+    }
