@@ -2,21 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import settled
 
+# Edges that a task holds at a time.
+HELD_EDGES = 1_000_000
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges that connect what (a, b) connect: from each node to the smallest one that it reaches."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    apart = root != np.arange(len(nodes))
+    return nodes[apart], nodes[root[apart]]
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's edges as stars, made from a bounded number of edges at a time."""
+    held, count = [], 0
+
+    def made() -> pa.RecordBatch:
+        ends = (np.concatenate([x.column(i).to_numpy() for x in held]) for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(*ends)], ["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= HELD_EDGES:
+            yield made()
+            held, count = [], 0
+    if count:
+        yield made()
+
+
+def _reduced(edges: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
+    return settled(edges.where("a != b").distinct().mapInArrow(_stars, "a long, b long"), "edges", instead_of)
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``edges`` (a, b; long) as (node, component), the component's smallest node.
 
-    Every round joins each node to its lowest neighbour and keeps only the edges
-    between what was joined. Lowest is by number in one round, which folds stars
-    at once, and by a hash drawn anew in the next, which shortens chains by a
-    constant share. All rounds are joins and aggregations over written tables.
+    Every partition first replaces its edges by stars that connect the same nodes,
+    as an aggregation combines rows before a shuffle. Every round then joins each
+    node to its lowest neighbour and keeps only the edges between what was joined.
+    Lowest is by number in one round, which folds stars at once, and by a hash
+    drawn anew in the next, which shortens chains by a constant share. All rounds
+    are joins and aggregations over written tables.
     """
-    edges = settled(edges.select("a", "b").where("a != b").distinct(), "edges")
+    edges = _reduced(edges.select("a", "b"))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         turn = len(steps)
@@ -27,7 +73,7 @@ def components(edges: DataFrame) -> DataFrame:
         step = settled(step, "joined-nodes")
         steps.append(step)
         moved = edges.join(step.toDF("a", "a2"), "a").join(step.toDF("b", "b2"), "b")
-        edges = settled(moved.select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a != b").distinct(), "edges", edges)
+        edges = _reduced(moved.select(F.col("a2").alias("a"), F.col("b2").alias("b")), edges)
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps[0]
