@@ -8,16 +8,17 @@ is closed. Which arc may follow a token therefore depends only on the tokens
 that made up its right edge and the next one's left edge, and on the merges
 between them; an arc's state is looked up in a table that keeps every answer.
 
-A word is encoded left to right: at each byte position the table tells which
-arc, ending there, continues the one path that spells the word so far. This takes
-time in proportion to the word's length, however long it is. Decoding emits the
-bytes that the arcs carry.
+A word is encoded left to right by the longest arc that the table allows. Where no
+arc leads on, the last one is taken back and the position closed, so that each
+position is left at most once: the time is in proportion to the word's length,
+however long it is. Decoding emits the bytes that the arcs carry.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import lru_cache
 
 import regex
@@ -41,17 +42,31 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@lru_cache(2)
+def arc_labels(path: str) -> list[bytes]:
+    """The bytes that each token id of a tokenizer file stands for."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    symbols, added = _byte_of_symbol(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    labels = {i: bytes(map(symbols.__getitem__, t)) for t, i in spec["model"]["vocab"].items() if t not in added}
+    labels |= {i: t.encode() for t, i in added.items()}
+    return [labels.get(i, b"") for i in range(max(labels) + 1)]
+
+
+def decode(labels: list[bytes], ids: list[int]) -> str:
+    """The text whose bytes the arcs carry; bytes that aren't UTF-8 become U+FFFD."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class TokenAutomaton:
-    """The automaton of one tokenizer file, with encoding and decoding of whole texts."""
+    """The automaton of one tokenizer file, which encodes whole texts."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        symbols, vocab = _byte_of_symbol(), spec["model"]["vocab"]
-        spell = lambda token: bytes(symbols[c] for c in token)
+        vocab, labels = spec["model"]["vocab"], arc_labels(path)
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        labels = {i: spell(t) for t, i in vocab.items() if t not in added} | {i: t.encode() for t, i in added.items()}
-        self.label = [labels.get(i, b"") for i in range(max(labels) + 1)]
+        self.label = labels
         self.gadget: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for k, merge in enumerate(spec["model"]["merges"]):
@@ -60,12 +75,13 @@ class TokenAutomaton:
             self.gadget[vocab[u], vocab[v]] = k
             self.parts.setdefault(whole, (k, vocab[u], vocab[v]))
         # Bytes are arcs from the start, and every merge adds one.
-        self.arc = {b: i for i, b in labels.items() if i not in added.values() and (len(b) == 1 or i in self.parts)}
+        special = set(added.values())
+        self.arc = {b: i for i, b in enumerate(labels) if i not in special and (len(b) == 1 or i in self.parts)}
         self.longest = max(map(len, self.arc))
         self.added = added
         self.specials = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self.follows: dict[int, bool] = {}
-        self.kept: dict[str, tuple[int, ...]] = {}
+        self.kept: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens on one edge of a token's merge tree, each with the merge that ends it there."""
@@ -87,40 +103,42 @@ class TokenAutomaton:
             self.follows[left << 32 | right] = known
         return known
 
-    def word(self, data: bytes) -> tuple[int, ...]:
-        """The token ids of one pre-split word."""
+    def word(self, data: bytes) -> bytes:
+        """The token ids of one pre-split word, as the bytes of 32-bit integers."""
         arc, follows, n = self.arc, self.follows, len(data)
         if (whole := arc.get(data)) is not None:
-            return (whole,)
-        arcs = [0] * (n + 1)
-        for end in range(1, n + 1):
-            for start in range(max(0, end - self.longest), end):
+            return array("i", [whole]).tobytes()
+        out, starts, closed = [], [], set()
+        start, end = 0, min(n, self.longest)
+        while start < n:
+            while end > start:
                 token = arc.get(data[start:end])
-                if token is None:
-                    continue
-                if start:
-                    left = arcs[start]
-                    known = follows.get(left << 32 | token)
-                    if not (self.may_follow(left, token) if known is None else known):
-                        continue
-                arcs[end] = token
-                break
-        out, end = [], n
-        while end:
-            out.append(arcs[end])
-            end -= len(self.label[arcs[end]])
-        return tuple(reversed(out))
-
-    def encode(self, text: str) -> list[tuple[int, ...]]:
-        """The ids of a text, as one tuple for each word or special token."""
+                if token is not None and end not in closed:
+                    if not out:
+                        break
+                    known = follows.get(out[-1] << 32 | token)
+                    if self.may_follow(out[-1], token) if known is None else known:
+                        break
+                end -= 1
+            else:  # no arc leads on from here, so the arc that led here was too long
+                closed.add(start)
+                out.pop()
+                start, end = starts.pop(), start - 1
+                continue
+            out.append(token)
+            starts.append(start)
+            start, end = end, min(n, end + self.longest)
+        return array("i", out).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The token ids of a whole text, as the bytes of 32-bit integers."""
         out, start = [], 0
         for m in self.specials.finditer(text) if self.specials else ():
-            out += self._words(text[start : m.start()])
-            out.append((self.added[m[0]],))
+            out += [self._words(text[start : m.start()]), array("i", [self.added[m[0]]]).tobytes()]
             start = m.end()
-        return out + self._words(text[start:]) if start else self._words(text)
+        return b"".join([*out, self._words(text[start:])]) if start else self._words(text)
 
-    def _words(self, text: str) -> list[tuple[int, ...]]:
+    def _words(self, text: str) -> bytes:
         kept, words = self.kept, WORDS.findall(text)
         out = list(map(kept.get, words))
         if None in out:
@@ -130,11 +148,7 @@ class TokenAutomaton:
                     out[i] = ids = kept.get(w) or self.word(w.encode())
                     if len(kept) < KEPT_WORDS and len(w) <= KEPT_CHARS:
                         kept[w] = ids
-        return out
-
-    def decode(self, ids: list[int]) -> str:
-        """The text whose bytes the arcs carry; bytes that aren't UTF-8 become U+FFFD."""
-        return b"".join(map(self.label.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(out)
 
 
 @lru_cache(2)

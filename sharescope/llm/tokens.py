@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,37 +10,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .bpe import TokenAutomaton, automaton, default_tokenizer
+from .bpe import TokenAutomaton, arc_labels, automaton, decode, default_tokenizer
 
 # Rows of one Arrow batch that are held as Python values at a time.
 ROWS = 256
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, make: Callable, path: str) -> DataFrame:
-    """``df`` with ``target`` made from ``source``; a column already named ``target`` is replaced."""
-    kept = [c for c in df.columns if c != target]
-    schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(target, kind)])
+IDS, TEXT = T.ArrayType(T.IntegerType()), T.StringType()
+
+
+def _with_columns(df: DataFrame, source: str, targets: dict[str, T.DataType], make: Callable, load: Callable, path: str) -> DataFrame:
+    """``df`` with ``targets`` made from ``source``; columns that already have their names are replaced."""
+    kept = [c for c in df.columns if c not in targets]
+    schema = T.StructType([*(df.schema[c] for c in kept), *(T.StructField(*t) for t in targets.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = automaton(path)
+        machine = load(path)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
                 made = make(machine, part.column(1 + len(kept)))
-                yield pa.RecordBatch.from_arrays([*part.columns[1 : 1 + len(kept)], made], [*kept, target])
+                yield pa.RecordBatch.from_arrays([*part.columns[1 : 1 + len(kept)], *made], [*kept, *targets])
 
     # The first column is never null or nested: a batch without kept columns would lose its row count.
     return df.select(F.lit(0).alias("_row"), *kept, F.col(source).alias("_from")).mapInArrow(run, schema)
 
 
-def _encode(machine: TokenAutomaton, texts: pa.Array) -> pa.Array:
-    ids = [np.fromiter(chain.from_iterable(machine.encode(t or "")), np.int32) for t in texts.to_pylist()]
-    bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate([*ids, np.zeros(0, np.int32)]))
+def _encode(machine: TokenAutomaton, texts: pa.Array) -> list[pa.Array]:
+    ids = [machine.encode(t.as_py() or "") for t in texts]
+    bounds = np.cumsum([0, *map(len, ids)]) // 4
+    return [pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))]
+
 
+def _decode(labels: list[bytes], ids: pa.Array) -> list[pa.Array]:
+    return [pa.array([decode(labels, x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())]
 
-def _decode(machine: TokenAutomaton, ids: pa.Array) -> pa.Array:
-    return pa.array([machine.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())
+
+def _encode_and_decode(machine: TokenAutomaton, texts: pa.Array) -> list[pa.Array]:
+    ids = _encode(machine, texts)
+    return ids + _decode(machine.label, ids[0])
 
 
 def encode_texts(df: DataFrame, text_col: str = "text", ids_col: str = "ids", tokenizer: str | None = None) -> DataFrame:
@@ -51,17 +58,24 @@ def encode_texts(df: DataFrame, text_col: str = "text", ids_col: str = "ids", to
     read at the same place; by default the one in the folder ``TOKENIZER_DIR``.
     The rows are handled one by one, without a shuffle.
     """
-    return _with_column(df, text_col, ids_col, T.ArrayType(T.IntegerType()), _encode, tokenizer or default_tokenizer())
+    return _with_columns(df, text_col, {ids_col: IDS}, _encode, automaton, tokenizer or default_tokenizer())
 
 
 def decode_ids(df: DataFrame, ids_col: str = "ids", text_col: str = "decoded", tokenizer: str | None = None) -> DataFrame:
     """``df`` with the text that each array of token ids spells; null and empty arrays spell ''."""
-    return _with_column(df, ids_col, text_col, T.StringType(), _decode, tokenizer or default_tokenizer())
+    return _with_columns(df, ids_col, {text_col: TEXT}, _decode, arc_labels, tokenizer or default_tokenizer())
+
+
+def encode_and_decode(
+    df: DataFrame, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded", tokenizer: str | None = None
+) -> DataFrame:
+    """``df`` with each text's token ids and the text decoded from them, as the two functions above give them, in one pass."""
+    return _with_columns(df, text_col, {ids_col: IDS, decoded_col: TEXT}, _encode_and_decode, automaton, tokenizer or default_tokenizer())
 
 
 def token_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text decoded from them."""
-    coded = decode_ids(encode_texts(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "text", "ids").drop("text"))
+    coded = encode_and_decode(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
