@@ -162,6 +162,12 @@ def latest_import_per_provider(spark: SparkSession, path: str) -> DataFrame:
     return imports.latest_import_per_provider(snap.import_job, snap.provider_account)
 
 
+def import_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Which audited services each provider account's imports covered, and when last."""
+    snap = open_snapshot(spark, path)
+    return imports.import_coverage(snap.import_job, snap.provider_account, snap.resource)
+
+
 # --- policy path, statement by statement -----------------------------------
 
 def policy_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sharescope.functions.identifiers import arn_account
 from sharescope.functions.labels import organization_label
 from sharescope.functions.policy_json import parse
+from sharescope.operators.scope import AUDIT_SCOPE, scope_filter
 
 
 class NoFinishedImport(RuntimeError):
@@ -131,3 +132,29 @@ def latest_import_per_provider(import_job: DataFrame, provider_account: DataFram
         "jobs",
         "unfinished",
     )
+
+
+def import_coverage(import_job: DataFrame, provider_account: DataFrame, resource: DataFrame) -> DataFrame:
+    """Per provider account and audited service, when an import last covered it.
+
+    Every provider account has a row for every audited service, also when nothing
+    was imported, so that missing data does not pass for missing exposure.
+    ``stale`` marks services that the account's latest finished import left out.
+    """
+    done = import_job.where(F.col("end_date").isNotNull())
+    listed = F.try_variant_get(parse(F.col("configuration")), "$.services", "variant")
+    services = F.when(F.schema_of_variant(listed) == "STRING", F.try_variant_get(listed, "$", "string"))
+    entries = done.select("provider_account_id", "end_date", F.explode(F.split(services, ";")).alias("entry"))
+    covered = entries.groupBy("provider_account_id", F.substring_index("entry", "=", 1).alias("service")).agg(F.max("end_date").alias("last_imported"))
+    latest = done.groupBy("provider_account_id").agg(F.max("end_date").alias("latest"))
+    held = scope_filter(resource).groupBy("provider_account_id", "service").agg(F.count("*").alias("resources"))
+    audited = F.explode(F.array(*map(F.lit, AUDIT_SCOPE))).alias("service")
+    rows = provider_account.select(F.col("id").alias("provider_account_id"), audited)
+    rows = rows.join(covered, ["provider_account_id", "service"], "left").join(latest, "provider_account_id", "left")
+    return rows.join(held, ["provider_account_id", "service"], "left").select(
+        "provider_account_id",
+        "service",
+        "last_imported",
+        (F.col("last_imported").isNull() | F.coalesce(F.col("last_imported") < F.col("latest"), F.lit(False))).alias("stale"),
+        F.coalesce("resources", F.lit(0)).cast("long").alias("resources"),
+    )
