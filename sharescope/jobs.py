@@ -19,12 +19,13 @@ from sharescope.functions.labels import list_label, rfc1123, yes_no
 from sharescope.operators import acls, grants, imports, policies
 from sharescope.operators.numbering import number_rows
 from sharescope.operators.scope import scope_filter as keep_in_scope
-from sharescope.plans import analytics, run
+from sharescope.plans import analytics, followup, run
 from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all, with_access
 from sharescope.plans.exposure import report_display as display_rows
 from sharescope.runtime import new_run_dir
+from sharescope.schemas import TABLE_NAMES
 from sharescope.sources import quality
-from sharescope.sources.snapshot import load_snapshot, open_snapshot
+from sharescope.sources.snapshot import load_snapshot, open_later, open_snapshot
 from sharescope.streaming import streams
 
 
@@ -512,6 +513,32 @@ def exposed_storage(spark: SparkSession, path: str) -> DataFrame:
     return analytics.exposed_storage(_acl_with_access(ex), _item_details(ex))
 
 
+# --- following up findings ------------------------------------------------------
+
+def exposure_delta(spark: SparkSession, path: str) -> DataFrame:
+    """Findings that appeared, disappeared or changed between the folder's two snapshots."""
+    ex = _exposure(spark, path)
+    return followup.exposure_delta(ex.report_rows(), Exposure.of(open_later(ex.snapshot)).report_rows())
+
+
+def findings_by_team(spark: SparkSession, path: str, tag: str = "team", output: str | None = None) -> DataFrame:
+    """Every finding with the team that its resource is tagged with; also written as one list per team."""
+    ex = _exposure(spark, path)
+    rows = followup.findings_by_team(ex.report_rows(), ex.snapshot.resource_attribute, ex.snapshot.resource, tag)
+    return followup.write_team_lists(rows, output or f"{new_run_dir(spark, 'teams')}/lists")
+
+
+def role_chains(spark: SparkSession, path: str) -> DataFrame:
+    """Which outside accounts get into which accounts through roles, and in how few steps."""
+    return followup.role_chains(access_edges(spark, path), open_snapshot(spark, path).resource)
+
+
+def granted_actions(spark: SparkSession, path: str) -> DataFrame:
+    """Each action that policies grant to outsiders, and on how many resources."""
+    ex = _exposure(spark, path)
+    return policies.granted_actions(ex.snapshot.resource_attribute, ex.snapshot.resource, ex.members, ex.owner)
+
+
 # --- runs and outputs -----------------------------------------------------------
 
 def checkup_full_run(spark: SparkSession, path: str) -> DataFrame:
@@ -519,6 +546,12 @@ def checkup_full_run(spark: SparkSession, path: str) -> DataFrame:
     return run.checkup_run(spark, path).report
 
 
+def report_on_tables(spark: SparkSession, path: str, generated_at: str = "2026-09-01T00:00:00Z") -> DataFrame:
+    """The whole report on tables as the caller reads them, here plain Parquet, at a set report time."""
+    tables = {n: spark.read.parquet(f"{path.rstrip('/')}/{n}.parquet") for n in TABLE_NAMES}
+    return run.report_on_frames(spark, tables, F.lit(generated_at).cast("timestamp")).report
+
+
 def report_rerun(spark: SparkSession, path: str) -> DataFrame:
     """A report run again into the folder of an earlier one: readers see one committed report."""
     output = new_run_dir(spark, "rerun")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharescope.functions import policy_json as pj
-from sharescope.functions.identifiers import arn_account, identifier_account
+from sharescope.functions.identifiers import STAR, arn_account, identifier_account
 from sharescope.operators.numbering import number_within
 from sharescope.runtime import written
 
@@ -257,3 +257,21 @@ def statement_findings(resource_attribute: DataFrame, resource: DataFrame) -> Da
     named = resource.select(F.col("id").alias("resource_id"), F.col("uri").alias("arn"))
     return granted.join(named, "resource_id").join(sole, STATEMENT_KEYS, "left").select(
         *STATEMENT_KEYS, "arn", "sid", "accounts", F.coalesce("sole_accounts", F.array().cast("array<string>")).alias("sole_accounts"))
+
+
+def granted_actions(resource_attribute: DataFrame, resource: DataFrame, members: DataFrame, owner: str) -> DataFrame:
+    """What outsiders may do: account_id, action, and the number of resources that allow it.
+
+    Accounts are ``*`` and those that are neither the owner nor a member. Actions are
+    in lower case; a statement without a readable ``Action`` counts as ``*``, so that
+    no access is hidden.
+    """
+    allowed = _with_grant_arrays(only_allow(statement_rows(policy_rows(resource_attribute), "attr_value", ["resource_id"])))
+    texts = F.filter(pj.as_list(F.try_variant_get("stmt", "$.Action", "variant")), lambda a: F.schema_of_variant(a) == "STRING")
+    actions = pj.unless_empty(F.transform(texts, lambda a: F.lower(pj.as_text(a))))
+    each = allowed.select("resource_id", actions.alias("actions"), F.explode(pj.combine_grants(F.col("_p"), F.col("_c"))).alias("account_id"))
+    outside = each.where(F.col("account_id") != owner).join(
+        members.select(F.col("member_id").alias("account_id")).where(F.col("account_id") != STAR), "account_id", "left_anti")
+    known = outside.join(resource.select(F.col("id").alias("resource_id")), "resource_id", "left_semi")
+    pairs = known.select("resource_id", "account_id", F.explode("actions").alias("action")).distinct()
+    return pairs.groupBy("account_id", "action").agg(F.count("*").alias("resources"))

@@ -98,6 +98,13 @@ def open_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> Snaps
     return Snapshot(spark, path.rstrip("/"), fmt)
 
 
+def open_later(snapshot: Snapshot, prefix: str = "later_") -> Snapshot:
+    """The second snapshot in the same folder, whose tables carry ``prefix``; both share the import runs."""
+    own = [n for n in TABLE_NAMES if n not in ("import_job", "provider_account")]
+    tables = {n: _read_raw(snapshot.spark, snapshot.path, prefix + n, snapshot.fmt, INVENTORY_SCHEMAS[n]) for n in own}
+    return Snapshot(snapshot.spark, snapshot.path, snapshot.fmt, tables)
+
+
 def conform(name: str, df: DataFrame) -> DataFrame:
     """``df`` with exactly the declared columns of table ``name``, by name, in declared types.
 
@@ -116,15 +123,20 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def snapshot_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Snapshot:
+def snapshot_from_frames(
+    spark: SparkSession, frames: dict[str, DataFrame], needed: dict[str, tuple[str, ...]] | None = None
+) -> Snapshot:
     """A snapshot over DataFrames read elsewhere (JDBC, a table catalog, a stream's output).
 
     Every one of the nine tables must be given; each is conformed to its
-    declared schema.
+    declared schema. A table without one of its ``needed`` columns is an error.
     """
     missing = [n for n in TABLE_NAMES if n not in frames]
     if missing:
         raise ValueError(f"missing tables: {', '.join(missing)}")
+    absent = [f"{n}.{c}" for n, columns in (needed or {}).items() for c in columns if c not in frames[n].columns]
+    if absent:
+        raise ValueError(f"missing columns: {', '.join(absent)}")
     return Snapshot(spark, "frames", "parquet", {n: conform(n, frames[n]) for n in TABLE_NAMES})
 
 
