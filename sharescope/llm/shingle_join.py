@@ -177,6 +177,7 @@ def _rare_edges(sets: DataFrame, percent: int) -> DataFrame:
     """
     cells = sets.select("node", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     counts = cells.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
+    counts = settled(counts, "shared-grams")
     shared = cells.join(counts, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("shared"))
     places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
     first = shared.select("node", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), places).cast("int"))).alias("s"))
@@ -203,6 +204,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     edges = blocks.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_hubs, "a long, b long")
     families = settled(components(edges), "families")
 
+    # The blocks are by far the largest part of the sets, and have done their work.
+    sets = settled(sets.drop("blocks"), "set-keys", instead_of=sets)
+    firsts = sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     sizes = firsts.select(F.col("id").alias("node"), "n_shingles")
     members = _in_parts(families, sizes)
 

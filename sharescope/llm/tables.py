@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from sharescope.runtime import new_run_dir
 
+# Spark's setting for removing a query's shuffle files as soon as the query ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -17,11 +20,21 @@ def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None) -> Da
     Cuts the lineage, so that a lost executor costs a read and not a
     recomputation, and gives later joins a measured size: Spark broadcasts the
     table only while its files are under ``spark.sql.autoBroadcastJoinThreshold``.
+    The shuffle files behind the table are removed once it is written, as nothing
+    reads them again.
     ``instead_of`` is a table from an earlier call that nothing reads any more; its
     files are removed once the new ones are complete.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, kind)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(REMOVE_SHUFFLES, before)
     if instead_of is not None and (old := _made.pop(instead_of, None)):
         folder = spark._jvm.org.apache.hadoop.fs.Path(old)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
