@@ -400,9 +400,11 @@ def snapshot_load(spark: SparkSession, path: str) -> DataFrame:
     return summary
 
 
-def snapshot_quality(spark: SparkSession, path: str) -> DataFrame:
-    """Validation counts for every inventory table."""
-    return quality.snapshot_quality(open_snapshot(spark, path))
+def snapshot_quality(
+    spark: SparkSession, path: str, limits: dict[tuple[str, str], int] | None = None, action: str = "fail"
+) -> DataFrame:
+    """Validation counts for every inventory table; fails or warns above the ``limits`` per (table, check)."""
+    return quality.enforce_limits(quality.snapshot_quality(open_snapshot(spark, path)), limits or {}, action)
 
 
 def inventory_orphans(spark: SparkSession, path: str) -> DataFrame:

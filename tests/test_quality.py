@@ -5,6 +5,7 @@ import warnings
 
 import pytest
 
+from sharescope import jobs
 from sharescope.sources.quality import QualityError, enforce_limits, inventory_orphans, snapshot_quality
 from tests.builders import T0, build_snapshot, policy_rows, resources
 
@@ -47,3 +48,8 @@ def test_limits_fail_or_warn(snap):
         warnings.simplefilter("always")
         enforce_limits(quality, {("resource_attribute", "repeated_rows"): 0}, action="warn")
     assert any("repeated_rows" in str(w.message) for w in caught)
+
+
+def test_job_takes_limits(spark, sf001):
+    with pytest.raises(QualityError, match="resource.rows"):
+        jobs.snapshot_quality(spark, sf001, {("resource", "rows"): 0})
