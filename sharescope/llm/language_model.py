@@ -1,21 +1,25 @@
 """Log probability of texts under a hierarchical Pitman-Yor language model.
 
-Every word is drawn from the restaurant of its context: the last very frequent
-word before it in the text, which tells languages and registers apart. All
-contexts share one parent restaurant over words, whose own base is uniform. The
-customers are the words of the training texts; how they share tables is sampled by
-Gibbs sweeps, each of which seats the customers of a dish anew given all others.
-The tables of a context are the parent's customers.
-
-Texts are packed once into chunks of token numbers with a vocabulary of hashes.
-A chunk sends its counts to the owners of hash ranges and gets back a probability
-for each pair of context and word that it uses, so neither the vocabulary nor the
-counts ever meet in one place. Only the totals of each restaurant pass the driver.
+Every word is drawn from the restaurant of its context, the word before it; a text's
+first word has the end of a text as context. All contexts share one parent restaurant
+over words, whose own base is uniform. The customers are the words of the training
+texts; how they share tables is sampled by Gibbs sweeps, each of which seats the
+customers of a dish anew given all others. The tables of a context are the parent's
+customers.
+
+Texts are packed once into chunks of token numbers with a vocabulary of hashes. The
+counts of all pairs of context and word form a matrix that is cut into blocks by
+ranges of both hashes, so that the pairs of a very frequent word are spread over many
+blocks. What concerns a single word, its tables as a context and its customers in the
+parent restaurant, is summed up by ranges of hashes between the sweeps. Neither the
+vocabulary nor the counts ever meet in one place; only overall totals pass the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -29,14 +33,23 @@ from .words import hashed_words
 
 CHUNK_TOKENS = 3_000_000
 OWNER_TOKENS = 4_000_000
-# Words that make up this share of all tokens are contexts, so there are 200 at most.
-CONTEXT_SHARE = 0.005
 # Discount and strength of the contexts' restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.7, 20.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.75, 100.0
 BURN_IN, SAMPLES = 2, 3
 END = np.uint64(0xE4D0_0E4D_0E4D_0E4D)
-_STATE = "owner long, words binary, counts binary, pairs binary, customers binary, tables binary, sums binary, parent binary, own binary"
+_STATE = "block long, words binary, contexts binary, word binary, context binary, customers binary, tables binary, sums binary"
+_KINDS = (np.uint64, np.uint64, np.int32, np.int32, np.int32, np.int32, np.int32)
+
+
+def _packed(x: np.ndarray) -> bytes:
+    """The array's bytes by their place in a number, so that those that hardly vary stand together and compress well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, len(packed) // size).T).view(kind).reshape(-1)
 
 
 def _pack(id_type: pa.DataType):
@@ -44,9 +57,10 @@ def _pack(id_type: pa.DataType):
         vocabulary, tokens = np.unique(np.concatenate(words), return_inverse=True)
         one = lambda x, kind: pa.array([x], kind)
         return pa.RecordBatch.from_arrays(
-            [one(chunk, pa.int64()), one(ids, pa.list_(id_type)), one(held, pa.list_(pa.bool_())), one(np.concatenate(sizes).astype(np.int64).tobytes(), pa.binary()),
-             one(vocabulary.tobytes(), pa.binary()), one(tokens.astype(np.int32).tobytes(), pa.binary())],
-            ["chunk", "ids", "held", "sizes", "words", "tokens"],
+            [one(chunk, pa.int64()), one(ids, pa.list_(id_type)), one(held, pa.list_(pa.bool_())), one(_packed(np.concatenate(sizes).astype(np.int64)), pa.binary()),
+             one(_packed(vocabulary), pa.binary()), one(_packed(tokens.astype(np.int32)), pa.binary()),
+             one(int(np.concatenate(sizes)[~np.array(held, bool)].sum()), pa.int64())],
+            ["chunk", "ids", "held", "sizes", "words", "tokens", "learnt"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,72 +84,110 @@ def _pack(id_type: pa.DataType):
 
 def _read(r) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's sizes, words, tokens and, for each token, whether it is learnt from."""
-    sizes = np.frombuffer(r.sizes, np.int64)
-    return sizes, np.frombuffer(r.words, np.uint64), np.frombuffer(r.tokens, np.int32), np.repeat(~np.asarray(r.held, bool), sizes)
+    sizes = _unpacked(r.sizes, np.int64)
+    return sizes, _unpacked(r.words, np.uint64), _unpacked(r.tokens, np.int32), np.repeat(~np.asarray(r.held, bool), sizes)
+
 
+def _pairs(words: np.ndarray, tokens: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's distinct pairs in order of their blocks: context, word and block of each, and each token's pair."""
+    # Every text ends with the end token, which so stands before the next text's first word.
+    before = np.insert(tokens[:-1], 0, np.searchsorted(words, END)).astype(np.int64)
+    pairs, which = np.unique(before * len(words) + tokens, return_inverse=True)
+    context, word = np.divmod(pairs, len(words))
+    part = _range(words, side * side) // side
+    block = part[word] * side + part[context]
+    order = np.argsort(block, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return context[order], word[order], block[order], place[which]
 
-def _pairs(sizes: np.ndarray, words: np.ndarray, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (word, context) pairs of a chunk as word * 256 + context, and each token's pair."""
-    place = np.searchsorted(contexts, words)
-    kind = np.where(contexts[np.minimum(place, len(contexts) - 1)] == words, place + 1, 0) if len(contexts) else np.zeros(len(words), int)
-    before = np.zeros(len(tokens), np.int64)
-    before[1:] = kind[tokens[:-1]]
-    at = np.arange(len(tokens)) * 256
-    mark = np.where(before > 0, at + before, 0)
-    starts = np.cumsum(sizes) - sizes
-    mark[starts] = at[starts]
-    return np.unique(tokens.astype(np.int64) * 256 + np.maximum.accumulate(mark) % 256, return_inverse=True)
 
+def _range(words: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of hashes that each word is in; it never falls from one word to a larger one."""
+    return (((words >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int64)
 
-def _owner(words: np.ndarray, owners: int) -> np.ndarray:
-    return ((words >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
 
+def _cut(keys: np.ndarray) -> list[tuple[int, slice]]:
+    """The distinct values of a sorted array and where each stands."""
+    found, starts = np.unique(keys, return_index=True)
+    return [(int(k), slice(a, b)) for k, a, b in zip(found, starts, [*starts[1:], len(keys)], strict=True)]
 
-def _frequent(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for p in parts:
-        for r in p.itertuples():
-            _, words, tokens, learn = _read(r)
-            counts = np.bincount(tokens[learn], minlength=len(words))
-            often = (counts >= CONTEXT_SHARE * max(1, learn.sum())) & (words != END)
-            yield pd.DataFrame({"word": np.append(words[often].view(np.int64), 0), "n": np.append(counts[often], learn.sum()), "all": [False] * often.sum() + [True]})
 
+def _found(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each asked value in the sorted known ones, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    place = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return place, known[place] == asked
+
+
+def _joined(column, kind) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(b, kind) for b in column)])
+
+
+def _pair_counts(side: int):
+    def counted(r) -> pd.DataFrame:
+        _, words, tokens, learn = _read(r)
+        context, word, block, which = _pairs(words, tokens, side)
+        counts = np.bincount(which[learn], minlength=len(block)).astype(np.int32)
+        del tokens, learn, which
+        rows = []
+        for b, at in _cut(block):
+            own, place = np.unique(word[at], return_inverse=True)
+            before, each = np.unique(context[at], return_counts=True)
+            arrays = (words[own], words[before], place.astype(np.int32), each.astype(np.int32), counts[at])
+            rows.append((r.chunk, b, *map(_packed, arrays)))
+        return pd.DataFrame(rows, columns=["chunk", "block", "words", "contexts", "places", "each", "counts"])
 
-def _messages(contexts: np.ndarray, owners: int):
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for p in parts:
+            # A chunk's arrays are freed before the next chunk's are made.
+            yield from map(counted, p.itertuples())
+
+    return run
+
+
+def _word_counts(side: int):
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in parts:
             for r in p.itertuples():
-                sizes, words, tokens, learn = _read(r)
-                pairs, which = _pairs(sizes, words, tokens, contexts)
-                counts = np.bincount(which[learn], minlength=len(pairs)).astype(np.int32)
-                cuts = np.searchsorted(_owner(words, owners), np.arange(owners + 1))
-                ends = np.searchsorted(pairs, cuts * 256)
-                for o in np.flatnonzero(np.diff(cuts)):
-                    a, b = ends[o], ends[o + 1]
-                    each = np.bincount((pairs[a:b] >> 8) - cuts[o], minlength=cuts[o + 1] - cuts[o]).astype(np.uint8)
-                    yield pd.DataFrame([(r.chunk, o, words[cuts[o] : cuts[o + 1]].tobytes(), each.tobytes(), (pairs[a:b] & 255).astype(np.uint8).tobytes(), counts[a:b].tobytes())],
-                                       columns=["chunk", "owner", "words", "each", "contexts", "counts"])
+                _, words, tokens, learn = _read(r)
+                counts = np.bincount(tokens[learn], minlength=len(words))
+                yield pd.DataFrame([(r.chunk, k, _packed(words[at]), _packed(counts[at])) for k, at in _cut(_range(words, side * side))], columns=["chunk", "range", "words", "counts"])
 
     return run
 
 
-def _opened(m) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A message's words, and for each pair its word's place, context and count."""
-    words, each = np.frombuffer(m.words, np.uint64), np.frombuffer(m.each, np.uint8).astype(int)
-    return words, np.repeat(np.arange(len(words)), each), np.frombuffer(m.contexts, np.uint8), np.frombuffer(m.counts, np.int32)
+def _opened_pairs(m) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A message's words and contexts, and for each pair the places of its word and context."""
+    contexts = _unpacked(m.contexts, np.uint64)
+    return _unpacked(m.words, np.uint64), contexts, _unpacked(m.places, np.int32), np.repeat(np.arange(len(contexts)), _unpacked(m.each, np.int32))
+
+
+def _used(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that ``at`` points to, and where it points among these."""
+    used = np.zeros(len(values), bool)
+    used[at] = True
+    return values[used], (np.cumsum(used) - 1)[at]
 
 
 def _gathered(messages: pd.DataFrame) -> pd.DataFrame:
-    """The owner's counts of all chunks, with one table for each pair to begin with."""
-    opened = [_opened(m) for m in messages.itertuples()]
-    words = np.unique(np.concatenate([w for w, *_ in opened]))
-    keys = np.concatenate([np.searchsorted(words, w)[at] * 256 + u for w, at, u, _ in opened])
-    pairs, which = np.unique(keys, return_inverse=True)
-    customers = np.bincount(which, np.concatenate([c for *_, c in opened])).astype(np.int64)
-    pairs, customers = pairs[customers > 0], customers[customers > 0]
-    counts = np.bincount(pairs >> 8, customers, minlength=len(words)).astype(np.int64)
-    one, none = np.ones(len(pairs), np.int64), np.zeros(len(pairs))
-    own = (counts > 0).astype(np.int64)
-    row = (messages["owner"].iloc[0], *(x.tobytes() for x in (words, counts, pairs, customers, one, none, np.zeros(len(words)), own)))
+    """A block's counts of all chunks, with one table for each pair to begin with."""
+    words, contexts = (np.unique(_joined(messages[c], np.uint64)) for c in ("words", "contexts"))
+    keys = []
+    for m in messages.itertuples():
+        own, before, w, u = _opened_pairs(m)
+        keys.append(np.searchsorted(words, own)[w] * len(contexts) + np.searchsorted(contexts, before)[u])
+    counts, keys = _joined(messages["counts"], np.int32), np.concatenate(keys)
+    pairs, which = np.unique(keys[counts > 0], return_inverse=True)
+    customers = np.bincount(which, counts[counts > 0], minlength=len(pairs))
+    word, context = np.divmod(pairs, len(contexts))
+    (words, word), (contexts, context) = _used(words, word), _used(contexts, context)
+    return _row(messages["block"].iloc[0], words, contexts, word, context, customers, np.ones(len(pairs)), np.zeros(len(pairs)))
+
+
+def _row(block: int, *arrays: np.ndarray) -> pd.DataFrame:
+    row = (block, *(_packed(x.astype(k)) for x, k in zip(arrays, _KINDS, strict=True)))
     return pd.DataFrame([row], columns=[c.split()[0] for c in _STATE.split(", ")])
 
 
@@ -160,84 +212,130 @@ def seated(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.
 
 
 def _opened_state(s) -> tuple[np.ndarray, ...]:
-    kinds = (np.uint64, np.int64, np.int64, np.int64, np.int64, np.float64, np.float64, np.int64)
-    return tuple(np.frombuffer(b, k) for b, k in zip(s[1:], kinds, strict=True))
+    return tuple(_unpacked(b, k) for b, k in zip(s[1:], _KINDS, strict=True))
 
 
-def _sweep(totals: dict, turn: int):
+def _tables(side: int):
+    """Each block's tables by word and by context, sent to the ranges of these."""
+
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in parts:
-            rows = []
             for s in p.itertuples(index=False):
-                words, counts, pairs, customers, tables, sums, parent, own = _opened_state(s)
-                rng = np.random.default_rng([turn, int(s.owner)])
-                at, context = pairs >> 8, pairs & 255
-                guests = np.bincount(at, tables, minlength=len(words))
-                likely = _parent(guests, own, totals)
-                tables = seated(customers, (STRENGTH + DISCOUNT * totals["tables"][context]) * likely[at], DISCOUNT, rng)
-                guests = np.bincount(at, tables, minlength=len(words)).astype(np.int64)
-                fresh = (PARENT_STRENGTH + PARENT_DISCOUNT * totals["own"]) * totals["base"]
-                own = seated(guests, np.full(len(words), fresh), PARENT_DISCOUNT, rng)
-                if turn >= BURN_IN:
-                    # The parent's totals of this very sweep aren't known yet; they are applied when the shares are used.
-                    sums, parent = sums + tables, parent + guests - PARENT_DISCOUNT * own
-                rows.append((s.owner, *(x.tobytes() for x in (words, counts, pairs, customers, tables, sums, parent, own))))
-            yield pd.DataFrame(rows, columns=p.columns)
+                words, contexts, word, context, _, tables, _ = _opened_state(s)
+                rows = []
+                for as_word, hashes, at in ((True, words, word), (False, contexts, context)):
+                    n = np.bincount(at, tables, minlength=len(hashes)).astype(np.int32)
+                    rows += [(k, s.block, as_word, _packed(hashes[cut]), _packed(n[cut])) for k, cut in _cut(_range(hashes, side * side))]
+                yield pd.DataFrame(rows, columns=["range", "block", "as_word", "words", "tables"])
 
     return run
 
 
-def _parent(guests: np.ndarray, own: np.ndarray, totals: dict) -> np.ndarray:
-    fresh = (PARENT_STRENGTH + PARENT_DISCOUNT * totals["own"]) * totals["base"]
-    return (guests - PARENT_DISCOUNT * own + fresh) / (PARENT_STRENGTH + totals["guests"])
+_BOOK = "range long, block long, as_word boolean, words binary, shares binary, tables binary, guests long, own long, known long"
 
 
-def _totals(state: DataFrame) -> dict:
-    """Sums over all owners: customers and tables of each restaurant, and the known words."""
+def _booked(totals: dict | None, turn: int):
+    """Sums up a range's words and seats the parent's customers, at one table a word to begin with.
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for p in parts:
-            for s in p.itertuples(index=False):
-                _, counts, pairs, customers, tables, sums, _, own = _opened_state(s)
-                each = [np.bincount(pairs & 255, x, minlength=256) for x in (customers, tables, sums)]
-                yield pd.DataFrame({"place": range(770), "n": np.concatenate([*each, [own.sum(), (counts > 0).sum()]])})
-
-    n = np.zeros(770)
-    for r in state.mapInPandas(run, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).collect():
-        n[r.place] = r.n
-    return {"customers": n[:256], "tables": n[256:512], "sums": n[512:768], "guests": n[256:512].sum(), "own": n[768], "known": int(n[769]), "base": 1 / (n[769] + 1)}
-
-
-def _answers(totals: dict):
-    mean_tables = totals["sums"] / SAMPLES
-
-    def run(messages: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        words, counts, pairs, customers, _, sums, parent, _ = _opened_state(next(state.itertuples(index=False)))
-        # Averaged over the samples; what is left of one goes to the base.
-        likely = (parent / SAMPLES + totals["left"] * totals["base"]) / (PARENT_STRENGTH + mean_tables.sum())
-        out = []
-        for m in messages.itertuples():
-            own, at, context, _ = _opened(m)
-            place = np.searchsorted(words, own)
-            key = place[at] * 256 + context
-            found = np.minimum(np.searchsorted(pairs, key), max(0, len(pairs) - 1))
-            seen = np.where(pairs[found] == key, customers[found] - DISCOUNT * sums[found] / SAMPLES, 0) if len(pairs) else np.zeros(len(key))
-            backed = (STRENGTH + DISCOUNT * mean_tables[context]) * likely[place[at]]
-            chance = (seen + backed) / (STRENGTH + totals["customers"][context])
-            out.append((m.chunk, m.owner, counts[place].astype(np.int64).tobytes(), chance.astype(np.float32).tobytes()))
-        return pd.DataFrame(out, columns=["chunk", "owner", "counts", "chances"])
+    A row without a block holds the range's words, with their share of the parent and
+    their tables as contexts; the others bring each block what it needs of these.
+    """
+
+    def run(sent: pd.DataFrame) -> pd.DataFrame:
+        k = int(sent["range"].iloc[0])
+        words = np.unique(_joined(sent["words"], np.uint64))
+        n = {True: np.zeros(len(words), np.int64), False: np.zeros(len(words), np.int64)}
+        places = []
+        for m in sent.itertuples():
+            places.append(np.searchsorted(words, _unpacked(m.words, np.uint64)))
+            n[bool(m.as_word)][places[-1]] += _unpacked(m.tables, np.int32)
+        guests, opened = n[True], n[False]
+        own = np.minimum(guests, 1)
+        if totals:
+            own = seated(guests, np.full(len(words), _fresh(totals)), PARENT_DISCOUNT, np.random.default_rng([turn, k, 1]))
+        shares = guests - PARENT_DISCOUNT * own
+        rows = [(k, None, None, _packed(words), _packed(shares), _packed(opened), guests.sum(), own.sum(), len(words))]
+        for m, at in zip(sent.itertuples(), places, strict=True):
+            rows.append((k, m.block, m.as_word, None, _packed(shares[at]) if m.as_word else None, None if m.as_word else _packed(opened[at]), 0, 0, 0))
+        return pd.DataFrame(rows, columns=[c.split()[0] for c in _BOOK.split(", ")]).astype({"block": "Int64", "as_word": "boolean"})
+
+    return run
+
+
+def _fresh(totals: dict) -> float:
+    """The weight of a word's new table in the parent restaurant."""
+    return (PARENT_STRENGTH + PARENT_DISCOUNT * totals["own"]) * totals["base"]
+
+
+def _totals(book: DataFrame) -> dict:
+    """The parent's customers and tables, and the known words."""
+    n = book.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("guests", "own", "known"))).first()
+    return {"guests": n.guests, "own": n.own, "known": n.known, "base": 1 / (n.known + 1)}
+
+
+def _sweep(totals: dict, turn: int):
+    def run(state: pd.DataFrame, book: pd.DataFrame) -> pd.DataFrame:
+        s = next(state.itertuples(index=False))
+        words, contexts, word, context, customers, _, sums = _opened_state(s)
+        book = book.sort_values("range")
+        as_word = book["as_word"].astype(bool)
+        likely = (_joined(book["shares"][as_word], np.float64) + _fresh(totals)) / (PARENT_STRENGTH + totals["guests"])
+        opened = _joined(book["tables"][~as_word], np.int64)
+        tables = seated(customers, (STRENGTH + DISCOUNT * opened[context]) * likely[word], DISCOUNT, np.random.default_rng([turn, int(s.block)]))
+        return _row(s.block, words, contexts, word, context, customers, tables, sums + tables if turn >= BURN_IN else sums)
+
+    return run
+
+
+def _seen(messages: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """What the customers of each asked pair weigh, averaged over the samples."""
+    words, contexts, word, context, customers, _, sums = _opened_state(next(state.itertuples(index=False)))
+    pairs, weight = word.astype(np.int64) * len(contexts) + context, customers - DISCOUNT * sums / SAMPLES
+    out = []
+    for m in messages.itertuples():
+        own, before, w, u = _opened_pairs(m)
+        (own, is_word), (before, is_context) = _found(words, own), _found(contexts, before)
+        place, there = _found(pairs, own[w] * len(contexts) + before[u])
+        there &= is_word[w] & is_context[u]
+        seen = np.zeros(len(there), np.float32)
+        seen[there] = weight[place[there]]
+        out.append((m.chunk, m.block, _packed(seen)))
+    return pd.DataFrame(out, columns=["chunk", "part", "seen"])
+
+
+def _known(left: float, guests: float):
+    """Each asked word's count, its chance in the parent restaurant and its tables as a context, averaged over the samples."""
+
+    def run(asked: pd.DataFrame, books: pd.DataFrame) -> pd.DataFrame:
+        words = _unpacked(books["words"].iloc[0], np.uint64) if len(books) else np.zeros(0, np.uint64)
+        # The last place stands for all words that aren't known.
+        counts, shares, tables = np.zeros(len(words) + 1, np.int64), np.zeros(len(words) + 1), np.zeros(len(words) + 1)
+        for b in books.itertuples():
+            shares[:-1] += _unpacked(b.shares, np.float64) / SAMPLES
+            tables[:-1] += _unpacked(b.tables, np.int64) / SAMPLES
+        places = []
+        for m in asked.itertuples():
+            place, there = _found(words, _unpacked(m.words, np.uint64))
+            places.append(np.where(there, place, len(words)))
+            np.add.at(counts, places[-1], _unpacked(m.counts, np.int64))
+        likely, tables = ((shares + left) / (PARENT_STRENGTH + guests)).astype(np.float32), tables.astype(np.float32)
+        out = [(m.chunk, m.range, _packed(counts[at]), _packed(likely[at]), _packed(tables[at])) for m, at in zip(asked.itertuples(), places, strict=True)]
+        return pd.DataFrame(out, columns=["chunk", "part", "counts", "likely", "tables"])
 
     return run
 
 
-def _scores(contexts: np.ndarray, total: int, known: int):
+def _scores(side: int, total: int, known: int):
     def run(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         r = next(chunks.itertuples())
         sizes, words, tokens, _ = _read(r)
-        _, which = _pairs(sizes, words, tokens, contexts)
-        answers = answers.sort_values("owner")
-        counts = np.frombuffer(b"".join(answers["counts"]), np.int64)
-        chances = np.log10(np.frombuffer(b"".join(answers["chances"]), np.float32).astype(float))
+        context, word, _, which = _pairs(words, tokens, side)
+        answers = answers.sort_values("part")
+        of_pairs, of_words = answers[answers["seen"].notna()], answers[answers["seen"].isna()]
+        counts, likely, tables = (_joined(of_words[c], k) for c, k in (("counts", np.int64), ("likely", np.float32), ("tables", np.float32)))
+        # Every training word is followed by another or the end, so a context has as many customers as it has occurrences.
+        backed = (STRENGTH + DISCOUNT * tables[context]) * likely[word]
+        chances = np.log10((_joined(of_pairs["seen"], np.float32) + backed) / (STRENGTH + counts[context]))
         starts = np.cumsum(sizes) - sizes
         add = lambda x: np.add.reduceat(x, starts)
         base = np.log10((counts + 1) / (total + known + 1))
@@ -262,24 +360,32 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(True)).alias("held"), F.col(text_col).alias("text"))
     id_type = rows.select("id").limit(0).toArrow().schema.field(0).type
-    chunks = settled(rows.mapInArrow(_pack(id_type), f"chunk long, ids array<{kind.simpleString()}>, held array<boolean>, sizes binary, words binary, tokens binary"), "token-chunks")
-    often = settled(chunks.mapInPandas(_frequent, "word long, n long, all boolean").groupBy("word", "all").agg(F.sum("n").alias("n")), "frequent-words")
-    total = (often.where("all").first() or {"n": 0})["n"]
-    contexts = np.sort(np.array([r.word for r in often.where(~F.col("all") & (F.col("n") >= CONTEXT_SHARE * total)).collect()], np.int64).view(np.uint64))
-    owners = 1 + total // OWNER_TOKENS
-
-    schema = "chunk long, owner long, words binary, each binary, contexts binary, counts binary"
-    messages = settled(chunks.mapInPandas(_messages(contexts, owners), schema), "word-counts")
-    state = settled(messages.groupBy("owner").applyInPandas(_gathered, _STATE), "seating")
-    left = 0.0
-    totals = _totals(state)
+    chunks = settled(rows.mapInArrow(_pack(id_type), f"chunk long, ids array<{kind.simpleString()}>, held array<boolean>, sizes binary, words binary, tokens binary, learnt long"), "token-chunks")
+    total = chunks.agg(F.sum("learnt")).first()[0] or 0
+    # As many ranges of words as blocks, and as many blocks to a side as ranges to a block.
+    side = ceil(sqrt(1 + total // OWNER_TOKENS))
+
+    pairs = settled(chunks.mapInPandas(_pair_counts(side), "chunk long, block long, words binary, contexts binary, places binary, each binary, counts binary"), "pair-counts")
+    state = settled(pairs.groupBy("block").applyInPandas(_gathered, _STATE), "seating")
+    tables = "range long, block long, as_word boolean, words binary, tables binary"
+    summed = lambda totals, turn: state.mapInPandas(_tables(side), tables).groupBy("range").applyInPandas(_booked(totals, turn), _BOOK)
+    book = settled(summed(None, 0), "word-tables")
+    totals, samples, left, guests = _totals(book), [], 0.0, 0.0
     for turn in range(BURN_IN + SAMPLES):
-        state = settled(state.mapInPandas(_sweep(totals, turn), _STATE), "seating", state)
-        totals = _totals(state)
+        seating = state.groupBy("block").cogroup(book.where("block is not null").groupBy("block")).applyInPandas(_sweep(totals, turn), _STATE)
+        state = settled(seating, "seating", state)
+        book = settled(summed(totals, turn), "word-tables", None if samples else book)
+        totals = _totals(book)
         if turn >= BURN_IN:
-            left += (PARENT_STRENGTH + PARENT_DISCOUNT * totals["own"]) / SAMPLES
-    totals["left"] = left
-    answers = messages.groupBy("owner").cogroup(state.groupBy("owner")).applyInPandas(_answers(totals), "chunk long, owner long, counts binary, chances binary")
+            samples.append(book.where("block is null").select("range", "words", "shares", "tables"))
+            left, guests = left + _fresh(totals) / SAMPLES, guests + totals["guests"] / SAMPLES
+    seen = pairs.groupBy("block").cogroup(state.groupBy("block")).applyInPandas(_seen, "chunk long, part long, seen binary")
+    seen = settled(seen, "pair-answers", pairs)
+    asked = chunks.mapInPandas(_word_counts(side), "chunk long, range long, words binary, counts binary")
+    known = asked.groupBy("range").cogroup(reduce(DataFrame.unionByName, samples).groupBy("range"))
+    known = known.applyInPandas(_known(left, guests), "chunk long, part long, counts binary, likely binary, tables binary")
+    known = settled(known, "word-answers", state)
+    answers = known.unionByName(seen, allowMissingColumns=True)
     result = f"id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_scores(contexts, total, totals["known"]), result)
+    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_scores(side, total, totals["known"]), result)
     return scores.withColumnRenamed("id", id_col)
