@@ -162,15 +162,50 @@ def container_scores(html: str) -> dict[str, float]:
     return scores
 
 
+def whole_article(blocks: list[Block], paths: list[str], path: str) -> set[int]:
+    """The containers that hold all of the article of which ``path`` has a part.
+
+    That is the outermost article around it, else the outermost main element, and
+    from there any container further out that holds running text itself. What is
+    added must be more text than links. The body is never taken.
+    """
+    inside = [b for b in blocks if any(paths[c] == path for c in b.containers)]
+    if not inside:
+        return set()
+    chain = inside[0].containers
+    depth = next(d for d, c in enumerate(chain) if paths[c] == path)
+    tags = ["body", *(paths[c][len(paths[outer]) + 1 :].split(".")[0] for outer, c in zip(chain, chain[1 : depth + 1]))]
+    held = {id(b) for b in inside}
+
+    def added(d: int) -> list[Block]:
+        tops = {b.containers[d] for b in inside}
+        return [b for b in blocks if len(b.containers) > d and b.containers[d] in tops and id(b) not in held]
+
+    def is_text(more: list[Block]) -> bool:
+        return sum(len(b.text) - 2 * b.linked for b in more) >= 0
+
+    best = depth
+    for tag in ("article", "main"):
+        if outer := [d for d in range(1, depth + 1) if tags[d] == tag and is_text(added(d))]:
+            best = outer[0]
+            break
+    for d in range(best - 1, 0, -1):
+        more = added(d)
+        if any(len(b.containers) == d + 1 and b.text.count(" ") >= 10 and 3 * b.linked < len(b.text) for b in more) and is_text(more):
+            best = d
+    return {b.containers[best] for b in inside}
+
+
 def main_text(html: str, winners: list[str]) -> str:
-    """The blocks of the first winning path that the page has, else of its own best container."""
+    """The article around the first winning path that the page has, else around its own best container."""
     blocks, paths = page_blocks(html)
     found = set(paths)
     path = next((p for p in winners if p in found), None)
     if path is None or not any(paths[c] == path for b in blocks for c in b.containers):
         scores = container_scores(html)
         path = max(scores, key=scores.get, default=None)
-    return "\n".join(b.text for b in blocks if any(paths[c] == path for c in b.containers))
+    whole = whole_article(blocks, paths, path) if path is not None else set()
+    return "\n".join(b.text for b in blocks if not whole.isdisjoint(b.containers))
 
 
 def _votes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
