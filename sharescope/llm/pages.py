@@ -44,6 +44,9 @@ FURNITURE = frozenset(
     "pagination pager promo promoted promotion related recommended reply replies respond share sharing shares sidebar "
     "social sponsor sponsored subscribe subscription toolbar widget contentinfo complementary search".split()
 )
+# First and last words of names that tell of a page's state or kind, as in has-sidebar, no-comments or search-page.
+STATES = frozenset("has have no not with without is hide show".split())
+KINDS = frozenset("page layout template body enabled disabled open closed".split())
 # Paths that a host's vote can choose.
 WINNERS = 3
 
@@ -61,11 +64,23 @@ class Block:
         self.text, self.linked, self.containers = text, linked, containers
 
 
-def page_blocks(html: str) -> tuple[list[Block], list[str]]:
+def names_furniture(names: str) -> bool:
+    """Whether one of the class names, ids or roles is that of page furniture."""
+    for name in names.split():
+        said = [w for w in re.split(r"[^a-z]+", name) if w]
+        if not FURNITURE.isdisjoint(said) and said[0] not in STATES and said[-1] not in KINDS:
+            return True
+    return False
+
+
+def page_blocks(html: str, spared: frozenset[int] = frozenset()) -> tuple[list[Block], list[str]]:
     """The blocks of a page outside furniture, and the path of each container.
 
     Unclosed, crossed and cut-off elements are closed as browsers do: an end tag
     closes the nearest open element of its name, and without one it is skipped.
+    An element that only its names mark as furniture stays if it holds the page's
+    main element or only article, or if nothing is left without such elements.
+    ``spared`` has the places where elements that stay begin.
     """
     blocks: list[Block] = []
     paths: list[str] = ["body"]
@@ -74,6 +89,11 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
     around: list[int] = [0]
     parts: list[str] = []
     linked, links, at = 0, 0, 0
+    # Where open elements begin that their names mark as furniture, by their place in the stack; and all of them.
+    named: dict[int, int] = {}
+    marked: set[int] = set()
+    # The marked elements around the first main element and the first article; none if it stands free.
+    holders: dict[str, set[int]] = {}
 
     def flush() -> None:
         nonlocal linked
@@ -87,6 +107,7 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
         nonlocal links
         while len(stack) > depth:
             tag, _, own = stack.pop()
+            named.pop(len(stack), None)
             if tag == "a":
                 links -= 1
             if own:
@@ -124,12 +145,20 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
         if tag in VOID or m[3].endswith("/") and tag in ("svg", "path"):
             continue
         names = {k.lower(): (a or b or c or "").lower() for k, a, b, c in _NAMED.findall(m[3])} if m[3] else {}
-        said = re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')} {names.get('role', '')}") if names else ()
+        by_name = bool(names) and names_furniture(f"{names.get('class', '')} {names.get('id', '')} {names.get('role', '')}")
         furniture = tag in DROPPED or "hidden" in names or names.get("aria-hidden") == "true"
-        furniture = furniture or tag not in ("body", "html", "article", "main") and not FURNITURE.isdisjoint(said)
         # A header inside the article holds its title.
-        if tag == "header" and any(paths[i].rpartition(">")[2].split(".")[0] in ("article", "main") for i in around) and FURNITURE.isdisjoint(said):
+        if tag == "header" and any(paths[i].rpartition(">")[2].split(".")[0] in ("article", "main") for i in around) and not by_name:
             furniture = False
+        if tag in ("article", "main"):
+            # Comments can be articles too.
+            if not by_name and (tag not in holders or not named):
+                holders[tag] = set(named.values())
+        elif by_name and tag not in ("body", "html") and at not in spared:
+            if not furniture:
+                named[len(stack)] = at
+                marked.add(at)
+            furniture = True
         own = 0
         if tag in CONTAINERS and tag != "body" and not stack[-1][1]:
             classes = ".".join(sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").split()} - {""}))
@@ -143,7 +172,8 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
             if tag in DROPPED or tag == "title":
                 at = end.start() if end else len(html)
     flush()
-    return blocks, paths
+    kept = holders.get("main", set()) | holders.get("article", set()) or (set() if blocks else marked)
+    return page_blocks(html, spared | kept) if kept else (blocks, paths)
 
 
 def container_scores(html: str) -> dict[str, float]:
