@@ -91,7 +91,8 @@ def mix_sources(
     ``size`` counts the text's words (null: 0), ``source_size`` those of its source
     and ``target`` the words the source should give. ``taken`` is at most
     ``max_repeats`` times ``size``: all words ``copies`` times, and ``part`` words
-    more from word ``part_from`` on (from 0). The same rows and seed give the same
+    more from word ``part_from`` on (from 0), which go on at the text's beginning
+    where they pass its end. The same rows and seed give the same
     mix. Rows without a source form a source of their own. Rows that repeat an id
     and a size are told apart only by their place in the order. Without any words,
     all is 0.
