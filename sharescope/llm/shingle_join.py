@@ -85,7 +85,7 @@ def block_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     if int((n + n * 100 / percent) * (100 - percent) / (100 + percent)) < 1:
         return np.zeros(0, np.uint64)  # only an equal set is similar enough
     own, out = _level(n), []
-    for level in {own, _level(n * 100 / percent + 1e-6)}:
+    for level in range(own, _level(n * 100 / percent + 1e-6) + 1):
         blocks = _blocks(level, percent)
         block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
