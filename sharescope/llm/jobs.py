@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, host_rules, language_model, mixing, pages, quality, secrets, shingle_join, site_lines, tokens
+from . import centroids, fingerprints, host_rules, language_model, minmax, mixing, pages, quality, secrets, shingle_join, site_lines, tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,13 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where credentials stand in every document."""
     return secrets.secret_report(_documents(spark, folder))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster after ten rounds around eight centroids."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group of near duplicates stays."""
+    return minmax.near_duplicates(_documents(spark, folder))

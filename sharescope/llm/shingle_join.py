@@ -1,65 +1,36 @@
-"""Documents linked by the Jaccard similarity of their word n-grams, exactly.
+"""Documents linked by the Jaccard similarity of their word n-grams, as a sparse matrix product.
 
 The similarity of all documents is a product of the sparse matrix of documents
 by n-grams with its transpose. It is computed only where the sizes of two sets
 allow a link. The n-grams are dealt into blocks of columns by their hash. Sets of
-given sizes can link only if they differ in at most d n-grams, so out of d + 2
-blocks they agree wholly on two. Documents that agree on a block form families,
-and every link lies inside a family. Common passages can chain unlike documents
-into a large family; there the documents' rarest n-grams decide who stays
-together. A family's rows are multiplied in parts of bounded size, and each part reports only enough links to connect what is linked:
-a family of n near copies gives about n links, not n squared.
+given sizes can link only if they differ in at most d n-grams, so a known share of
+their blocks agrees wholly. Documents that agree on a block form families, and each
+family's rows are multiplied block by block. Each product reports only enough links
+to connect what is linked: a family of n near copies gives about n links, not n
+squared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from .graph import components
-from .tables import settled
-from .words import hashed_words, mixed
+from .near_sets import similar_sets
+from .words import mixed
 
-# Limits of what one part of a family's rows may hold.
-PART_DOCUMENTS = 1000
-PART_SHINGLES = 1_000_000
 # Columns that are multiplied at a time.
 COLUMNS = 2048
 # Sizes of one level differ by less than this factor.
 LEVEL = 1.25
+# Blocks that a set signs for each level. Where there are more, these are dealt at SPREAD
+# blocks for each differing n-gram, and linked sets agree on none of them with a chance of about 1e-10.
+SIGNED_BLOCKS = 48
+SPREAD = 1.2
 
 _ONE = np.uint64(1)
 
-
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's n-grams of ``width`` words.
-
-    A text with fewer words has their whole sequence as its only n-gram; one
-    without words has none.
-    """
-    for first, end, words, bounds in hashed_words(texts):
-        grams = np.zeros(max(0, len(words) - width + 1), np.uint64)
-        for k in range(width):
-            grams = mixed(grams + words[k : k + len(grams)])
-        for row in range(end - first):
-            a, b = bounds[row], bounds[row + 1]
-            if b - a >= width:
-                yield np.unique(grams[a : b - width + 1])
-            elif b > a:
-                short = np.full(1, b - a, np.uint64)
-                for w in words[a:b]:
-                    short = mixed(short + w)
-                yield short
-            else:
-                yield np.zeros(0, np.uint64)
-
-
 @lru_cache(4096)
 def _blocks(level: int, percent: int) -> int:
     """The number of column blocks for sets whose larger one has a size in ``level``."""
@@ -87,52 +58,21 @@ def block_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     own, out = _level(n), []
     for level in range(own, _level(n * 100 / percent + 1e-6) + 1):
         blocks = _blocks(level, percent)
-        block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
-        key = (block[starts] + _ONE) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level)
-        out.append(mixed(np.add.reduceat(mixed(grams), starts) + mixed(key)))
         apart = int(2 * LEVEL ** (level + 1) * (100 - percent) / (100 + percent))
-        if blocks - len(starts) >= blocks - apart:  # so many empty blocks that they could be all it shares
+        some = blocks > SIGNED_BLOCKS
+        if some:
+            blocks = max(SIGNED_BLOCKS, int(SPREAD * apart))
+        # The sorted hashes of a block stand together, those of the first blocks in front.
+        used = grams[: np.searchsorted(grams, np.uint64((SIGNED_BLOCKS << 64) // blocks))] if some and blocks > SIGNED_BLOCKS else grams
+        block = ((used >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
+        if len(starts):
+            key = (block[starts] + _ONE) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level)
+            out.append(mixed(np.add.reduceat(mixed(used), starts) + mixed(key)))
+        if not some and blocks - len(starts) >= blocks - apart:  # so many empty blocks that they could be all it shares
             empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block[starts])
             out.append(mixed(mixed((empty + _ONE) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level))))
-    return np.concatenate(out)
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    bounds = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64))
-
-
-def _sets(width: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, a, b, blocks = [], [], [], []
-            for grams in shingle_sets(batch.column(1), width):
-                sizes.append(len(grams))
-                a.append(int(mixed(grams).sum(dtype=np.uint64)))
-                b.append(int(mixed(grams ^ np.uint64(0x5BD1E9955BD1E995)).sum(dtype=np.uint64)))
-                blocks.append(block_signatures(grams, percent) if len(grams) else grams)
-            keys = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *keys, _lists(blocks)], ["id", "n_shingles", "key_a", "key_b", "blocks"])
-
-    return run
-
-
-def _hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by block and id, an edge from each id to the first of its block."""
-    last, hub = None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        block, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        start = np.ones(len(block), bool)
-        start[1:] = block[1:] != block[:-1]
-        first = node[np.maximum.accumulate(np.where(start, np.arange(len(block)), 0))]
-        if last is not None and block[0] == last:
-            first[: np.argmax(start[1:]) + 1 if start[1:].any() else len(block)] = hub
-        last, hub = block[-1], first[-1]
-        edges = np.unique(np.column_stack([node, first])[node != first], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+    return np.concatenate([np.zeros(0, np.uint64), *out])
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -161,30 +101,6 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _in_parts(families: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``families`` (node, component) with the number of parts that each is multiplied in."""
-    parts = F.greatest(F.ceil(F.count("*") / PART_DOCUMENTS), F.ceil(F.sum("n_shingles") / PART_SHINGLES))
-    counts = sizes.join(families, "node").groupBy("component").agg(parts.alias("parts"))
-    return settled(families.join(counts, "component"), "family-parts")
-
-
-def _rare_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect all linked sets, by the n-grams that the fewest sets hold.
-
-    Sets that link share one of the first n - ceil(n * percent / 100) + 1 n-grams of
-    each, in any order common to all. By rising count, those that no other set has
-    come first; they take up places without making an edge.
-    """
-    cells = sets.select("node", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
-    counts = cells.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
-    counts = settled(counts, "shared-grams")
-    shared = cells.join(counts, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("shared"))
-    places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    first = shared.select("node", F.explode(F.slice("shared", F.lit(1), F.greatest(F.lit(0), places).cast("int"))).alias("s"))
-    first = first.select(F.col("s.gram").alias("block"), "node")
-    return first.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_hubs, "a long, b long")
-
-
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
     """One row per row of ``docs``: the size of its set of n-grams and its component.
 
@@ -195,46 +111,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     component and links nothing. Rows that repeat an id count as one document with
     all their links. No rows give no rows.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sets = settled(rows.mapInArrow(_sets(width, percent), "id long, n_shingles long, key_a long, key_b long, blocks array<long>"), "shingle-sets")
-    keys = ["key_a", "key_b", "n_shingles"]
-    classes = settled(sets.where("n_shingles > 0 and id is not null").groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
-    firsts = sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    blocks = firsts.select(F.explode("blocks").alias("block"), "id")
-    edges = blocks.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_hubs, "a long, b long")
-    families = settled(components(edges), "families")
-
-    # The blocks are by far the largest part of the sets, and have done their work.
-    sets = settled(sets.drop("blocks"), "set-keys", instead_of=sets)
-    firsts = sets.join(classes.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    sizes = firsts.select(F.col("id").alias("node"), "n_shingles")
-    members = _in_parts(families, sizes)
-
-    def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], _lists(list(shingle_sets(batch.column(0), width)))], ["node", "component", "parts", "grams"])
-
-    texts = rows.join(members, F.col("id") == F.col("node")).select("text", "node", "component", "parts")
-    matrix = texts.mapInArrow(incidence, "node long, component long, parts long, grams array<long>")
-    matrix = settled(matrix, "incidence")
-    large = matrix.where("parts > 1").select("node", "grams")
-    if not large.isEmpty():
-        nearer = _in_parts(components(_rare_edges(large, percent)), sizes)
-        matrix = matrix.where("parts = 1").unionByName(large.join(nearer, "node"))
-    own = F.pmod(F.xxhash64("node"), "parts")
-    matrix = matrix.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    matrix = matrix.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-
-    def multiply(part: pd.DataFrame) -> pd.DataFrame:
-        nodes = part["node"].to_numpy()
-        roots = linked([g.view(np.uint64) for g in part["grams"]], percent)
-        apart = roots != np.arange(len(nodes))
-        return pd.DataFrame({"a": nodes[apart], "b": nodes[roots[apart]]})
-
-    links = matrix.groupBy("component", "low", "high").applyInPandas(multiply, "a long, b long")
-    found = settled(components(links), "linked-sets")
-    named = classes.join(found, F.col("first") == F.col("node"), "left").select(*keys, F.coalesce("component", "first").alias("component_id"))
-    out = sets.select("id", *keys).join(settled(named, "set-components"), keys, "left")
-    return out.select(
-        F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
-    )
+
+    def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        made = [block_signatures(s, percent) if len(s) else s for s in sets]
+        return np.concatenate([np.zeros(0, np.uint64), *made]), np.array([len(m) for m in made], np.int64)
+
+    return similar_sets(docs, id_col, text_col, width, percent, signatures, linked)
