@@ -48,6 +48,16 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield made()
 
 
+def _finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of a task's edges with the smallest node that it reaches."""
+    held = list(batches)
+    if not sum(x.num_rows for x in held):
+        return
+    a, b = stars(*(np.concatenate([x.column(i).to_numpy() for x in held]) for i in (0, 1)))
+    roots = np.unique(b)
+    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([a, roots])), pa.array(np.concatenate([b, roots]))], ["node", "to"])
+
+
 def _reduced(edges: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
     return settled(edges.where("a != b").distinct().mapInArrow(_stars, "a long, b long"), "edges", instead_of)
 
@@ -60,11 +70,15 @@ def components(edges: DataFrame) -> DataFrame:
     node to its lowest neighbour and keeps only the edges between what was joined.
     Lowest is by number in one round, which folds stars at once, and by a hash
     drawn anew in the next, which shortens chains by a constant share. All rounds
-    are joins and aggregations over written tables.
+    are joins and aggregations over written tables. Once no more edges are left than
+    a task may hold, one task joins the rest.
     """
     edges = _reduced(edges.select("a", "b"))
     steps: list[DataFrame] = []
     while not edges.isEmpty():
+        if edges.count() <= HELD_EDGES:
+            steps.append(settled(edges.coalesce(1).mapInArrow(_finished, "node long, to long"), "joined-nodes"))
+            break
         turn = len(steps)
         rank = (lambda c: F.col(c)) if turn % 2 == 0 else (lambda c, turn=turn: F.xxhash64(c, F.lit(turn)))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
