@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from .tables import settled
 from .words import hashed_words
 
-CHUNK_TOKENS = 3_000_000
-OWNER_TOKENS = 4_000_000
+# Tokens of a chunk and of a block: a task holds several numbers for each.
+CHUNK_TOKENS = 1_000_000
+OWNER_TOKENS = 1_000_000
 # Discount and strength of the contexts' restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.7, 20.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.75, 100.0
@@ -303,23 +304,23 @@ def _seen(messages: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["chunk", "part", "seen"])
 
 
-def _known(left: float, guests: float):
-    """Each asked word's count, its chance in the parent restaurant and its tables as a context, averaged over the samples."""
+def _known(fresh: list[float], guests: list[int]):
+    """Each asked word's count, and for each sample its chance in the parent restaurant and its tables as a context."""
 
     def run(asked: pd.DataFrame, books: pd.DataFrame) -> pd.DataFrame:
         words = _unpacked(books["words"].iloc[0], np.uint64) if len(books) else np.zeros(0, np.uint64)
         # The last place stands for all words that aren't known.
-        counts, shares, tables = np.zeros(len(words) + 1, np.int64), np.zeros(len(words) + 1), np.zeros(len(words) + 1)
+        counts, shares, tables = np.zeros(len(words) + 1, np.int64), np.zeros((len(words) + 1, SAMPLES)), np.zeros((len(words) + 1, SAMPLES), np.float32)
         for b in books.itertuples():
-            shares[:-1] += _unpacked(b.shares, np.float64) / SAMPLES
-            tables[:-1] += _unpacked(b.tables, np.int64) / SAMPLES
+            shares[:-1, b.sample] = _unpacked(b.shares, np.float64)
+            tables[:-1, b.sample] = _unpacked(b.tables, np.int64)
         places = []
         for m in asked.itertuples():
             place, there = _found(words, _unpacked(m.words, np.uint64))
             places.append(np.where(there, place, len(words)))
             np.add.at(counts, places[-1], _unpacked(m.counts, np.int64))
-        likely, tables = ((shares + left) / (PARENT_STRENGTH + guests)).astype(np.float32), tables.astype(np.float32)
-        out = [(m.chunk, m.range, _packed(counts[at]), _packed(likely[at]), _packed(tables[at])) for m, at in zip(asked.itertuples(), places, strict=True)]
+        likely = ((shares + fresh) / (PARENT_STRENGTH + np.array(guests))).astype(np.float32)
+        out = [(m.chunk, m.range, _packed(counts[at]), _packed(likely[at].ravel()), _packed(tables[at].ravel())) for m, at in zip(asked.itertuples(), places, strict=True)]
         return pd.DataFrame(out, columns=["chunk", "part", "counts", "likely", "tables"])
 
     return run
@@ -333,8 +334,10 @@ def _scores(side: int, total: int, known: int):
         answers = answers.sort_values("part")
         of_pairs, of_words = answers[answers["seen"].notna()], answers[answers["seen"].isna()]
         counts, likely, tables = (_joined(of_words[c], k) for c, k in (("counts", np.int64), ("likely", np.float32), ("tables", np.float32)))
+        likely, tables = likely.reshape(-1, SAMPLES), tables.reshape(-1, SAMPLES)
+        # Each sample has a probability of its own for the word; ``seen`` is that part's average already.
+        backed = sum((STRENGTH + DISCOUNT * tables[context, k]) * likely[word, k] for k in range(SAMPLES)) / SAMPLES
         # Every training word is followed by another or the end, so a context has as many customers as it has occurrences.
-        backed = (STRENGTH + DISCOUNT * tables[context]) * likely[word]
         chances = np.log10((_joined(of_pairs["seen"], np.float32) + backed) / (STRENGTH + counts[context]))
         starts = np.cumsum(sizes) - sizes
         add = lambda x: np.add.reduceat(x, starts)
@@ -370,20 +373,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     tables = "range long, block long, as_word boolean, words binary, tables binary"
     summed = lambda totals, turn: state.mapInPandas(_tables(side), tables).groupBy("range").applyInPandas(_booked(totals, turn), _BOOK)
     book = settled(summed(None, 0), "word-tables")
-    totals, samples, left, guests = _totals(book), [], 0.0, 0.0
+    totals, samples, fresh, guests = _totals(book), [], [], []
     for turn in range(BURN_IN + SAMPLES):
         seating = state.groupBy("block").cogroup(book.where("block is not null").groupBy("block")).applyInPandas(_sweep(totals, turn), _STATE)
         state = settled(seating, "seating", state)
         book = settled(summed(totals, turn), "word-tables", None if samples else book)
         totals = _totals(book)
         if turn >= BURN_IN:
-            samples.append(book.where("block is null").select("range", "words", "shares", "tables"))
-            left, guests = left + _fresh(totals) / SAMPLES, guests + totals["guests"] / SAMPLES
+            samples.append(book.where("block is null").select("range", "words", "shares", "tables", F.lit(turn - BURN_IN).alias("sample")))
+            fresh.append(_fresh(totals))
+            guests.append(totals["guests"])
     seen = pairs.groupBy("block").cogroup(state.groupBy("block")).applyInPandas(_seen, "chunk long, part long, seen binary")
     seen = settled(seen, "pair-answers", pairs)
     asked = chunks.mapInPandas(_word_counts(side), "chunk long, range long, words binary, counts binary")
     known = asked.groupBy("range").cogroup(reduce(DataFrame.unionByName, samples).groupBy("range"))
-    known = known.applyInPandas(_known(left, guests), "chunk long, part long, counts binary, likely binary, tables binary")
+    known = known.applyInPandas(_known(fresh, guests), "chunk long, part long, counts binary, likely binary, tables binary")
     known = settled(known, "word-answers", state)
     answers = known.unionByName(seen, allowMissingColumns=True)
     result = f"id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
