@@ -194,7 +194,7 @@ def similar_sets(
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], as_lists(list(shingle_sets(part.column(0), width)))], ["node", "component", "members", "parts", "grams"])
 
     texts = rows.join(members, F.col("id") == F.col("node")).select("text", "node", "component", "members", "parts")
-    matrix = settled(texts.mapInArrow(incidence, "node long, component long, members long, parts long, grams array<long>"), "family-sets")
+    family_sets = matrix = settled(texts.mapInArrow(incidence, "node long, component long, members long, parts long, grams array<long>"), "family-sets")
     large, proven = matrix.where("parts > 1"), None
     if not large.isEmpty():
         proven, candidates = split_families(large, percent)
@@ -212,7 +212,7 @@ def similar_sets(
         return pd.DataFrame({"a": nodes[apart], "b": nodes[roots[apart]]})
 
     links = matrix.groupBy("component", "low", "high").applyInPandas(compare, "a long, b long")
-    found = settled(components(links if proven is None else links.union(proven)), "linked-sets")
+    found = settled(components(links if proven is None else links.union(proven)), "linked-sets", instead_of=family_sets)
     named = classes.join(found, F.col("first") == F.col("node"), "left").select(*keys, F.coalesce("component", "first").alias("component_id"))
     out = sets.join(settled(named, "set-components"), keys, "left")
     return out.select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))

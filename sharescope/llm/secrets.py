@@ -4,14 +4,16 @@ Three patterns find passwords and keys by the name before them, access key ids a
 long hexadecimal strings. What they find is labelled by pattern, and from a bounded
 sample of it one probabilistic automaton is inferred for each label: the strings
 form a prefix tree whose states are merged while their continuations are
-statistically compatible. Every other token that looks random is then scored by how
-likely an automaton is to write a string of its form.
+statistically compatible. Every other token that is long enough is then scored by how
+likely an automaton is to write a string of its form, and compared with one inferred in
+the same way from a sample of these tokens, which are ordinary words as a rule.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,14 +28,16 @@ KINDS = ("assign", "access", "hex", "format")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-# Tokens that the automata judge: 16 characters or more with both digits and letters.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Tokens that the automata judge are as long as the shortest labelled strings.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 # A text without a match of this has neither a pattern's match nor a token to judge.
-_WORTH = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]|[0-9a-f]{16}|[0-9][A-Za-z0-9+/_=-]{7}|[A-Za-z0-9+/_=-]{7}[0-9]"""
+_WORTH = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|[A-Za-z0-9+/_=-]{12}"""
 # Labelled strings of each kind that the automata are inferred from, at most.
 LEARNT = 1000
 # States differ when a share differs by more than chance allows at this level.
 ALPHA = 0.01
+# Visits that each state is taken to have had besides those seen, so that few strings aren't taken for a rule.
+UNSEEN = 8
 # The share of labelled strings that may score below the limit for others.
 MISSED = 0.02
 
@@ -46,16 +50,25 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(out)
 
 
+_FORMS = str.maketrans(
+    string.digits + string.ascii_letters, "0" * 10 + "a" * 6 + "z" * 20 + "A" * 6 + "Z" * 20
+)
+
+
 def form(value: str) -> str:
     """A string's characters as classes: digits, letters up to f, other letters, by case; others as they are."""
-    return re.sub("[g-z]", "z", re.sub("[a-f]", "a", re.sub("[G-Z]", "Z", re.sub("[A-F]", "A", re.sub("[0-9]", "0", value)))))
+    return value.translate(_FORMS)
 
 
 class Automaton:
-    """A deterministic probabilistic automaton inferred from strings by state merging."""
+    """A deterministic probabilistic automaton inferred from strings by state merging.
+
+    Every visit to a state ends there or uses one of its arcs, so the chances out of
+    a state add up to 1.
+    """
 
     def __init__(self, strings: list[str], alpha: float = ALPHA):
-        self.count, self.stop, self.next = [0], [0], [{}]
+        self.count, self.stop, self.next, self.uses = [0], [0], [{}], [{}]
         self.slack = math.sqrt(0.5 * math.log(2 / alpha))
         for s in strings:
             state = 0
@@ -66,32 +79,33 @@ class Automaton:
                     self.count.append(0)
                     self.stop.append(0)
                     self.next.append({})
+                    self.uses.append({})
+                self.uses[state][c] = self.uses[state].get(c, 0) + 1
                 state = self.next[state][c]
                 self.count[state] += 1
             self.stop[state] += 1
         self._merge_states()
-        self.limit = -math.inf
+        self.limit = math.inf
         scores = sorted(self.score(s) for s in strings)
         if scores:
             self.limit = scores[int(len(scores) * MISSED)]
 
     def _merge_states(self) -> None:
-        settled_states, open_arcs = [0], [(0, c) for c in sorted(self.next[0])]
-        while open_arcs:
-            open_arcs.sort(key=lambda a: -self.count[self.next[a[0]][a[1]]])
-            source, symbol = open_arcs.pop(0)
+        kept, known = [0], {0}
+        while True:
+            # Of the states next to those kept, the most visited one is merged or kept.
+            open_arcs = [(s, c) for s in kept for c in sorted(self.next[s]) if self.next[s][c] not in known]
+            if not open_arcs:
+                return
+            source, symbol = max(open_arcs, key=lambda a: self.count[self.next[a[0]][a[1]]])
             state = self.next[source][symbol]
-            if state in settled_states:
-                continue
-            match = next((s for s in settled_states if self._compatible(s, state)), None)
+            match = next((s for s in kept if self._compatible(s, state)), None)
             if match is None:
-                settled_states.append(state)
-                open_arcs += [(state, c) for c in sorted(self.next[state])]
+                kept.append(state)
+                known.add(state)
             else:
                 self.next[source][symbol] = match
                 self._fold(match, state)
-                known = set(settled_states)
-                open_arcs = [(s, c) for s in settled_states for c in sorted(self.next[s]) if self.next[s][c] not in known]
 
     def _compatible(self, a: int, b: int) -> bool:
         todo = [(a, b)]
@@ -102,9 +116,9 @@ class Automaton:
             if abs(self.stop[a] / n - self.stop[b] / m) > most:
                 return False
             for c in self.next[a].keys() | self.next[b].keys():
-                x, y = self.next[a].get(c), self.next[b].get(c)
-                if abs((self.count[x] / n if x is not None else 0) - (self.count[y] / m if y is not None else 0)) > most:
+                if abs(self.uses[a].get(c, 0) / n - self.uses[b].get(c, 0) / m) > most:
                     return False
+                x, y = self.next[a].get(c), self.next[b].get(c)
                 if x is not None and y is not None and y != x:
                     todo.append((x, y))
         return True
@@ -116,22 +130,29 @@ class Automaton:
             self.count[a] += self.count[b]
             self.stop[a] += self.stop[b]
             for c, y in self.next[b].items():
+                self.uses[a][c] = self.uses[a].get(c, 0) + self.uses[b][c]
                 if c in self.next[a]:
                     todo.append((self.next[a][c], y))
                 else:
                     self.next[a][c] = y
 
-    def score(self, string: str) -> float:
-        """The mean log likelihood of the string's characters; minus infinity if it can't be written."""
+    def score(self, written: str) -> float:
+        """The mean log likelihood of the string's characters and its end; minus infinity if it can't be written."""
         state, total = 0, 0.0
-        for c in string:
-            to = self.next[state].get(c)
-            if to is None:
+        for c in written:
+            used = self.uses[state].get(c)
+            if used is None:
                 return -math.inf
-            leaving = self.stop[state] + sum(self.count[x] for x in set(self.next[state].values()))
-            total += math.log(min(1.0, self.count[to] / max(1, leaving)))
-            state = to
-        return total / max(1, len(string))
+            total += math.log(used / (self.count[state] + UNSEEN))
+            state = self.next[state][c]
+        return (total + math.log(self.stop[state] / (self.count[state] + UNSEEN))) / (len(written) + 1) if self.stop[state] else -math.inf
+
+
+def looks_secret(token: str, automata: list[Automaton], ordinary: Automaton) -> bool:
+    """Whether an automaton of credentials writes the token's form as readily as its own, and more so than that of other tokens."""
+    written = form(token)
+    best = max((s for a in automata if (s := a.score(written)) >= a.limit), default=-math.inf)
+    return best > ordinary.score(written)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +177,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and kind (0 assign, 1 access, 2 hex, 3 format). Every pattern's matches are
     listed, overlapping ones of different kinds too; ``format`` spans overlap none of
     them. Null and empty texts have none. The automata learn from at most ``learnt``
-    distinct strings of each kind, drawn by hash; without any string of a kind, that
-    kind has no automaton. Whole texts of any length are scanned once.
+    distinct strings of each kind, drawn by hash, and as many other tokens; without any
+    string of a kind, that kind has no automaton. Whole texts of any length are scanned once.
     """
     span = "array<struct<start:int,end:int,kind:int,value:string>>"
     kind = docs.schema[id_col].dataType.simpleString()
@@ -168,12 +189,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         drawn = labelled.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(learnt).collect()
         if drawn:
             automata.append(Automaton([form(r.value) for r in drawn]))
+    others = found.select(F.explode("tokens.value").alias("value")).distinct() if automata else None
+    drawn = others.orderBy(F.xxhash64("value"), "value").limit(learnt).collect() if automata else []
+    ordinary = Automaton([form(r.value) for r in drawn])
 
     def judged(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for p in parts:
             spans = []
             for known, tokens in zip(p["found"], p["tokens"], strict=True):
-                more = [t for t in tokens if any(a.score(form(t["value"])) >= a.limit for a in automata)]
+                more = [t for t in tokens if looks_secret(t["value"], automata, ordinary)] if automata else []
                 spans.append([{k: s[k] for k in ("start", "end", "kind")} for s in sorted([*known, *more], key=lambda s: (s["start"], s["kind"]))])
             yield pd.DataFrame({"id": p["id"], "spans": spans})
 
