@@ -1,7 +1,7 @@
 """Run the full access report from the command line, e.g. under spark-submit.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt \\
-        sharescope/__main__.py <snapshot folder> <output folder> [--format json]
+        sharescope/__main__.py <snapshot folder> <output folder> [--format json] [--one-file]
 
 Loads and checks the nine tables, keeps in-scope resources, normalises
 policies, builds the sorted report and writes CSV, header and quarantine under
@@ -22,9 +22,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("snapshot", help="folder holding one export per inventory table")
     parser.add_argument("output", help="folder to write the run into")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--one-file", action="store_true", help="write the report as a single CSV file")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("sharescope").getOrCreate()
-    result = checkup_run(spark, args.snapshot, args.output, fmt=args.format)
+    result = checkup_run(spark, args.snapshot, args.output, fmt=args.format, one_file=args.one_file)
     print(f"committed run {result.run_id} at {result.run_dir}")
 
 

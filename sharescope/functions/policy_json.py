@@ -7,7 +7,7 @@ they had been normalised first:
 * a ``Statement`` object is a one-element array;
 * ``Principal: "*"`` is ``{"AWS": ["*"]}``;
 * a single ``Principal.AWS`` value is a one-element array;
-* an ``AWS`` entry of only digits is the root ARN of that account.
+* an ``AWS`` text of only digits is the root ARN of that account.
 
 Functions taking a ``node`` expect a variant column already extracted by the
 caller, so each path is read once per row even where a rule looks at it twice.
@@ -35,7 +35,7 @@ NARROWING_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 BLANK_TEXT = r"^\s*$"
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 ENTRY_TYPE = "array<struct<operator:string,cond_key:string,values:array<string>>>"
 
 
@@ -121,7 +121,13 @@ def aws_principals_of(aws: Column, stmt: Column) -> Column:
 
     ``Service``, ``Federated`` and ``CanonicalUser`` principals give nothing.
     """
-    entries = F.transform(F.transform(as_list(aws), as_text), normalize_principal_entry)
+    def entry(node: Column) -> Column:
+        text = as_text(node)
+        # A bare number isn't text, so it is kept as it is written.
+        bare = text.rlike(DIGITS) & (F.schema_of_variant(node) != F.lit("STRING"))
+        return F.when(bare, text).otherwise(normalize_principal_entry(text))
+
+    entries = F.transform(as_list(aws), entry)
     return (
         F.when(aws.isNotNull(), entries)
         .when(principal_is_star(stmt), F.array(F.lit(STAR)))

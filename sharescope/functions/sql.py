@@ -1,127 +1,88 @@
 """The account-resolution rules as Spark SQL functions, for analysts' own queries.
 
-:func:`register` creates temporary SQL functions in a session:
-
-* ``arn_account_id(arn)``: ``*`` stays ``*``, else the ARN's fifth ``:`` field.
-* ``all_to_star(entry)``: ``all`` in any case becomes ``*``.
-* ``json_all_to_star(entry_json)``: the same for a JSON string value.
-* ``snapshot_account_id(permission_json)``: ``Group`` before ``UserId``, then ``all_to_star``.
-* ``extract_account_ids(value)``: table function; the account a condition value names.
-* ``condition_allowed_accounts(condition_json)``: table function; the accounts a
-  statement's ``Condition`` narrows it to, or ``*``.
-* ``allowed_account_ids(statement_json)``: table function; the account of each
-  ``Principal.AWS`` entry of an allowing statement, read as the findings read
-  it (``Principal: "*"``, a single value, a bare account id).
-
-* ``allowed_account_list(statement_json)``: the same accounts as an array, for
-  ``explode`` over large tables.
-
-All return NULL (or no rows) for NULL input. Table functions are called through
-``LATERAL`` in a ``FROM`` clause; on large tables prefer the array form, which
-Spark inlines where the rows are instead of joining on the argument.
+:func:`register` creates temporary SQL functions in a session. Each takes JSON or
+text as the exports hold it and reads it as the findings do:
+
+* ``named_account(value)``: the account that a condition value names; ``*`` for anyone.
+* ``sharing_account(entry)``: the account of one entry of a sharing list, an object of
+  an image or volume snapshot or a text of a database snapshot.
+* ``principal_accounts(statement)``: the accounts of a statement's AWS principals.
+* ``condition_accounts(statement)``: the accounts that its conditions narrow it to, or ``*``.
+* ``granted_accounts(statement)``: the accounts that it lets in, none unless it allows.
+
+The last three return arrays, to be exploded from a subquery, so that they run where
+the rows are, without a join. NULL gives NULL.
+
+The bodies are put together from the tables of rules that the column expressions use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_SCALAR = {
-    "arn_account_id": """
-        CREATE OR REPLACE TEMPORARY FUNCTION arn_account_id(arn STRING) RETURNS STRING
-        RETURN CASE WHEN arn = '*' THEN '*' ELSE split_part(arn, ':', 5) END""",
-    "all_to_star": """
-        CREATE OR REPLACE TEMPORARY FUNCTION all_to_star(identifier STRING) RETURNS STRING
-        RETURN CASE WHEN lower(identifier) = 'all' THEN '*' ELSE identifier END""",
-    "json_all_to_star": """
-        CREATE OR REPLACE TEMPORARY FUNCTION json_all_to_star(identifier STRING) RETURNS STRING
-        RETURN all_to_star(try_variant_get(try_parse_json(identifier), '$', 'string'))""",
-    "snapshot_account_id": """
-        CREATE OR REPLACE TEMPORARY FUNCTION snapshot_account_id(perm STRING) RETURNS STRING
-        RETURN all_to_star(coalesce(
-            try_variant_get(try_parse_json(perm), '$.Group', 'string'),
-            try_variant_get(try_parse_json(perm), '$.UserId', 'string'), ''))""",
-}
-
-_TABLE = {
-    "extract_account_ids": """
-        CREATE OR REPLACE TEMPORARY FUNCTION extract_account_ids(inval STRING)
-        RETURNS TABLE (account_id STRING)
-        RETURN SELECT CASE WHEN inval = '*' THEN '*'
-                           WHEN inval LIKE 'arn:%' THEN arn_account_id(inval)
-                           ELSE inval END
-               WHERE inval IS NOT NULL""",
-    "condition_allowed_accounts": """
-        CREATE OR REPLACE TEMPORARY FUNCTION condition_allowed_accounts(cond STRING)
-        RETURNS TABLE (account_id STRING)
-        RETURN WITH entries AS (
-                 SELECT 'StringEquals' AS op, key, value
-                 FROM (SELECT explode(try_cast(try_variant_get(try_parse_json(cond), '$.StringEquals')
-                                               AS map<string, variant>)))
-                 WHERE lower(key) IN ('kms:calleraccount', 'aws:sourceowner', 'aws:principalaccount',
-                                      'aws:principalarn', 'aws:sourceaccount', 'aws:sourcearn')
-                 UNION ALL
-                 SELECT 'ArnEquals' AS op, key, value
-                 FROM (SELECT explode(try_cast(try_variant_get(try_parse_json(cond), '$.ArnEquals')
-                                               AS map<string, variant>)))
-                 WHERE lower(key) IN ('aws:principalarn', 'aws:sourcearn')
-               ),
-               vals AS (
-                 SELECT try_variant_get(v, '$', 'string') AS v
-                 FROM (SELECT explode(coalesce(try_cast(value AS array<variant>), array(value))) AS v FROM entries)
-               ),
-               named AS (
-                 SELECT DISTINCT CASE WHEN v = '*' THEN '*'
-                                      WHEN v LIKE 'arn:%' THEN arn_account_id(v)
-                                      ELSE v END AS account_id
-                 FROM vals WHERE v IS NOT NULL
-               )
-               SELECT account_id FROM named
-               UNION ALL
-               SELECT '*' WHERE NOT EXISTS (SELECT 1 FROM named)""",
-    "allowed_account_ids": """
-        CREATE OR REPLACE TEMPORARY FUNCTION allowed_account_ids(stmt STRING)
-        RETURNS TABLE (account_id STRING)
-        RETURN SELECT arn_account_id(CASE WHEN p RLIKE '^[0-9]+$' THEN 'arn:aws:iam::' || p || ':root' ELSE p END)
-               FROM (SELECT try_variant_get(e, '$', 'string') AS p
-                     FROM (SELECT explode(CASE
-                             WHEN try_variant_get(try_parse_json(stmt), '$.Principal.AWS') IS NOT NULL
-                             THEN coalesce(
-                                    try_cast(try_variant_get(try_parse_json(stmt), '$.Principal.AWS') AS array<variant>),
-                                    array(try_variant_get(try_parse_json(stmt), '$.Principal.AWS')))
-                             WHEN try_variant_get(try_parse_json(stmt), '$.Principal', 'string') = '*'
-                             THEN array(parse_json('"*"'))
-                           END) AS e))
-               WHERE try_variant_get(try_parse_json(stmt), '$.Effect', 'string') = 'Allow'""",
-}
-
-# Array-returning forms of the table functions. A scalar SQL function is
-# inlined into the calling query, so ``explode(f(col))`` runs where the rows
-# are; a table function called through LATERAL is planned as a join against the
-# distinct argument values, which shuffles every distinct argument.
-_LIST = {
-    "allowed_account_list": """
-        CREATE OR REPLACE TEMPORARY FUNCTION allowed_account_list(stmt STRING) RETURNS ARRAY<STRING>
-        RETURN CASE WHEN try_variant_get(try_parse_json(stmt), '$.Effect', 'string') = 'Allow' THEN
-          transform(
-            CASE WHEN try_variant_get(try_parse_json(stmt), '$.Principal.AWS') IS NOT NULL
-                 THEN transform(
-                        coalesce(
-                          try_cast(try_variant_get(try_parse_json(stmt), '$.Principal.AWS') AS array<variant>),
-                          array(try_variant_get(try_parse_json(stmt), '$.Principal.AWS'))),
-                        e -> try_variant_get(e, '$', 'string'))
-                 WHEN try_variant_get(try_parse_json(stmt), '$.Principal', 'string') = '*' THEN array('*')
-                 ELSE CAST(array() AS array<string>) END,
-            p -> CASE WHEN p = '*' THEN '*'
-                      WHEN p RLIKE '^[0-9]+$' THEN p
-                      ELSE split_part(p, ':', 5) END)
-        ELSE CAST(array() AS array<string>) END""",
-}
-
-FUNCTION_NAMES = tuple(_SCALAR) + tuple(_TABLE) + tuple(_LIST)
+from sharescope.functions.policy_json import DIGITS, NARROWING_KEYS
+
+_NONE = "CAST(array() AS array<string>)"
+
+
+def _at(path: str, kind: str = "variant", text: str = "statement") -> str:
+    return f"try_variant_get(try_parse_json({text}), '$.{path}', '{kind}')"
+
+
+def _account(value: str) -> str:
+    return f"CASE WHEN startswith({value}, 'arn:') THEN split_part({value}, ':', 5) ELSE {value} END"
+
+
+def _each(node: str) -> str:
+    """A JSON value as an array: a list as it is, anything else as its only entry."""
+    return f"coalesce(try_cast({node} AS array<variant>), array({node}))"
+
+
+def _principal(entry: str) -> str:
+    text = f"try_variant_get({entry}, '$', 'string')"
+    digits = f"regexp_like({text}, r'{DIGITS}') AND schema_of_variant({entry}) = 'STRING'"
+    return f"CASE WHEN {text} = '*' OR ({digits}) THEN {text} ELSE split_part({text}, ':', 5) END"
+
+
+def _named(operator: str, keys: tuple[str, ...]) -> str:
+    """The texts under an operator's keys that can name accounts."""
+    listed = ", ".join(f"'{k}'" for k in keys)
+    block = f"try_cast({_at(f'Condition.{operator}')} AS map<string, variant>)"
+    values = f"map_values(map_filter({block}, (k, v) -> lower(k) IN ({listed})))"
+    texts = f"transform({_each('node')}, e -> try_variant_get(e, '$', 'string'))"
+    return f"coalesce(flatten(transform({values}, node -> {texts})), {_NONE})"
+
+
+def _bodies() -> dict[str, tuple[str, str, str]]:
+    """Name, argument, type and body of each function; later ones call earlier ones."""
+    entry = "try_parse_json(entry)"
+    # Only a text stands for itself; an object names its account in a field.
+    own = f"if(schema_of_variant({entry}) = 'STRING', try_variant_get({entry}, '$', 'string'), NULL)"
+    shared = f"coalesce(try_variant_get({entry}, '$.Group', 'string'), try_variant_get({entry}, '$.UserId', 'string'), {own}, '')"
+    shared = f"CASE WHEN {entry} IS NOT NULL THEN if(lower({shared}) = 'all', '*', {shared}) END"
+    aws = _at("Principal.AWS")
+    principals = f"""CASE WHEN statement IS NULL THEN NULL
+        WHEN {aws} IS NOT NULL THEN transform({_each(aws)}, e -> {_principal('e')})
+        WHEN {_at('Principal', 'string')} = '*' THEN array('*') ELSE {_NONE} END"""
+    named = f"array_compact(concat({', '.join(_named(*rule) for rule in NARROWING_KEYS.items())}))"
+    conditions = f"CASE WHEN statement IS NOT NULL THEN if(size({named}) = 0, array('*'), array_distinct(transform({named}, v -> {_account('v')}))) END"
+    p, c = "principal_accounts(statement)", "condition_accounts(statement)"
+    granted = f"""CASE WHEN statement IS NULL THEN NULL
+        WHEN schema_of_variant({_at('Effect')}) = 'STRING' AND {_at('Effect', 'string')} = 'Allow' THEN array_distinct(concat(
+            if(array_contains({p}, '*'), {c}, {_NONE}), if(array_contains({c}, '*'), {p}, {_NONE}), array_intersect({p}, {c})))
+        ELSE {_NONE} END"""
+    return {
+        "named_account": ("value", "STRING", _account("value")),
+        "sharing_account": ("entry", "STRING", shared),
+        "principal_accounts": ("statement", "ARRAY<STRING>", principals),
+        "condition_accounts": ("statement", "ARRAY<STRING>", conditions),
+        "granted_accounts": ("statement", "ARRAY<STRING>", granted),
+    }
 
 
 def register(spark: SparkSession) -> tuple[str, ...]:
     """Create the temporary SQL functions in ``spark``; returns their names."""
-    for ddl in list(_SCALAR.values()) + list(_TABLE.values()) + list(_LIST.values()):
-        spark.sql(ddl)
-    return FUNCTION_NAMES
+    bodies = _bodies()
+    for name, (argument, kind, body) in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({argument} STRING) RETURNS {kind} RETURN {body}")
+    return tuple(bodies)

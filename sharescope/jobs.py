@@ -16,13 +16,13 @@ from sharescope.functions import policy_json as pj
 from sharescope.functions import sql as sql_functions_module
 from sharescope.functions.identifiers import arn_account, arn_region
 from sharescope.functions.labels import list_label, rfc1123, yes_no
-from sharescope.operators import acls, grants, imports, policies
+from sharescope.operators import acls, denies, grants, imports, policies, templates
 from sharescope.operators.numbering import number_rows
 from sharescope.operators.scope import scope_filter as keep_in_scope
-from sharescope.plans import analytics, followup, run
+from sharescope.plans import access, analytics, followup, roles, run
 from sharescope.plans.exposure import ACL_REPORT_ORDER, Exposure, REPORT_ORDER, union_all, with_access
 from sharescope.plans.exposure import report_display as display_rows
-from sharescope.runtime import new_run_dir
+from sharescope.runtime import new_run_dir, written
 from sharescope.schemas import TABLE_NAMES
 from sharescope.sources import quality
 from sharescope.sources.snapshot import load_snapshot, open_later, open_snapshot
@@ -80,8 +80,7 @@ def exposure_report(spark: SparkSession, path: str, output: str | None = None, g
     Its CSV, its header row with the report time and the unreadable policies are
     written to ``output``, by default a new folder below the working folder.
     """
-    ex = _exposure(spark, path)
-    return run.write_run(ex, ex.exposure_report(), output or new_run_dir(spark, "report"), generated_at).report
+    return run.write_run(_exposure(spark, path), output or new_run_dir(spark, "report"), generated_at=generated_at).report
 
 
 def findings_union(spark: SparkSession, path: str) -> DataFrame:
@@ -439,7 +438,7 @@ def inorg_account_reach(spark: SparkSession, path: str) -> DataFrame:
 
 def wide_findings(spark: SparkSession, path: str) -> DataFrame:
     """Findings listing more than eight accounts, whose display is cut short."""
-    return analytics.wide_findings(exposure_report(spark, path))
+    return analytics.wide_findings(_exposure(spark, path).exposure_report())
 
 
 def unresolved_grants(spark: SparkSession, path: str) -> DataFrame:
@@ -470,7 +469,10 @@ def approx_list_size_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def access_edges(spark: SparkSession, path: str) -> DataFrame:
     """Every resource-to-account access edge of the report, classified."""
-    ex = _exposure(spark, path)
+    return _edges(_exposure(spark, path))
+
+
+def _edges(ex: Exposure) -> DataFrame:
     policy = grants.mark_members(policies.distinct_grants(ex.snapshot.resource_attribute), ex.members)
     acl = acls.acl_membership(_entries(ex.snapshot, ACL_REPORT_ORDER), ex.members, ex.owner)
     return analytics.access_edges(
@@ -541,6 +543,62 @@ def granted_actions(spark: SparkSession, path: str) -> DataFrame:
     return policies.granted_actions(ex.snapshot.resource_attribute, ex.snapshot.resource, ex.members, ex.owner)
 
 
+def access_history(
+    spark: SparkSession, path: str, history: str | None = None, taken: tuple[str, str] = ("2026-08-01T00:00:00Z", "2026-09-01T00:00:00Z")
+) -> DataFrame:
+    """Who could reach what, and from when until when, over the folder's two snapshots.
+
+    The history is a lasting table in ``history``, by default a new folder below the
+    working folder; each snapshot is added to what it holds already.
+    """
+    ex, folder = _exposure(spark, path), history or new_run_dir(spark, "access-history")
+    for exposure, time in zip((ex, Exposure.of(open_later(ex.snapshot))), taken, strict=True):
+        access.add_snapshot(spark, folder, _edges(exposure), time)
+    return access.read_history(spark, folder)
+
+
+def deny_effect(spark: SparkSession, path: str) -> DataFrame:
+    """What each policy finding comes to once ``Deny`` statements count."""
+    ex = _exposure(spark, path)
+    return denies.deny_effect(ex.snapshot.resource_attribute, ex.policy_grant_sets(), ex.snapshot.resource, ex.owner)
+
+
+def unreported_principals(spark: SparkSession, path: str) -> DataFrame:
+    """Services, identity providers and canonical users that policies let in."""
+    snap = open_snapshot(spark, path)
+    return policies.unreported_principals(snap.resource_attribute, snap.resource)
+
+
+def indirect_exposure(spark: SparkSession, path: str) -> DataFrame:
+    """Internal findings shared with accounts that outsiders can get into through roles."""
+    edges = written(access_edges(spark, path), "access-edges")
+    return roles.indirect_exposure(edges, followup.role_chains(edges, open_snapshot(spark, path).resource))
+
+
+def account_circles(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts that can all get into one another through roles."""
+    return roles.account_circles(followup.role_links(access_edges(spark, path), open_snapshot(spark, path).resource))
+
+
+def choke_roles(spark: SparkSession, path: str) -> DataFrame:
+    """Roles that every chain from outside into an account passes."""
+    edges, resource = written(access_edges(spark, path), "access-edges"), open_snapshot(spark, path).resource
+    return roles.choke_roles(followup.role_links(edges, resource), followup.role_chains(edges, resource))
+
+
+def policy_templates(spark: SparkSession, path: str) -> DataFrame:
+    """Policies that are alike apart from the accounts and the resource they name."""
+    snap = open_snapshot(spark, path)
+    return templates.policy_templates(snap.resource_attribute, snap.resource)
+
+
+def misspelt_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Outside accounts whose id is one slip away from an own account's."""
+    ex = _exposure(spark, path)
+    own = ex.members.select(F.col("member_id").alias("own_account")).union(spark.range(1).select(F.lit(ex.owner)))
+    return access.misspelt_accounts(_edges(ex), own)
+
+
 # --- runs and outputs -----------------------------------------------------------
 
 def checkup_full_run(spark: SparkSession, path: str) -> DataFrame:
@@ -573,39 +631,23 @@ def sql_functions(spark: SparkSession, path: str) -> DataFrame:
 
     Returns function, subject (resource id or item uri), value (the JSON fed in)
     and account_id for every sharing entry of images and RDS snapshots and every
-    policy statement.
+    account that a policy statement lets in.
     """
     snap = open_snapshot(spark, path)
     sql_functions_module.register(spark)
-    snap.resource_attribute.createOrReplaceTempView("resource_attribute")
-    snap.ec2_image.createOrReplaceTempView("aws_ec2_image")
-    snap.rds_snapshot.createOrReplaceTempView("aws_rds_dbsnapshot")
+    lists = {"images": snap.ec2_image.select("uri", F.col("launchpermissions").alias("list")),
+             "databases": snap.rds_snapshot.select("uri", F.col("restore").alias("list"))}
+    attributes = policies.policy_rows(snap.resource_attribute)
     return spark.sql("""
-        SELECT 'snapshot_account_id' AS function, uri AS subject, to_json(e) AS value,
-               snapshot_account_id(to_json(e)) AS account_id
-        FROM aws_ec2_image
-        LATERAL VIEW explode(try_cast(try_parse_json(launchpermissions) AS array<variant>)) x AS e
-        UNION ALL
-        SELECT 'json_all_to_star', uri, to_json(e), json_all_to_star(to_json(e))
-        FROM aws_rds_dbsnapshot
-        LATERAL VIEW explode(try_cast(try_parse_json(restore) AS array<variant>)) x AS e
+        SELECT 'sharing_account' AS function, uri AS subject, to_json(e) AS value, sharing_account(to_json(e)) AS account_id
+        FROM (SELECT * FROM {images} UNION ALL SELECT * FROM {databases})
+        LATERAL VIEW explode(try_cast(try_parse_json(list) AS array<variant>)) x AS e
         UNION ALL
-        SELECT 'allowed_account_list', CAST(resource_id AS STRING), stmt, account_id
-        FROM (
-          SELECT resource_id, stmt, allowed_account_list(stmt) AS accounts
-          FROM (
-            SELECT resource_id, to_json(st) AS stmt
-            FROM resource_attribute
-          LATERAL VIEW explode(coalesce(
-              try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement') AS array<variant>),
-              CASE WHEN try_cast(try_variant_get(try_parse_json(attr_value), '$.Statement')
-                                 AS map<string, variant>) IS NOT NULL
-                   THEN array(try_variant_get(try_parse_json(attr_value), '$.Statement')) END)) x AS st
-            WHERE type = 'Metadata' AND attr_name = 'Policy'
-          )
-        ) s
+        SELECT 'granted_accounts', CAST(resource_id AS STRING), statement, account_id
+        FROM (SELECT resource_id, statement, granted_accounts(statement) AS accounts
+              FROM (SELECT resource_id, to_json(s) AS statement FROM {statements}))
         LATERAL VIEW explode(accounts) y AS account_id
-    """)
+    """, **lists, statements=attributes.select("resource_id", F.explode(pj.statement_list(pj.parse(F.col("attr_value")))).alias("s")))
 
 
 # --- streams ------------------------------------------------------------------

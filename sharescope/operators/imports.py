@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharescope.functions.identifiers import arn_account
@@ -67,18 +67,29 @@ class ReportHeader:
     account: str
     organization: str | None
     caller_arn: str
+    imported_micros: int
+
+    def row(self, spark: SparkSession, generated_at: Column | None = None) -> DataFrame:
+        """The header as shown: imported, generated (by default now), account, organization."""
+        generated = generated_at if generated_at is not None else F.current_timestamp()
+        return spark.range(1).select(
+            F.timestamp_micros(F.lit(self.imported_micros)).alias("imported"),
+            generated.cast("timestamp").alias("generated"),
+            F.lit(self.account).alias("account"),
+            organization_label(F.lit(self.organization)).alias("organization"),
+        )
 
 
 def report_header(import_job: DataFrame, provider_account: DataFrame) -> ReportHeader:
     """Resolve the latest finished import; an error when there is none or it has no caller."""
     rows = latest_import(import_job, provider_account).select(
-        "caller_arn", "account", "organization").collect()
+        "caller_arn", "account", "organization", F.unix_micros("end_date").alias("imported")).collect()
     if not rows:
         raise NoFinishedImport("no finished import run joins a provider account")
     row = rows[0]
     if row.caller_arn is None:
         raise NoFinishedImport("the latest finished import has no caller ARN")
-    return ReportHeader(account=row.account, organization=row.organization, caller_arn=row.caller_arn)
+    return ReportHeader(account=row.account, organization=row.organization, caller_arn=row.caller_arn, imported_micros=row.imported)
 
 
 def report_metadata(
@@ -92,14 +103,7 @@ def report_metadata(
     organisation is shown as ``<NONE>`` for placeholder organisations. Raises
     :class:`NoFinishedImport` when no import has finished.
     """
-    report_header(import_job, provider_account)
-    generated = generated_at if generated_at is not None else F.current_timestamp()
-    return latest_import(import_job, provider_account).select(
-        F.col("end_date").alias("imported"),
-        generated.cast("timestamp").alias("generated"),
-        F.col("account"),
-        organization_label(F.col("organization")).alias("organization"),
-    )
+    return report_header(import_job, provider_account).row(import_job.sparkSession, generated_at)
 
 
 def latest_import_per_provider(import_job: DataFrame, provider_account: DataFrame) -> DataFrame:

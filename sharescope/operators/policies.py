@@ -88,11 +88,15 @@ def normalize_policies(resource_attribute: DataFrame) -> DataFrame:
     ``policy`` is the normalised document (compare it as parsed JSON: key order
     is not kept); for rejected rows it is the text as found.
     """
-    parsed = policy_rows(resource_attribute).select(
-        "resource_id", "attr_value", pj.parse(F.col("attr_value")).alias("_doc"))
+    return normalize_documents(policy_rows(resource_attribute), ["resource_id"])
+
+
+def normalize_documents(docs: DataFrame, keys: list[str]) -> DataFrame:
+    """As :func:`normalize_policies`, for texts in ``attr_value`` with ``keys`` carried through."""
+    parsed = docs.select(*keys, "attr_value", pj.parse(F.col("attr_value")).alias("_doc"))
     doc = F.col("_doc")
     checked = parsed.select(
-        "resource_id", "attr_value", "_doc",
+        *keys, "attr_value", "_doc",
         pj.reject_reason(F.col("attr_value"), doc).alias("reason"),
         pj.statement_list(doc).alias("_stmts"),
     )
@@ -103,7 +107,7 @@ def normalize_policies(resource_attribute: DataFrame) -> DataFrame:
     )))
     ok = F.col("reason").isNull()
     return checked.select(
-        "resource_id",
+        *keys,
         ok.alias("ok"),
         "reason",
         F.when(ok, F.size(stmts)).cast("int").alias("statements"),
@@ -224,11 +228,35 @@ def resource_grants(resource_attribute: DataFrame) -> DataFrame:
     statements, combine principals with conditions, unnest grants. Consumers
     aggregate, which removes repeats map-side before any shuffle.
     """
-    stmts = statement_rows(policy_rows(resource_attribute), "attr_value", ["resource_id"])
-    allowed = _with_grant_arrays(only_allow(stmts))
-    return allowed.select(
-        "resource_id", F.explode(pj.combine_grants(F.col("_p"), F.col("_c"))).alias("account_id")
-    )
+    return document_grants(policy_rows(resource_attribute), "attr_value", ["resource_id"])
+
+
+def read_policies(resource_attribute: DataFrame) -> DataFrame:
+    """Every policy read once: the grants of its allowing statements, or why it can't be read.
+
+    Columns: resource_id, accounts (an array for each allowing statement), reason and
+    the text as found (NULL unless there is a reason). The grants are those of
+    :func:`resource_grants`, the rows with a reason those that :func:`normalize_policies` rejects.
+    """
+    parsed = policy_rows(resource_attribute).select("resource_id", "attr_value", pj.parse(F.col("attr_value")).alias("_doc"))
+    nodes = parsed.select("resource_id", "attr_value", "_doc", pj.statement_array(pj.statement_node(F.col("_doc"))).alias("_stmts"))
+    reason = F.when(F.col("_stmts").isNull(), pj.reject_reason(F.col("attr_value"), F.col("_doc")))
+    stmts = nodes.select("resource_id", "attr_value", reason.alias("reason"), F.explode_outer("_stmts").alias("stmt"))
+    stmt = F.col("stmt")
+    kept = stmts.withColumn("_effect", pj.effect(stmt)).where((F.col("_effect") == F.lit("Allow")) | F.col("reason").isNotNull())
+    parts = kept.select("resource_id", "attr_value", "reason", "stmt", pj.aws_node(stmt).alias("_aws"), pj.condition_node(stmt).alias("_cond"))
+    parts = parts.withColumn("principals", pj.aws_principals_of(F.col("_aws"), stmt))
+    granted = _with_grant_arrays(parts)
+    readable = F.col("reason").isNull()
+    return granted.select(
+        "resource_id", F.when(readable, pj.combine_grants(F.col("_p"), F.col("_c"))).alias("accounts"), "reason",
+        F.when(~readable, F.col("attr_value")).alias("text"))
+
+
+def document_grants(docs: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
+    """``keys`` and account_id for every grant of every text in ``text_col``, repeats not yet removed."""
+    allowed = _with_grant_arrays(only_allow(statement_rows(docs, text_col, keys)))
+    return allowed.select(*keys, F.explode(pj.combine_grants(F.col("_p"), F.col("_c"))).alias("account_id"))
 
 
 def distinct_grants(resource_attribute: DataFrame) -> DataFrame:
@@ -275,3 +303,29 @@ def granted_actions(resource_attribute: DataFrame, resource: DataFrame, members:
     known = outside.join(resource.select(F.col("id").alias("resource_id")), "resource_id", "left_semi")
     pairs = known.select("resource_id", "account_id", F.explode("actions").alias("action")).distinct()
     return pairs.groupBy("account_id", "action").agg(F.count("*").alias("resources"))
+
+
+# Principals other than accounts, by their key in a statement's Principal.
+OTHER_PRINCIPALS = ("Service", "Federated", "CanonicalUser")
+
+
+def unreported_principals(resource_attribute: DataFrame, resource: DataFrame) -> DataFrame:
+    """Who else allowing statements let in: resource_id, kind, principal, arn, statements, unconditional.
+
+    Entries count as written. A statement with a ``NotPrincipal`` lets in everyone but
+    those it names and shows as that kind with ``*``. ``unconditional`` tells whether one
+    of the ``statements`` has no condition, or an empty one.
+    """
+    allowed = only_allow(numbered_statements(resource_attribute))
+    at = lambda key: F.try_variant_get("stmt", f"$.{key}", "variant")
+    entry = lambda kind: lambda node: F.struct(F.lit(kind).alias("kind"), pj.as_text(node).alias("principal"))
+    texts = lambda node: F.filter(pj.as_list(node), lambda e: F.schema_of_variant(e) == "STRING")
+    none = F.array().cast("array<struct<kind:string,principal:string>>")
+    found = [F.coalesce(F.transform(texts(at(f"Principal.{kind}")), entry(kind)), none) for kind in OTHER_PRINCIPALS]
+    found.append(F.when(pj.present(at("NotPrincipal")), F.array(F.struct(F.lit("NotPrincipal").alias("kind"), F.lit(STAR).alias("principal")))).otherwise(none))
+    empty = F.coalesce(F.size(F.col("_cond").try_cast("map<string,variant>")) == 0, F.lit(False))
+    free = ~F.col("has_condition") | empty
+    each = allowed.select("resource_id", free.alias("free"), F.explode(F.array_distinct(F.concat(*found))).alias("p"))
+    counted = each.groupBy("resource_id", "p.kind", "p.principal").agg(F.count("*").alias("statements"), F.bool_or("free").alias("unconditional"))
+    named = resource.select(F.col("id").alias("resource_id"), F.col("uri").alias("arn"))
+    return counted.join(named, "resource_id").select("resource_id", "kind", "principal", "arn", "statements", "unconditional")

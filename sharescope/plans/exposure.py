@@ -34,6 +34,8 @@ class Exposure:
     snapshot: Snapshot
     header: ReportHeader
     members: DataFrame
+    # (resource_id, account_id) grants of all policies, where they have been read already.
+    grants: DataFrame | None = None
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "Exposure":
@@ -45,7 +47,8 @@ class Exposure:
         return self.header.account
 
     def policy_grant_sets(self) -> DataFrame:
-        return grant_sets(resource_grants(self.snapshot.resource_attribute), self.members)
+        grants = self.grants if self.grants is not None else resource_grants(self.snapshot.resource_attribute)
+        return grant_sets(grants, self.members)
 
     def policy_exposure(self, resource: DataFrame | None = None) -> DataFrame:
         """Findings of every resource whose policies grant access to some account."""

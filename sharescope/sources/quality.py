@@ -19,10 +19,11 @@ class QualityError(ValueError):
 
 def _table_checks(name: str, df: DataFrame) -> DataFrame:
     first = INVENTORY_SCHEMAS[name].fields[0].name
-    cols = df.columns
     json_cols = JSON_COLUMNS.get(name, ())
     # JSON is checked where its row is read; only keys, digests and flags are shuffled.
-    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256).alias("_digest")
+    # JSON cuts times to milliseconds, so they are written as whole microseconds.
+    exact = [F.unix_micros(f.name).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name) for f in df.schema.fields]
+    digest = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256).alias("_digest")
     flags = [F.col(c).isNull().alias(f"_no_{c}") for c in json_cols]
     flags += [(F.col(c).isNotNull() & parse(F.col(c)).isNull()).alias(f"_unread_{c}") for c in json_cols]
     cells = df.select(F.col(first).alias("_key"), digest, *flags)

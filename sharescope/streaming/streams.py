@@ -9,6 +9,8 @@ view over that folder:
   rows arrive in different batches merges all its entries;
 * policies: grants are de-duplicated and appended to ``grants/``; unreadable
   policies are appended to ``quarantine/`` as they arrive;
+* changed policies: the state store keeps the latest event of each policy, so that
+  its grants are taken back when it is detached;
 * imports: a stateful aggregation keeps the latest finished import; each
   trigger writes the current row under ``latest/batch=<id>/attempt=<uuid>``;
   a batch replayed after a restart writes the same row again in a new attempt
@@ -34,7 +36,7 @@ from sharescope.functions.labels import organization_label
 from sharescope.operators.acls import ACL_SOURCES, acl_entries
 from sharescope.operators.grants import acl_lists, grant_sets, member_ids, resource_findings
 from sharescope.operators.imports import caller_arn
-from sharescope.operators.policies import normalize_policies, resource_grants
+from sharescope.operators.policies import document_grants, normalize_policies, resource_grants
 from sharescope.plans.exposure import ACL_REPORT_ORDER, union_all, with_access
 from sharescope.schemas import INVENTORY_SCHEMAS
 from sharescope.sources.snapshot import Snapshot
@@ -145,6 +147,44 @@ def policy_stream_findings(spark: SparkSession, state_dir: str, snapshot: Snapsh
     return resource_findings(grant_sets(grants, members), snapshot.resource, F.lit(owner))
 
 
+# --- policies that change ------------------------------------------------------
+
+CHANGES = "resource_id long, policy string, version long, attached boolean"
+
+
+def run_policy_changes(
+    spark: SparkSession, stream_path: str, state_dir: str, max_files_per_trigger: int | None = None, processing_time: str | None = None
+) -> list:
+    """Process events that attach and detach policies, arriving as files under ``stream_path``.
+
+    The event with the highest version decides whether a policy is attached to its
+    resource; of equal versions, one that attaches it. The state store keeps that event
+    for each policy, and each batch writes those that it changed. What a policy grants is
+    written once, so that its grants come and go with it.
+    """
+    reader = spark.readStream.schema(CHANGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = F.coalesce(F.sha2("policy", 256), F.lit(""))
+    events = reader.parquet(stream_path).withColumn("digest", text)
+    grants = document_grants(events, "policy", ["resource_id", "digest"]).dropDuplicates(["resource_id", "digest", "account_id"])
+    latest = events.groupBy("resource_id", "digest").agg(F.max(F.struct("version", "attached")).alias("latest"))
+
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a restart writes the same events again, which changes nothing.
+        batch.write.mode("errorifexists").parquet(f"{state_dir}/changed/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+    writer = latest.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoints/changed").foreachBatch(write_changed)
+    return _finish([_append(grants, state_dir, "grants", processing_time), _trigger(writer, processing_time).start()], processing_time)
+
+
+def policy_change_findings(spark: SparkSession, state_dir: str, snapshot: Snapshot, owner: str) -> DataFrame:
+    """Findings of the policies that are attached after all events so far."""
+    latest = spark.read.parquet(f"{state_dir}/changed").groupBy("resource_id", "digest").agg(F.max("latest").alias("latest"))
+    grants = spark.read.parquet(f"{state_dir}/grants").join(latest.where("latest.attached"), ["resource_id", "digest"], "left_semi")
+    return resource_findings(grant_sets(grants, member_ids(snapshot.organizations)), snapshot.resource, F.lit(owner))
+
+
 # --- imports -------------------------------------------------------------------
 
 def run_import_stream(

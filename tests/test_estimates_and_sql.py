@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharescope import jobs
+from sharescope.functions import policy_json as pj
 from sharescope.functions.sql import register
 from sharescope.operators import policies
 from sharescope.plans.exposure import Exposure, report_display
@@ -49,31 +50,38 @@ def test_list_size_quantiles_within_one_percent_of_rank(spark, data_root, scale)
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * count + 1
 
 
-def test_sql_functions_agree_with_column_rules(spark, sf001):
-    out = jobs.sql_functions(spark, sf001)
-    principals = out.where("function = 'allowed_account_list'").groupBy("subject").agg(
-        F.sort_array(F.collect_set("account_id")).alias("a"))
-    snap = jobs.open_snapshot(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sql_functions_agree_with_column_rules(spark, data_root, scale):
+    """Each function gives for every statement and sharing entry what the column rule gives."""
+    snap = jobs.open_snapshot(spark, f"{data_root}/{scale}")
+    register(spark)
     stmts = policies.statement_rows(policies.policy_rows(snap.resource_attribute), "attr_value", ["resource_id"])
-    direct = policies.only_allow(stmts).select(
-        F.col("resource_id").cast("string").alias("subject"),
-        F.explode(F.transform("principals", lambda p: F.when(p == "*", "*").otherwise(F.split_part(p, F.lit(":"), F.lit(5)))))
-        .alias("account_id"))
-    want = direct.groupBy("subject").agg(F.sort_array(F.collect_set("account_id")).alias("a"))
-    assert sorted(map(tuple, principals.collect())) == sorted(map(tuple, want.collect()))
+    entries = pj.narrowing_entries_of(F.col("_cond"))
+    p, c = pj.principal_accounts(F.col("principals")), pj.condition_accounts(entries)
+    both = stmts.select(
+        "stmt", p.alias("p"), c.alias("c"), F.when(F.col("effect") == "Allow", pj.combine_grants(p, c)).otherwise(pj.empty_strings()).alias("g"))
+    own = F.to_json("stmt")
+    called = both.select("p", "c", "g", *(F.call_function(f, own).alias(f) for f in ("principal_accounts", "condition_accounts", "granted_accounts")))
+    rows = called.collect()
+    assert len(rows) > 100
+    for r in rows:
+        assert (r.p, sorted(r.c), sorted(r.g, key=str)) == (r.principal_accounts, sorted(r.condition_accounts), sorted(r.granted_accounts, key=str))
+    shared = jobs.sql_functions(spark, f"{data_root}/{scale}").where("function = 'sharing_account' and value not like '[%'")
+    want = jobs.ec2_acl_grants(spark, f"{data_root}/{scale}").where("source = 'image'").unionByName(
+        jobs.rds_acl_grants(spark, f"{data_root}/{scale}").where("source = 'dbsnapshot'")).select("uri", "account_id")
+    assert sorted(map(tuple, shared.select("subject", "account_id").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_sql_functions_by_hand(spark):
     register(spark)
-    row = spark.sql("""
-        SELECT arn_account_id('arn:aws:iam::12:root') a, arn_account_id('*') b, all_to_star('All') c,
-               snapshot_account_id('{"Group": "all", "UserId": "5"}') d, snapshot_account_id('{"UserId": "5"}') e
+    texts = spark.sql("""
+        SELECT named_account('arn:aws:iam::12:root') a, named_account('*') b, named_account('o-1') c, sharing_account('{"Group": "all", "UserId": "5"}') d,
+               sharing_account('{"UserId": "5"}') e, sharing_account('"ALL"') f, sharing_account('{"x": 1}') g, sharing_account(NULL) h
     """).first()
-    assert tuple(row) == ("12", "*", "*", "*", "5")
-    stmt = '{"Effect": "Allow", "Principal": {"AWS": ["arn:aws:iam::7:root", "123", "*"]}}'
-    table = sorted(r.account_id for r in spark.sql(f"SELECT * FROM allowed_account_ids('{stmt}')").collect())
-    listed = sorted(spark.sql(f"SELECT allowed_account_list('{stmt}') a").first().a)
-    assert table == listed == ["*", "123", "7"]
-    accounts = [r.account_id for r in spark.sql(
-        """SELECT * FROM condition_allowed_accounts('{"StringEquals": {"aws:SourceArn": "arn:aws:s3:::b"}}')""").collect()]
-    assert accounts == [""]
+    assert tuple(texts) == ("12", "*", "o-1", "*", "5", "*", "", None)
+    statement = """{"Effect": "Allow", "Principal": {"AWS": ["arn:aws:iam::7:root", "123", "*"]}, "Condition": {"StringEquals": {"AWS:SourceAccount": ["123", "9"]}}}"""
+    lists = spark.createDataFrame([(statement,)], "s string").selectExpr("principal_accounts(s)", "condition_accounts(s)", "granted_accounts(s)", "granted_accounts(replace(s, 'Allow', 'Deny'))").first()
+    assert [sorted(x) for x in lists] == [["*", "123", "7"], ["123", "9"], ["123", "9"], []]
 
 
 def test_sample_report_layout(spark):

@@ -54,6 +54,16 @@ def test_normalised_text_grants_what_the_raw_text_grants(spark, odd):
     assert raw == again
 
 
+def test_only_text_of_digits_is_an_account(spark):
+    values = ["123456789012", "123456789012\n", "12 ", 5]
+    attributes = _attrs(spark, [json.dumps({"Statement": [{"Effect": "Allow", "Principal": {"AWS": v}}]}) for v in values])
+    rows = policies.normalize_policies(attributes).orderBy("resource_id").collect()
+    assert [json.loads(r.policy)["Statement"][0]["Principal"]["AWS"] for r in rows] == [["arn:aws:iam::123456789012:root"], ["123456789012\n"], ["12 "], 5]
+    read = policies.statement_principals(attributes).orderBy("resource_id").collect()
+    assert [(r.principal, r.account_id) for r in read] == [
+        ("arn:aws:iam::123456789012:root", "123456789012"), ("123456789012\n", ""), ("12 ", ""), ("5", "")]
+
+
 def test_effect_is_text_only(spark):
     texts = ['{"Statement": [{"Effect": 1, "Principal": "*"}, {"Effect": "Deny"}, {"Principal": "*"}]}']
     rows = policies.policy_statements(_attrs(spark, texts)).orderBy("stmt_pos").collect()

@@ -34,6 +34,12 @@ def test_quality_counts(snap):
     assert ("resource", "null_json") not in got
 
 
+def test_rows_that_differ_by_microseconds_are_not_repeated(spark):
+    items = [("arn:aws:ec2:us-east-1:100:image/ami-1", "[]", "ami-1", T0 + dt.timedelta(microseconds=m), "n") for m in (0, 0, 800)]
+    got = {(r.table_name, r.check): r["count"] for r in snapshot_quality(build_snapshot(spark, aws_ec2_image=items)).collect()}
+    assert got["aws_ec2_image", "repeated_rows"] == 1
+
+
 def test_orphans(snap):
     got = {r.check: r.rows for r in inventory_orphans(snap).collect()}
     assert got == {"attribute_without_resource": 2, "item_without_resource": 1, "resource_without_item": 1}

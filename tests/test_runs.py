@@ -28,6 +28,29 @@ def test_full_run_writes_report_metadata_and_quarantine(spark, sf001, scratch):
     assert spark.read.parquet(f"{result.run_dir}/quarantine").where("ok").count() == 0
 
 
+def test_report_writes_all_three_outputs(spark, odd, scratch):
+    report = jobs.exposure_report(spark, odd, scratch, F.lit("2026-09-01 12:00:00").cast("timestamp"))
+    assert run.read_committed_report(spark, scratch).count() == report.count() == jobs.report_sorted(spark, odd).count()
+    folder = run.latest_run_dir(spark, scratch)
+    header, want = spark.read.parquet(f"{folder}/metadata").first(), jobs.report_metadata(spark, odd).first()
+    assert (header.imported, header.account, header.organization) == (want.imported, want.account, want.organization)
+    assert str(header.generated) == "2026-09-01 12:00:00"
+    rejected = jobs.policy_normalize(spark, odd).where("not ok")
+    cols = rejected.columns
+    assert sorted(spark_rows(spark.read.parquet(f"{folder}/quarantine"), cols), key=repr) == sorted(spark_rows(rejected, cols), key=repr)
+    assert rejected.count() > 0
+
+
+def test_report_in_one_file(spark, sf001, scratch):
+    result = run.checkup_run(spark, sf001, scratch, one_file=True)
+    files = [f for f in os.listdir(f"{result.run_dir}/report_csv") if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(f"{result.run_dir}/report_csv/{files[0]}", encoding="utf-8") as f:
+        assert sum(line.startswith("ARN,") for line in f) == 1
+    rows = spark.read.option("header", True).option("escape", '"').csv(f"{result.run_dir}/report_csv")
+    assert [r.ARN for r in rows.collect()] == [r.arn for r in result.report.orderBy("position").collect()]
+
+
 def test_csv_part_files_follow_report_order(spark, sf001, scratch):
     result = run.checkup_run(spark, sf001, scratch)
     files = sorted(f for f in spark.read.csv(f"{result.run_dir}/report_csv").inputFiles())
@@ -43,9 +66,9 @@ def test_scope_filter_limits_policy_findings_only(spark, sf001):
     assert full.where("source > 0").count() == jobs.acl_exposure(spark, sf001).count()
 
 
-@pytest.mark.parametrize("failing", ["report_metadata", "normalize_policies", "_commit"])
+@pytest.mark.parametrize("failing", ["write_report_csv", "_write_quarantine", "_commit"])
 def test_rerun_after_a_stopped_run_leaves_one_report(spark, sf001, scratch, monkeypatch, failing):
-    def stop(*_):
+    def stop(*_, **__):
         raise RuntimeError("stopped by the test")
 
     with monkeypatch.context() as m:
@@ -53,7 +76,7 @@ def test_rerun_after_a_stopped_run_leaves_one_report(spark, sf001, scratch, monk
         with pytest.raises(RuntimeError, match="stopped by the test"):
             run.checkup_run(spark, sf001, scratch)
     assert run.latest_run_dir(spark, scratch) is None
-    assert os.listdir(f"{scratch}/runs") == []
+    assert not os.path.exists(f"{scratch}/runs") or os.listdir(f"{scratch}/runs") == []
     clean = run.rerun(spark, sf001, scratch)
     again = run.rerun(spark, sf001, scratch)
     assert run.latest_run_dir(spark, scratch) == again.run_dir
