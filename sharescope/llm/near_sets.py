@@ -30,11 +30,11 @@ from .words import mixed
 
 # Limits of the sets that are compared in one task.
 PART_SETS = 1000
-PART_SHINGLES = 1_000_000
+PART_SHINGLES = 500_000
 # Members that a family's centre is taken from, about.
 CENTRE_SETS = 64
 # Signatures that a task combines at a time.
-HELD_SIGNATURES = 2_000_000
+HELD_SIGNATURES = 300_000
 
 _COLUMNS = ["id", "n_shingles", "key_a", "key_b", "signature", "hub"]
 _SIGNED = ", ".join(f"{c} long" for c in _COLUMNS)
