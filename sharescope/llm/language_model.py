@@ -32,8 +32,8 @@ from .tables import settled
 from .words import hashed_words
 
 # Tokens of a chunk and of a block: a task holds several numbers for each.
-CHUNK_TOKENS = 1_000_000
-OWNER_TOKENS = 1_000_000
+CHUNK_TOKENS = 2_000_000
+OWNER_TOKENS = 2_000_000
 # Discount and strength of the contexts' restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.7, 20.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.75, 100.0

@@ -29,10 +29,12 @@ from .tables import settled
 from .words import mixed
 
 # Limits of the sets that are compared in one task.
-PART_SETS = 1000
+PART_SETS = 500
 PART_SHINGLES = 500_000
 # Members that a family's centre is taken from, about.
 CENTRE_SETS = 64
+# Rows of an Arrow batch that are worked on at a time.
+ROWS = 256
 # Signatures that a task combines at a time.
 HELD_SIGNATURES = 300_000
 
@@ -65,8 +67,8 @@ def _signed(width: int, signatures: Callable[[list[np.ndarray]], tuple[np.ndarra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
                 sets = list(shingle_sets(part.column(1), width))
                 keys = [np.array([mixed(s ^ np.uint64(k)).sum(dtype=np.uint64) for s in sets], np.uint64) for k in (0, 0x5BD1E9955BD1E995)]
                 yield _batch(id=part.column(0), n_shingles=np.array([len(s) for s in sets]), key_a=keys[0], key_b=keys[1])
@@ -111,10 +113,11 @@ def _in_parts(families: DataFrame, sizes: DataFrame) -> DataFrame:
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each set's size and its difference to the centre, from (node, component, grams, centre)."""
     for batch in batches:
-        sets, centres = batch.column(2), batch.column(3)
-        apart = [np.setxor1d(s.values.to_numpy(), c.values.to_numpy() if c.is_valid else np.zeros(0, np.int64)) for s, c in zip(sets, centres, strict=True)]
-        n = pa.array([len(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), n, as_lists([a.view(np.uint64) for a in apart])], ["node", "component", "n", "apart"])
+        for start in range(0, batch.num_rows, ROWS):
+            node, component, sets, centres = batch.slice(start, ROWS).columns
+            apart = [np.setxor1d(s.values.to_numpy(), c.values.to_numpy() if c.is_valid else np.zeros(0, np.int64)) for s, c in zip(sets, centres, strict=True)]
+            n = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([node, component, n, as_lists([a.view(np.uint64) for a in apart])], ["node", "component", "n", "apart"])
 
 
 def split_families(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -189,8 +192,8 @@ def similar_sets(
 
     def incidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], as_lists(list(shingle_sets(part.column(0), width)))], ["node", "component", "members", "parts", "grams"])
 
     texts = rows.join(members, F.col("id") == F.col("node")).select("text", "node", "component", "members", "parts")

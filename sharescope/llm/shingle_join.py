@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from .near_sets import similar_sets
 from .words import mixed
 
-# Columns that are multiplied at a time.
-COLUMNS = 2048
+# Columns that are multiplied at a time, and rows of the product that are judged at a time.
+COLUMNS, ROWS = 2048, 256
 # Sizes of one level differ by less than this factor.
 LEVEL = 1.25
 # Blocks that a set signs for each level. Where there are more, these are dealt at SPREAD
@@ -91,7 +91,11 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((len(sets), COLUMNS), np.float32)
         part[row[a:b], column[a:b] - low] = 1
         overlap += part @ part.T
-    link = 100 * overlap.astype(np.int64) >= percent * (sizes[:, None] + sizes - overlap.astype(np.int64))
+    link = np.empty(overlap.shape, bool)
+    for low in range(0, len(sets), ROWS):
+        shared = overlap[low : low + ROWS].astype(np.int64)
+        link[low : low + ROWS] = 100 * shared >= percent * (sizes[low : low + ROWS, None] + sizes - shared)
+    del overlap
     root = np.full(len(sets), -1)
     for i in range(len(sets)):
         edge = np.array([i]) if root[i] < 0 else np.zeros(0, int)
