@@ -33,8 +33,8 @@ PART_SETS = 500
 PART_SHINGLES = 500_000
 # Members that a family's centre is taken from, about.
 CENTRE_SETS = 64
-# Rows of an Arrow batch that are worked on at a time.
-ROWS = 256
+# Texts or sets that a Python worker gets, and works on, at a time.
+BATCH, ROWS = 1024, 256
 # Signatures that a task combines at a time.
 HELD_SIGNATURES = 300_000
 
@@ -133,7 +133,7 @@ def split_families(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     rows = large.join(centres, "component", "left").select("node", "component", "grams", "centre")
     rows = rows.mapInArrow(_differences, "node long, component long, n long, apart array<long>")
     both = 2 * (100 + percent)
-    rows = settled(rows.withColumn("key", F.xxhash64("apart")).withColumn("far", F.size("apart") * (100 + percent) - F.col("n") * (100 - percent)), "differences")
+    rows = settled(rows.withColumn("key", F.xxhash64("apart")).withColumn("far", F.size("apart") * (100 + percent) - F.col("n") * (100 - percent)), "differences", batch_rows=BATCH)
     # Two sets link for sure if the sum of their ``far`` isn't positive; else they need sum / both common n-grams in their differences.
     nearest = rows.groupBy("component").agg(F.min(F.struct("far", "node")).alias("nearest"))
     placed = rows.join(nearest, "component").withColumn("core", F.col("far") + F.col("nearest.far") <= 0)
@@ -178,7 +178,7 @@ def similar_sets(
     lead to. Sets without n-grams link with nothing.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = settled(rows.mapInArrow(_signed(width, signatures), _SIGNED), "signed-sets")
+    signed = settled(rows.mapInArrow(_signed(width, signatures), _SIGNED), "signed-sets", batch_rows=BATCH)
     keys = ["key_a", "key_b", "n_shingles"]
     sets = settled(signed.where("n_shingles is not null").select("id", *keys), "set-keys")
     classes = settled(sets.where("n_shingles > 0 and id is not null").groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
@@ -197,7 +197,7 @@ def similar_sets(
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], as_lists(list(shingle_sets(part.column(0), width)))], ["node", "component", "members", "parts", "grams"])
 
     texts = rows.join(members, F.col("id") == F.col("node")).select("text", "node", "component", "members", "parts")
-    family_sets = matrix = settled(texts.mapInArrow(incidence, "node long, component long, members long, parts long, grams array<long>"), "family-sets")
+    family_sets = matrix = settled(texts.mapInArrow(incidence, "node long, component long, members long, parts long, grams array<long>"), "family-sets", batch_rows=BATCH)
     large, proven = matrix.where("parts > 1"), None
     if not large.isEmpty():
         proven, candidates = split_families(large, percent)

@@ -14,7 +14,11 @@ REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None) -> DataFrame:
+# Spark's setting for the rows that go to a Python worker at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None, batch_rows: int | None = None) -> DataFrame:
     """``df`` written once as Parquet below the shared working folder and read back.
 
     Cuts the lineage, so that a lost executor costs a read and not a
@@ -24,17 +28,21 @@ def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None) -> Da
     reads them again.
     ``instead_of`` is a table from an earlier call that nothing reads any more; its
     files are removed once the new ones are complete.
+    ``batch_rows`` limits the rows that go to Python at a time, where they are large.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, kind)
-    before = spark.conf.get(REMOVE_SHUFFLES, None)
-    spark.conf.set(REMOVE_SHUFFLES, "true")
+    settings = {REMOVE_SHUFFLES: "true"} | ({BATCH_ROWS: str(batch_rows)} if batch_rows else {})
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        if before is None:
-            spark.conf.unset(REMOVE_SHUFFLES)
-        else:
-            spark.conf.set(REMOVE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     if instead_of is not None and (old := _made.pop(instead_of, None)):
         folder = spark._jvm.org.apache.hadoop.fs.Path(old)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
