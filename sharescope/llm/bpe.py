@@ -1,12 +1,10 @@
 """Byte-level BPE encoding and decoding with an automaton over tokens.
 
-The merges of a tokenizer file are compiled into a deterministic automaton whose
-paths are exactly the token sequences that BPE produces. It starts as one state
-that accepts every byte in any order. Merge number k of (u, v) adds one gadget:
-where u was followed by v there is now an arc with their union, and the old path
-is closed. Which arc may follow a token therefore depends only on the tokens
-that made up its right edge and the next one's left edge, and on the merges
-between them; an arc's state is looked up in a table that keeps every answer.
+The states of the automaton are tokens, and its paths are exactly the token sequences
+that BPE produces. Its transitions are worked out when they are first asked for: a
+token may follow another unless a merge would have joined them across their border.
+That depends only on the tokens that made up the one's right edge and the other's left
+edge, and on the merges between these; a table keeps the answers.
 
 A word is encoded left to right by the longest arc that the table allows. Where no
 arc leads on, the last one is taken back and the position closed, so that each
