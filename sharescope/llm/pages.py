@@ -47,6 +47,8 @@ FURNITURE = frozenset(
 # First and last words of names that tell of a page's state or kind, as in has-sidebar, no-comments or search-page.
 STATES = frozenset("has have no not with without is hide show".split())
 KINDS = frozenset("page layout template body enabled disabled open closed".split())
+# Elements of running text, whose names tell of their content: a price of a share isn't a share button.
+WORDING = (INLINE - {"a"}) | frozenset("h1 h2 h3 h4 h5 h6".split())
 # Paths that a host's vote can choose.
 WINNERS = 3
 
@@ -78,6 +80,7 @@ def page_blocks(html: str, spared: frozenset[int] = frozenset()) -> tuple[list[B
 
     Unclosed, crossed and cut-off elements are closed as browsers do: an end tag
     closes the nearest open element of its name, and without one it is skipped.
+    Headings and inline elements are never dropped for their names, except links.
     An element that only its names mark as furniture stays if it holds the page's
     main element or only article, or if nothing is left without such elements.
     ``spared`` has the places where elements that stay begin.
@@ -145,7 +148,9 @@ def page_blocks(html: str, spared: frozenset[int] = frozenset()) -> tuple[list[B
         if tag in VOID or m[3].endswith("/") and tag in ("svg", "path"):
             continue
         names = {k.lower(): (a or b or c or "").lower() for k, a, b, c in _NAMED.findall(m[3])} if m[3] else {}
-        by_name = bool(names) and names_furniture(f"{names.get('class', '')} {names.get('id', '')} {names.get('role', '')}")
+        said = f"{names.get('class', '')} {names.get('id', '')} {names.get('role', '')}" if names and tag not in WORDING else ""
+        # A paragraph is furniture only if one of its names is a listed word as a whole.
+        by_name = not FURNITURE.isdisjoint(said.split()) if tag == "p" else names_furniture(said)
         furniture = tag in DROPPED or "hidden" in names or names.get("aria-hidden") == "true"
         # A header inside the article holds its title.
         if tag == "header" and any(paths[i].rpartition(">")[2].split(".")[0] in ("article", "main") for i in around) and not by_name:
