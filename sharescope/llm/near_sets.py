@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .graph import components
 from .shingles import as_lists, shingle_sets
-from .tables import settled
+from .tables import released, settled
 from .words import mixed
 
 # Limits of the sets that are compared in one task.
@@ -131,7 +131,7 @@ def split_families(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     common = large.where(drawn).select("component", F.explode("grams").alias("gram")).groupBy("component", "gram").count()
     centres = common.where(F.col("count") >= CENTRE_SETS // 2).groupBy("component").agg(F.collect_list("gram").alias("centre"))
     rows = large.join(centres, "component", "left").select("node", "component", "grams", "centre")
-    rows = rows.mapInArrow(_differences, "node long, component long, n long, apart array<long>")
+    rows = rows.mapInArrow(released(_differences), "node long, component long, n long, apart array<long>")
     both = 2 * (100 + percent)
     rows = settled(rows.withColumn("key", F.xxhash64("apart")).withColumn("far", F.size("apart") * (100 + percent) - F.col("n") * (100 - percent)), "differences", batch_rows=BATCH)
     # Two sets link for sure if the sum of their ``far`` isn't positive; else they need sum / both common n-grams in their differences.
@@ -178,12 +178,12 @@ def similar_sets(
     lead to. Sets without n-grams link with nothing.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = settled(rows.mapInArrow(_signed(width, signatures), _SIGNED), "signed-sets", batch_rows=BATCH)
+    signed = settled(rows.mapInArrow(released(_signed(width, signatures)), _SIGNED), "signed-sets", batch_rows=BATCH)
     keys = ["key_a", "key_b", "n_shingles"]
     sets = settled(signed.where("n_shingles is not null").select("id", *keys), "set-keys")
     classes = settled(sets.where("n_shingles > 0 and id is not null").groupBy(*keys).agg(F.min("id").alias("first")), "equal-sets")
     shared = signed.where("signature is not null").select("signature", "id")
-    edges = shared.repartition("signature").sortWithinPartitions("signature", "id").mapInArrow(_hubs, "a long, b long")
+    edges = shared.repartition("signature").sortWithinPartitions("signature", "id").mapInArrow(released(_hubs), "a long, b long")
     local = signed.where("hub is not null").select(F.col("id").alias("a"), F.col("hub").alias("b"))
     families = settled(components(edges.union(local)), "families", instead_of=signed)
     # Of equal sets only the first is compared.
@@ -197,7 +197,7 @@ def similar_sets(
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], as_lists(list(shingle_sets(part.column(0), width)))], ["node", "component", "members", "parts", "grams"])
 
     texts = rows.join(members, F.col("id") == F.col("node")).select("text", "node", "component", "members", "parts")
-    family_sets = matrix = settled(texts.mapInArrow(incidence, "node long, component long, members long, parts long, grams array<long>"), "family-sets", batch_rows=BATCH)
+    family_sets = matrix = settled(texts.mapInArrow(released(incidence), "node long, component long, members long, parts long, grams array<long>"), "family-sets", batch_rows=BATCH)
     large, proven = matrix.where("parts > 1"), None
     if not large.isEmpty():
         proven, candidates = split_families(large, percent)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sharescope.runtime import new_run_dir
@@ -49,3 +52,19 @@ def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None, batch
     out = spark.read.schema(df.schema).parquet(path)
     _made[out] = path
     return out
+
+
+def released(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow``, with its freed memory given back to the system at each task's end.
+
+    Spark keeps Python workers for later tasks. What an allocator holds back there
+    is missing from the executor while its other stages run.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return task
