@@ -147,18 +147,51 @@ def _parquet_parts(spark: SparkSession, path: str, name: str) -> list[DataFrame]
     different types are read apart, one frame for each form.
     """
     first = _read_raw(spark, path, name, "parquet", None)
-    folder = next(c for c in (f"{path}/{name}.parquet", f"{path}/{name}") if f"/{c.rpartition('/')[2]}" in first.inputFiles()[0]) if first.inputFiles() else None
+    files = sorted(first.inputFiles())
+    folder = next(c for c in (f"{path}/{name}.parquet", f"{path}/{name}") if f"/{c.rpartition('/')[2]}" in files[0]) if files else None
     if folder is None:
         return [first]
+    merged = _merged(spark, folder, [folder])
+    if merged is not None:
+        return [merged]
+    return [spark.read.schema(form).option("basePath", folder).parquet(*agreeing) for form, agreeing in _forms(spark, folder, files)]
+
+
+def _merged(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame | None:
+    """The files as one frame with the columns of all, or None where they give a column different types."""
     try:
-        return [spark.read.option("mergeSchema", True).parquet(folder)]
+        return spark.read.option("mergeSchema", True).option("basePath", folder).parquet(*paths)
     except Py4JJavaError as conflict:
         if "CANNOT_MERGE_SCHEMAS" not in str(conflict.java_exception):
             raise
-        forms: dict[str, list[str]] = {}
-        for f in first.inputFiles():
-            forms.setdefault(spark.read.parquet(f).schema.simpleString(), []).append(f)
-        return [spark.read.option("basePath", folder).parquet(*files) for files in forms.values()]
+        return None
+
+
+def _forms(spark: SparkSession, folder: str, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Files grouped so that those of a group agree on all types, with the columns of each group.
+
+    Spark reads the footers of many files in one distributed pass. A stretch of files
+    that disagree is halved, so a table whose exports changed a type once takes about
+    twice as many passes as its number of files has binary digits.
+    """
+    forms: list[tuple[T.StructType, list[str]]] = []
+    waiting = [files]
+    while waiting:
+        stretch = waiting.pop()
+        merged = _merged(spark, folder, stretch) if len(stretch) > 1 else spark.read.option("basePath", folder).parquet(*stretch)
+        if merged is None:
+            half = len(stretch) // 2
+            waiting += [stretch[half:], stretch[:half]]
+            continue
+        types = {f.name: f for f in merged.schema}
+        for i, (form, agreeing) in enumerate(forms):
+            if all(types.get(f.name, f).dataType == f.dataType for f in form):
+                known = set(form.names)
+                forms[i] = (T.StructType([*form, *(f for f in merged.schema if f.name not in known)]), agreeing + stretch)
+                break
+        else:
+            forms.append((merged.schema, stretch))
+    return forms
 
 
 def _export_columns(spark: SparkSession, path: str, name: str) -> set[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sharescope import jobs
 from sharescope.plans import run
+from sharescope.sources import snapshot
 from sharescope.sources.snapshot import load_snapshot
 from sharescope.schemas import TABLE_NAMES
 from tests.support import spark_rows
@@ -204,9 +205,24 @@ def test_parquet_files_that_differ_in_columns_and_types_keep_their_values(spark,
         # Made up for the test: ids as text, one of which is no number.
         text = F.when(F.col("id") == 1, F.lit("x")).otherwise(F.col("id").cast("string"))
         df.where(odd).withColumn("id", text).write.mode("append").parquet(f"{scratch}/{name}.parquet")
-    snapshot, summary = load_snapshot(spark, scratch)
+    loaded_tables, summary = load_snapshot(spark, scratch)
     loaded = {r.table_name: r for r in summary.collect()}["resource"]
     before = spark.read.parquet(f"{sf001}/resource.parquet")
     assert (loaded.rows, loaded.missing_columns) == (before.count(), [])
     assert loaded.bad_values == before.where("id = 1").count()
-    assert snapshot.resource.where("uri is not null").count() == before.where("id % 2 = 1").count()
+    assert loaded_tables.resource.where("uri is not null").count() == before.where("id % 2 = 1").count()
+
+def test_files_whose_type_changed_midway_are_grouped_in_few_passes(spark, scratch, monkeypatch):
+    for i in range(32):
+        # Made up for the test: from the eleventh file on, ids are text; the last file has one more column.
+        columns = ["id", "more"][: 1 + (i == 31)]
+        kind = "long" if i < 10 else "string"
+        rows = spark.range(1).select(*(F.lit(i).cast(kind).alias(c) for c in columns))
+        rows.coalesce(1).write.parquet(f"{scratch}/table.parquet/day={i:02}")
+    files = sorted(spark.read.parquet(f"{scratch}/table.parquet/*").inputFiles())
+    passes, merged = [], snapshot._merged
+    monkeypatch.setattr(snapshot, "_merged", lambda *a: passes.append(a) or merged(*a))
+    forms = snapshot._forms(spark, f"{scratch}/table.parquet", files)
+    assert [(form["id"].dataType.simpleString(), "more" in form.names, agreeing) for form, agreeing in forms] == [
+        ("bigint", False, files[:10]), ("string", True, files[10:])]
+    assert len(passes) <= 11
