@@ -10,7 +10,9 @@ customers.
 Texts are packed once into chunks of token numbers with a vocabulary of hashes. The
 counts of all pairs of context and word form a matrix that is cut into blocks by
 ranges of both hashes, so that the pairs of a very frequent word are spread over many
-blocks. What concerns a single word, its tables as a context and its customers in the
+blocks. Before that, words get numbers that keep the order and range of their hashes
+but follow one another, as these take far less room in the messages that follow.
+What concerns a single word, its tables as a context and its customers in the
 parent restaurant, is summed up by ranges of hashes between the sweeps. Neither the
 vocabulary nor the counts ever meet in one place; only overall totals pass the driver.
 """
@@ -28,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import settled
+from .tables import released, settled
 from .words import hashed_words
 
 # Tokens of a chunk and of a block: a task holds several numbers for each.
@@ -86,13 +88,13 @@ def _pack(id_type: pa.DataType):
 def _read(r) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's sizes, words, tokens and, for each token, whether it is learnt from."""
     sizes = _unpacked(r.sizes, np.int64)
-    return sizes, _unpacked(r.words, np.uint64), _unpacked(r.tokens, np.int32), np.repeat(~np.asarray(r.held, bool), sizes)
+    return sizes, _joined(r.words, np.uint64), _unpacked(r.tokens, np.int32), np.repeat(~np.asarray(r.held, bool), sizes)
 
 
 def _pairs(words: np.ndarray, tokens: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's distinct pairs in order of their blocks: context, word and block of each, and each token's pair."""
-    # Every text ends with the end token, which so stands before the next text's first word.
-    before = np.insert(tokens[:-1], 0, np.searchsorted(words, END)).astype(np.int64)
+    # Every text ends with the end token, which so stands before the next text's first word, and the last one before the chunk's first.
+    before = np.roll(tokens, 1).astype(np.int64)
     pairs, which = np.unique(before * len(words) + tokens, return_inverse=True)
     context, word = np.divmod(pairs, len(words))
     part = _range(words, side * side) // side
@@ -126,6 +128,30 @@ def _joined(column, kind) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(_unpacked(b, kind) for b in column)])
 
 
+def _vocabularies(ranges: int):
+    """Each chunk's words by range."""
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for p in parts:
+            for r in p.itertuples():
+                words = _unpacked(r.words, np.uint64)
+                yield pd.DataFrame([(r.chunk, k, _packed(words[at])) for k, at in _cut(_range(words, ranges))], columns=["chunk", "range", "words"])
+
+    return run
+
+
+def _numbered(ranges: int):
+    """The numbers of a range's words: the range's first hash and those after it, in order of the words' hashes."""
+
+    def run(sent: pd.DataFrame) -> pd.DataFrame:
+        k, words = int(sent["range"].iloc[0]), np.unique(_joined(sent["words"], np.uint64))
+        first = np.uint64(-(-(k << 32) // ranges) << 32)
+        numbers = [_packed(first + np.searchsorted(words, _unpacked(w, np.uint64)).astype(np.uint64)) for w in sent["words"]]
+        return sent.assign(words=numbers)
+
+    return run
+
+
 def _pair_counts(side: int):
     def counted(r) -> pd.DataFrame:
         _, words, tokens, learn = _read(r)
@@ -363,15 +389,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(True)).alias("held"), F.col(text_col).alias("text"))
     id_type = rows.select("id").limit(0).toArrow().schema.field(0).type
-    chunks = settled(rows.mapInArrow(_pack(id_type), f"chunk long, ids array<{kind.simpleString()}>, held array<boolean>, sizes binary, words binary, tokens binary, learnt long"), "token-chunks")
+    chunks = settled(rows.mapInArrow(released(_pack(id_type)), f"chunk long, ids array<{kind.simpleString()}>, held array<boolean>, sizes binary, words binary, tokens binary, learnt long"), "token-chunks")
     total = chunks.agg(F.sum("learnt")).first()[0] or 0
     # As many ranges of words as blocks, and as many blocks to a side as ranges to a block.
     side = ceil(sqrt(1 + total // OWNER_TOKENS))
+    message = "chunk long, range long, words binary"
+    numbers = chunks.select("chunk", "words").mapInPandas(released(_vocabularies(side * side)), message).groupBy("range").applyInPandas(_numbered(side * side), message)
+    numbers = numbers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("range", "words"))).alias("words"))
+    chunks = settled(chunks.drop("words").join(numbers.select("chunk", F.col("words.words")), "chunk"), "token-chunks", chunks)
 
-    pairs = settled(chunks.mapInPandas(_pair_counts(side), "chunk long, block long, words binary, contexts binary, places binary, each binary, counts binary"), "pair-counts")
+    pairs = settled(chunks.mapInPandas(released(_pair_counts(side)), "chunk long, block long, words binary, contexts binary, places binary, each binary, counts binary"), "pair-counts")
     state = settled(pairs.groupBy("block").applyInPandas(_gathered, _STATE), "seating")
     tables = "range long, block long, as_word boolean, words binary, tables binary"
-    summed = lambda totals, turn: state.mapInPandas(_tables(side), tables).groupBy("range").applyInPandas(_booked(totals, turn), _BOOK)
+    summed = lambda totals, turn: state.mapInPandas(released(_tables(side)), tables).groupBy("range").applyInPandas(_booked(totals, turn), _BOOK)
     book = settled(summed(None, 0), "word-tables")
     totals, samples, fresh, guests = _totals(book), [], [], []
     for turn in range(BURN_IN + SAMPLES):
@@ -385,7 +415,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
             guests.append(totals["guests"])
     seen = pairs.groupBy("block").cogroup(state.groupBy("block")).applyInPandas(_seen, "chunk long, part long, seen binary")
     seen = settled(seen, "pair-answers", pairs)
-    asked = chunks.mapInPandas(_word_counts(side), "chunk long, range long, words binary, counts binary")
+    asked = chunks.mapInPandas(released(_word_counts(side)), "chunk long, range long, words binary, counts binary")
     known = asked.groupBy("range").cogroup(reduce(DataFrame.unionByName, samples).groupBy("range"))
     known = known.applyInPandas(_known(fresh, guests), "chunk long, part long, counts binary, likely binary, tables binary")
     known = settled(known, "word-answers", state)

@@ -54,14 +54,14 @@ def settled(df: DataFrame, kind: str, instead_of: DataFrame | None = None, batch
     return out
 
 
-def released(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """``run`` for ``mapInArrow``, with its freed memory given back to the system at each task's end.
+def released(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInArrow`` or ``mapInPandas``, with its freed memory given back to the system at each task's end.
 
     Spark keeps Python workers for later tasks. What an allocator holds back there
     is missing from the executor while its other stages run.
     """
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task(batches: Iterator) -> Iterator:
         yield from run(batches)
         pa.default_memory_pool().release_unused()
         if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
