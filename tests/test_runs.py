@@ -3,6 +3,7 @@
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,26 @@ def test_load_json_lines_with_missing_extra_and_bad_values(spark, sf001, scratch
     json.loads(attrs)
 
 
+@pytest.fixture()
+def single_files(spark, scratch):
+    """A snapshot with one finding, where every table is a single file and not a folder."""
+    from tests.builders import allow, build_snapshot, policy, policy_rows, resources, root
+
+    snap = build_snapshot(
+        spark,
+        resource=resources((1, "arn:aws:sqs:us-east-1:100:one", "sqs", "Queue")),
+        resource_attribute=policy_rows((1, policy(allow({"AWS": root("900")})))),
+    )
+    os.mkdir(f"{scratch}/single")
+    for name in TABLE_NAMES:
+        pq.write_table(snap.table(name).toArrow(), f"{scratch}/single/{name}.parquet")
+    return f"{scratch}/single"
+
+
+def test_full_run_over_single_files(spark, single_files):
+    assert [(r.arn, r.external_accounts) for r in jobs.checkup_full_run(spark, single_files).collect()] == [("arn:aws:sqs:us-east-1:100:one", ["900"])]
+
+
 def test_load_fails_on_missing_table(spark, scratch):
     spark.range(1).write.parquet(f"{scratch}/resource.parquet")
     with pytest.raises(FileNotFoundError):
