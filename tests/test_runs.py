@@ -123,6 +123,12 @@ def single_files(spark, scratch):
     return f"{scratch}/single"
 
 
+def test_tables_in_single_files_are_loaded(spark, single_files):
+    rows = {r.table_name: r for r in jobs.snapshot_load(spark, single_files).collect()}
+    assert set(rows) == set(TABLE_NAMES)
+    assert (rows["resource"].rows, rows["resource"].missing_columns, rows["resource"].bad_values) == (1, [], 0)
+
+
 def test_full_run_over_single_files(spark, single_files):
     assert [(r.arn, r.external_accounts) for r in jobs.checkup_full_run(spark, single_files).collect()] == [("arn:aws:sqs:us-east-1:100:one", ["900"])]
 
