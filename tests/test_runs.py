@@ -137,6 +137,10 @@ def test_rerun_over_single_files(spark, single_files):
     assert [(r.arn, r.external_accounts) for r in jobs.report_rerun(spark, single_files).collect()] == [("arn:aws:sqs:us-east-1:100:one", ["900"])]
 
 
+def test_csv_over_single_files(spark, single_files):
+    assert [(r.ARN, r["External Accounts"]) for r in jobs.report_csv(spark, single_files).collect()] == [("arn:aws:sqs:us-east-1:100:one", "900")]
+
+
 def test_load_fails_on_missing_table(spark, scratch):
     spark.range(1).write.parquet(f"{scratch}/resource.parquet")
     with pytest.raises(FileNotFoundError):
