@@ -20,7 +20,7 @@ vocabulary nor the counts ever meet in one place; only overall totals pass the d
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from math import ceil, sqrt
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import released, settled
+from .tables import released, settled as settled_rows
 from .words import hashed_words
 
 # Tokens of a chunk and of a block: a task holds several numbers for each.
@@ -42,6 +42,8 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.75, 100.0
 BURN_IN, SAMPLES = 2, 3
 END = np.uint64(0xE4D0_0E4D_0E4D_0E4D)
 _STATE = "block long, words binary, contexts binary, word binary, context binary, customers binary, tables binary, sums binary"
+# Chunks and blocks are rows of many megabytes.
+settled = partial(settled_rows, large_rows=True)
 _KINDS = (np.uint64, np.uint64, np.int32, np.int32, np.int32, np.int32, np.int32)
 
 
@@ -95,14 +97,12 @@ def _pairs(words: np.ndarray, tokens: np.ndarray, side: int) -> tuple[np.ndarray
     """A chunk's distinct pairs in order of their blocks: context, word and block of each, and each token's pair."""
     # Every text ends with the end token, which so stands before the next text's first word, and the last one before the chunk's first.
     before = np.roll(tokens, 1).astype(np.int64)
-    pairs, which = np.unique(before * len(words) + tokens, return_inverse=True)
-    context, word = np.divmod(pairs, len(words))
     part = _range(words, side * side) // side
-    block = part[word] * side + part[context]
-    order = np.argsort(block, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return context[order], word[order], block[order], place[which]
+    # With the block in front of a pair's number, one sort puts the pairs in order of their blocks.
+    pairs, which = np.unique(((part * side)[tokens] + part[before]) * len(words) ** 2 + before * len(words) + tokens, return_inverse=True)
+    block, pairs = np.divmod(pairs, len(words) ** 2)
+    context, word = np.divmod(pairs, len(words))
+    return context, word, block, which
 
 
 def _range(words: np.ndarray, ranges: int) -> np.ndarray:
@@ -422,4 +422,4 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     answers = known.unionByName(seen, allowMissingColumns=True)
     result = f"id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_scores(side, total, totals["known"]), result)
-    return scores.withColumnRenamed("id", id_col)
+    return settled(scores, "text-scores").withColumnRenamed("id", id_col)
