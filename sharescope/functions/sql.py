@@ -25,8 +25,13 @@ from sharescope.functions.policy_json import DIGITS, NARROWING_KEYS
 _NONE = "CAST(array() AS array<string>)"
 
 
-def _at(path: str, kind: str = "variant", text: str = "statement") -> str:
-    return f"try_variant_get(try_parse_json({text}), '$.{path}', '{kind}')"
+def _with(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, so that this is worked out once however often it is used."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _at(path: str, kind: str = "variant") -> str:
+    return f"try_variant_get(doc, '$.{path}', '{kind}')"
 
 
 def _account(value: str) -> str:
@@ -55,27 +60,26 @@ def _named(operator: str, keys: tuple[str, ...]) -> str:
 
 def _bodies() -> dict[str, tuple[str, str, str]]:
     """Name, argument, type and body of each function; later ones call earlier ones."""
-    entry = "try_parse_json(entry)"
     # Only a text stands for itself; an object names its account in a field.
-    own = f"if(schema_of_variant({entry}) = 'STRING', try_variant_get({entry}, '$', 'string'), NULL)"
-    shared = f"coalesce(try_variant_get({entry}, '$.Group', 'string'), try_variant_get({entry}, '$.UserId', 'string'), {own}, '')"
-    shared = f"CASE WHEN {entry} IS NOT NULL THEN if(lower({shared}) = 'all', '*', {shared}) END"
-    aws = _at("Principal.AWS")
+    own = "if(schema_of_variant(doc) = 'STRING', try_variant_get(doc, '$', 'string'), NULL)"
+    shared = f"coalesce({_at('Group', 'string')}, {_at('UserId', 'string')}, {own}, '')"
+    shared = f"CASE WHEN doc IS NOT NULL THEN {_with('account', shared, "if(lower(account) = 'all', '*', account)")} END"
     principals = f"""CASE WHEN statement IS NULL THEN NULL
-        WHEN {aws} IS NOT NULL THEN transform({_each(aws)}, e -> {_principal('e')})
+        WHEN aws IS NOT NULL THEN transform({_each('aws')}, e -> {_principal('e')})
         WHEN {_at('Principal', 'string')} = '*' THEN array('*') ELSE {_NONE} END"""
     named = f"array_compact(concat({', '.join(_named(*rule) for rule in NARROWING_KEYS.items())}))"
-    conditions = f"CASE WHEN statement IS NOT NULL THEN if(size({named}) = 0, array('*'), array_distinct(transform({named}, v -> {_account('v')}))) END"
-    p, c = "principal_accounts(statement)", "condition_accounts(statement)"
-    granted = f"""CASE WHEN statement IS NULL THEN NULL
-        WHEN schema_of_variant({_at('Effect')}) = 'STRING' AND {_at('Effect', 'string')} = 'Allow' THEN array_distinct(concat(
-            if(array_contains({p}, '*'), {c}, {_NONE}), if(array_contains({c}, '*'), {p}, {_NONE}), array_intersect({p}, {c})))
-        ELSE {_NONE} END"""
+    narrowed = f"if(size(named) = 0, array('*'), array_distinct(transform(named, v -> {_account('v')})))"
+    parsed = "try_parse_json(statement)"
+    both = "named_struct('p', principal_accounts(statement), 'c', condition_accounts(statement))"
+    combined = f"""array_distinct(concat(
+        if(array_contains(g.p, '*'), g.c, {_NONE}), if(array_contains(g.c, '*'), g.p, {_NONE}), array_intersect(g.p, g.c)))"""
+    effect = _with("doc", parsed, f"schema_of_variant({_at('Effect')}) = 'STRING' AND {_at('Effect', 'string')} = 'Allow'")
+    granted = f"CASE WHEN statement IS NULL THEN NULL WHEN {effect} THEN {_with('g', both, combined)} ELSE {_NONE} END"
     return {
         "named_account": ("value", "STRING", _account("value")),
-        "sharing_account": ("entry", "STRING", shared),
-        "principal_accounts": ("statement", "ARRAY<STRING>", principals),
-        "condition_accounts": ("statement", "ARRAY<STRING>", conditions),
+        "sharing_account": ("entry", "STRING", _with("doc", "try_parse_json(entry)", shared)),
+        "principal_accounts": ("statement", "ARRAY<STRING>", _with("doc", parsed, _with("aws", _at("Principal.AWS"), principals))),
+        "condition_accounts": ("statement", "ARRAY<STRING>", f"CASE WHEN statement IS NOT NULL THEN {_with('doc', parsed, _with('named', named, narrowed))} END"),
         "granted_accounts": ("statement", "ARRAY<STRING>", granted),
     }
 

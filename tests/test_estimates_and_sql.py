@@ -109,3 +109,14 @@ def test_sample_report_layout(spark):
     assert {r.inorg_label for r in shown} == {"<NONE>"}
     labels = [r.external_label for r in shown]
     assert labels.count(f"{outside}, {second} (2)") == 1 and labels.count(f"{outside} (1)") == 15
+
+
+def test_sql_functions_parse_a_statement_once_for_each_part(spark, capsys):
+    register(spark)
+    rows = spark.createDataFrame([('{"Effect":"Allow","Principal":"*"}',)], "statement string")
+    granted = rows.selectExpr("granted_accounts(statement) AS accounts")
+    assert granted.first().accounts == ["*"]
+    capsys.readouterr()
+    granted.explain()
+    # Its effect, its principals and its conditions.
+    assert capsys.readouterr().out.count("parseJson") == 3
