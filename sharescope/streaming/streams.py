@@ -7,8 +7,9 @@ view over that folder:
 * sharing lists: entries are de-duplicated in the stream's state store and
   appended to ``grants/``; the view rolls them up per item, so an item whose
   rows arrive in different batches merges all its entries;
-* policies: grants are de-duplicated and appended to ``grants/``; unreadable
-  policies are appended to ``quarantine/`` as they arrive;
+* policies: what each statement grants is appended to ``grants/`` without any
+  state, and the view takes repeated grants once; unreadable policies are
+  appended to ``quarantine/`` as they arrive;
 * changed policies: the state store keeps the latest event of each policy, so that
   its grants are taken back when it is detached;
 * imports: a stateful aggregation keeps the latest finished import; each
@@ -36,7 +37,7 @@ from sharescope.functions.labels import organization_label
 from sharescope.operators.acls import ACL_SOURCES, acl_entries
 from sharescope.operators.grants import acl_lists, grant_sets, member_ids, resource_findings
 from sharescope.operators.imports import caller_arn
-from sharescope.operators.policies import document_grants, normalize_policies, resource_grants
+from sharescope.operators.policies import document_accounts, normalize_policies, policy_rows
 from sharescope.plans.exposure import ACL_REPORT_ORDER, union_all, with_access
 from sharescope.schemas import INVENTORY_SCHEMAS
 from sharescope.sources.snapshot import Snapshot
@@ -131,7 +132,7 @@ def run_policy_stream(
 ) -> list:
     """Process the resource attributes arriving under ``stream_path`` (see :func:`run_acl_stream`)."""
     attrs = stream_table(spark, stream_path, "resource_attribute", max_files_per_trigger)
-    grants = resource_grants(attrs).dropDuplicates(["resource_id", "account_id"])
+    grants = document_accounts(policy_rows(attrs), "attr_value", ["resource_id"])
     rejects = normalize_policies(attrs).where(~F.col("ok"))
     queries = [
         _append(grants, state_dir, "grants", processing_time),
@@ -142,7 +143,7 @@ def run_policy_stream(
 
 def policy_stream_findings(spark: SparkSession, state_dir: str, snapshot: Snapshot, owner: str) -> DataFrame:
     """Current policy findings from a stream's state folder."""
-    grants = spark.read.parquet(f"{state_dir}/grants")
+    grants = spark.read.parquet(f"{state_dir}/grants").select("resource_id", F.explode("accounts").alias("account_id"))
     members = member_ids(snapshot.organizations)
     return resource_findings(grant_sets(grants, members), snapshot.resource, F.lit(owner))
 
@@ -160,14 +161,15 @@ def run_policy_changes(
     The event with the highest version decides whether a policy is attached to its
     resource; of equal versions, one that attaches it. The state store keeps that event
     for each policy, and each batch writes those that it changed. What a policy grants is
-    written once, so that its grants come and go with it.
+    written with each event that attaches it and needs no state: the findings take a
+    repeated grant once, and only while its policy is attached.
     """
     reader = spark.readStream.schema(CHANGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     text = F.coalesce(F.sha2("policy", 256), F.lit(""))
     events = reader.parquet(stream_path).withColumn("digest", text)
-    grants = document_grants(events, "policy", ["resource_id", "digest"]).dropDuplicates(["resource_id", "digest", "account_id"])
+    grants = document_accounts(events.where("attached"), "policy", ["resource_id", "digest"])
     latest = events.groupBy("resource_id", "digest").agg(F.max(F.struct("version", "attached")).alias("latest"))
 
     def write_changed(batch: DataFrame, batch_id: int) -> None:
@@ -181,7 +183,8 @@ def run_policy_changes(
 def policy_change_findings(spark: SparkSession, state_dir: str, snapshot: Snapshot, owner: str) -> DataFrame:
     """Findings of the policies that are attached after all events so far."""
     latest = spark.read.parquet(f"{state_dir}/changed").groupBy("resource_id", "digest").agg(F.max("latest").alias("latest"))
-    grants = spark.read.parquet(f"{state_dir}/grants").join(latest.where("latest.attached"), ["resource_id", "digest"], "left_semi")
+    attached = spark.read.parquet(f"{state_dir}/grants").join(latest.where("latest.attached"), ["resource_id", "digest"], "left_semi")
+    grants = attached.select("resource_id", F.explode("accounts").alias("account_id"))
     return resource_findings(grant_sets(grants, member_ids(snapshot.organizations)), snapshot.resource, F.lit(owner))
 
 

@@ -7,6 +7,7 @@ from sharescope.operators.acls import ACL_SOURCES
 from sharescope.plans.exposure import Exposure
 from sharescope.sources.snapshot import open_snapshot
 from sharescope.streaming import streams
+from tests.builders import allow, build_snapshot, policy, policy_rows, resources, root
 from tests.support import spark_rows
 
 
@@ -97,3 +98,26 @@ def test_continuous_acl_stream_picks_up_new_files(spark, sf01, scratch):
             q.stop()
     ex = Exposure.of(open_snapshot(spark, sf01))
     _same(streams.acl_stream_findings(spark, state, ex.members, ex.owner), jobs.acl_exposure(spark, sf01))
+
+
+def test_state_of_changed_policies_grows_with_policies_not_grants(spark, scratch):
+    wide, gone = policy(allow({"AWS": [root(str(10**11 + i)) for i in range(50)]})), policy(allow({"AWS": root("900000000000")}))
+    events = [(1, wide, 1, True), (1, gone, 1, True), (1, wide, 1, True), (1, gone, 2, False)]
+    spark.createDataFrame(events, streams.CHANGES).write.parquet(f"{scratch}/feed")
+    queries = streams.run_policy_changes(spark, f"{scratch}/feed", f"{scratch}/state")
+    assert sum(o.numRowsTotal for q in queries for o in q.lastProgress.stateOperators) == 2
+    snap = build_snapshot(spark, resource=resources((1, "arn:aws:sqs:us-east-1:100:one", "sqs", "Queue")))
+    (found,) = streams.policy_change_findings(spark, f"{scratch}/state", snap, "100").collect()
+    assert found.external_accounts == [str(10**11 + i) for i in range(50)]
+
+
+def test_policy_stream_needs_no_state(spark, scratch):
+    shared = policy(allow({"AWS": [root("900"), root("901")]}))
+    snap = build_snapshot(
+        spark, resource=resources((1, "arn:aws:sqs:us-east-1:100:one", "sqs", "Queue")), resource_attribute=policy_rows((1, shared), (1, shared)))
+    for _ in range(2):
+        snap.resource_attribute.write.mode("append").parquet(f"{scratch}/in/resource_attribute")
+        queries = streams.run_policy_stream(spark, f"{scratch}/in", f"{scratch}/state")
+        assert [q.lastProgress.stateOperators for q in queries] == [[], []]
+    (found,) = streams.policy_stream_findings(spark, f"{scratch}/state", snap, "100").collect()
+    assert found.external_accounts == ["900", "901"]
